@@ -88,3 +88,7 @@ SELECT (line_no % 2)::INT AS pid,
        word
 FROM ({LOG_TOKENS_SQL})
 """
+
+SLIDING_FIVE_COUNTS_SQL = f"""
+SELECT word, least(row_number() OVER (PARTITION BY word), 5) AS n FROM ({LOG_TOKENS_SQL})
+"""

@@ -248,3 +248,51 @@ FROM ({CLAMPED_ORDERS_SQL})
 GROUP BY (event_time // 5000) * 5000, user_id
 HAVING (event_time // 5000) * 5000 + 5000 <= (SELECT max(create_time) - 2000 FROM order_events)
 """
+
+
+def user_processing_time_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and 3-second processing-time (arrival) window: record count and money total."""
+    return (
+        order_events(spark, folder)
+        .groupBy(F.window("arrival_time", "3 seconds"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("money").alias("total"))
+        .select(F.col("window.start").alias("window_start"), "user_id", "n", "total")
+    )
+
+
+PROCESSING_WINDOW_COUNTS_SQL = """
+SELECT to_timestamp((epoch_us(arrival_time) // 3000000) * 3) AS window_start, user_id,
+       count(*) AS n, sum(money)::BIGINT AS total
+FROM order_events GROUP BY 1, 2
+"""
+
+ARRIVAL_WINDOW_TOTALS_SQL = """
+WITH w AS (
+  SELECT to_timestamp((epoch_us(arrival_time) // 5000000) * 5) AS window_start, user_id,
+         coalesce(sum(money), 0)::BIGINT AS total
+  FROM order_events GROUP BY 1, 2)
+SELECT window_start, user_id, total,
+       (sum(total) OVER (PARTITION BY user_id ORDER BY window_start))::BIGINT AS running_total
+FROM w
+"""
+
+USER_COUNT_TOTALS_SQL = """
+SELECT user_id, count(*) AS n, coalesce(sum(money), 0)::BIGINT AS total FROM order_events GROUP BY user_id
+"""
+
+DEDUP_USER_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT ON (order_id) * FROM order_events ORDER BY order_id, arrival_time, feed, feed_offset)
+SELECT user_id, count(*) AS orders, coalesce(sum(money), 0)::BIGINT AS total FROM d GROUP BY user_id
+"""
+
+FIRST_ARRIVAL_PER_ORDER_SQL = """
+SELECT feed, feed_offset, arrival_time, order_id, user_id, money, create_time FROM order_events
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrival_time, feed, feed_offset) = 1
+"""
+
+BIG_ORDERS_SQL = "SELECT feed, feed_offset, user_id, money FROM order_events WHERE money > 5000"
+
+ORDERS_WITH_EVENT_TIME_SQL = """
+SELECT feed, feed_offset, order_id, user_id, money, create_time, make_timestamp(create_time * 1000) AS event_time
+FROM order_events
+"""
