@@ -106,18 +106,24 @@ def order_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_totals_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Per user totals counting each order id once, upserted into a table.
+    """Per user totals counting each order id once (its first arrival), upserted into a table.
 
-    Redeliveries and copies repeat an order's payload, so any one record per order id
-    gives the same totals.
+    Two streams: the first keeps each order id's first arrival (state per order id) and
+    appends it to a table; the second reads that table as a stream and keeps per-user
+    count and total in a streaming aggregation, upserted by key each micro-batch.
     """
+    run_dir = new_run_dir(spark, "user_totals_exactly_once")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_EVENTS.fields)
+    firsts = state.first_per_key_stream(_orders(spark, folder), "order_id", ARRIVAL_ORDER, schema)
+    sinks.append_table(firsts, f"{run_dir}/orders", f"{run_dir}/checkpoint-orders")
     totals = (
-        _orders(spark, folder)
-        .dropDuplicates(["order_id"])
+        spark.readStream.schema(ORDER_EVENTS)
+        .parquet(f"{run_dir}/orders")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("money"), F.lit(0)).alias("total"))
     )
-    return _upsert_and_read(spark, totals, "user_totals_exactly_once", ["user_id"])
+    sinks.upsert_table(totals, f"{run_dir}/table", f"{run_dir}/checkpoint")
+    return sinks.read_upserted(spark, f"{run_dir}/table", ["user_id"], ["orders", "total"], totals.schema)
 
 
 def word_count_stream_restart(spark: SparkSession, folder: str) -> DataFrame:

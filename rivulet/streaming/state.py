@@ -64,12 +64,16 @@ def first_per_key_stream(stream: DataFrame, key: str, order: list[str], schema:
     """
 
     def keep_first(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
         parts = [p for p in pdfs if len(p)]
-        if state.exists or not parts:
+        if not parts:
             return
-        rows = pd.concat(parts, ignore_index=True)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order, kind="stable").head(1)
         state.update((True,))
-        yield rows.sort_values(order, kind="stable").head(1)
+        yield rows
 
     return stream.groupBy(key).applyInPandasWithState(
         keep_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
