@@ -98,27 +98,31 @@ def window_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _upsert_and_read(spark, windows, "window_totals_upsert", ["window_start", "user_id"])
 
 
+def _first_arrivals_table(spark: SparkSession, folder: str, run_dir: str) -> str:
+    firsts = state.first_arrivals(_orders(spark, folder), "order_id", ARRIVAL_ORDER)
+    sinks.append_new_keys(firsts, f"{run_dir}/orders", f"{run_dir}/checkpoint-orders", ORDER_EVENTS.fieldNames())
+    return f"{run_dir}/orders"
+
+
 def order_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each order id once: its first arrival, appended to a table."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_EVENTS.fields)
-    firsts = state.first_per_key_stream(_orders(spark, folder), "order_id", ARRIVAL_ORDER, schema)
-    return _append_and_read(spark, firsts, "order_dedup_stream")
+    run_dir = new_run_dir(spark, "order_dedup_stream")
+    table = _first_arrivals_table(spark, folder, run_dir)
+    return spark.read.schema(ORDER_EVENTS).parquet(table).select(*ORDER_EVENTS.fieldNames())
 
 
 def user_totals_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     """Per user totals counting each order id once (its first arrival), upserted into a table.
 
-    Two streams: the first keeps each order id's first arrival (state per order id) and
-    appends it to a table; the second reads that table as a stream and keeps per-user
-    count and total in a streaming aggregation, upserted by key each micro-batch.
+    Two streams: the first keeps each order id's first arrival in a streaming aggregation
+    and appends it once to a table; the second reads that table as a stream and keeps
+    per-user count and total, upserted by key each micro-batch.
     """
     run_dir = new_run_dir(spark, "user_totals_exactly_once")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_EVENTS.fields)
-    firsts = state.first_per_key_stream(_orders(spark, folder), "order_id", ARRIVAL_ORDER, schema)
-    sinks.append_table(firsts, f"{run_dir}/orders", f"{run_dir}/checkpoint-orders")
+    table = _first_arrivals_table(spark, folder, run_dir)
     totals = (
         spark.readStream.schema(ORDER_EVENTS)
-        .parquet(f"{run_dir}/orders")
+        .parquet(table)
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("money"), F.lit(0)).alias("total"))
     )

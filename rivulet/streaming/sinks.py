@@ -56,3 +56,20 @@ def read_upserted(
     log = reader.parquet(path)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+def append_new_keys(
+    stream: DataFrame, path: str, checkpoint: str, columns: list[str], trigger: dict | None = None
+) -> StreamingQuery:
+    """From an update-mode stream of ``first_arrivals``, append each key once to ``path``.
+
+    A micro-batch writes only keys first seen in it into ``batch_id=N`` (overwritten on
+    replay), so the table holds every key exactly once.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(*columns)
+        new.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("update")
+    return run(writer, trigger)

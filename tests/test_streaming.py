@@ -106,3 +106,22 @@ def test_first_per_key_stream_keeps_first_arrival(spark, scratch):
     sinks.append_table(firsts, f"{scratch}/t", f"{scratch}/ck")
     got = sorted((r["order_id"], r["feed_offset"]) for r in spark.read.parquet(f"{scratch}/t").collect())
     assert got == [("o0", 0), ("o1", 1)]
+
+
+def test_first_arrivals_append_each_key_once(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    land(spark, src, [(0, 1, 1000, 5), (1, 2, 1100, 6)], "b00")
+    land(spark, src, [(2, 1, 1200, 5), (3, 3, 1300, 7)], "b01")
+
+    def run_once():
+        orders = sources.order_stream(spark, src, max_files=1).withColumn(
+            "order_id", F.when(F.col("feed_offset") == 2, "o0").otherwise(F.col("order_id"))
+        )
+        firsts = state.first_arrivals(orders, "order_id", ["arrival_time", "feed", "feed_offset"])
+        sinks.append_new_keys(firsts, f"{scratch}/t", f"{scratch}/ck", ORDER_EVENTS.fieldNames())
+        return sorted((r["order_id"], r["feed_offset"]) for r in spark.read.schema(ORDER_EVENTS).parquet(f"{scratch}/t").collect())
+
+    assert run_once() == [("o0", 0), ("o1", 1), ("o3", 3)]
+    land(spark, src, [(4, 3, 1400, 7)], "b02")
+    assert run_once() == [("o0", 0), ("o1", 1), ("o3", 3), ("o4", 4)]
