@@ -125,3 +125,12 @@ def test_first_arrivals_append_each_key_once(spark, scratch):
     assert run_once() == [("o0", 0), ("o1", 1), ("o3", 3)]
     land(spark, src, [(4, 3, 1400, 7)], "b02")
     assert run_once() == [("o0", 0), ("o1", 1), ("o3", 3), ("o4", 4)]
+
+
+def test_sliding_count_window_hot_word(spark, scratch):
+    src = os.path.join(scratch, "hot")
+    spark.createDataFrame([("hot",)] * 10_000 + [("cold",)] * 3, "word string").repartition(4).write.parquet(src)
+    words = sources.file_stream(spark, src, spark.createDataFrame([], "word string").schema)
+    sinks.append_table(state.sliding_count_window(words, "word", 5), f"{scratch}/t", f"{scratch}/ck")
+    got = {tuple(r[:2]): r[2] for r in spark.read.parquet(f"{scratch}/t").groupBy("word", "n").count().collect()}
+    assert got == {("hot", 1): 1, ("hot", 2): 1, ("hot", 3): 1, ("hot", 4): 1, ("hot", 5): 9_996, ("cold", 1): 1, ("cold", 2): 1, ("cold", 3): 1}
