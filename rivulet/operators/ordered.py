@@ -101,6 +101,25 @@ def running_sum_global(df: DataFrame, value: str, group: str, within: list[Colum
     )
 
 
+def last_rows_per_key(df: DataFrame, key: str, order: list[str], fields: list[str], bucket: Column, k: int) -> DataFrame:
+    """Per key, an array of its last ``k`` rows in ``order`` (structs of ``fields``), oldest first.
+
+    Each (key, bucket) split keeps its own last ``k`` rows first, so a hot key contributes
+    at most ``k`` rows per bucket to the final per-key step.
+    """
+    desc = W.partitionBy(key, "_b").orderBy(*[F.col(c).desc() for c in order])
+    per_bucket = (
+        df.withColumn("_b", bucket)
+        .withColumn("_r", F.row_number().over(desc))
+        .where(F.col("_r") <= k)
+        .select(key, F.struct(*fields).alias("_row"))
+    )
+    rows = per_bucket.groupBy(key).agg(F.array_sort(F.collect_list("_row")).alias("_all"))
+    return rows.select(
+        key, F.slice("_all", F.greatest(F.size("_all") - F.lit(k - 1), F.lit(1)), F.lit(k)).alias("last_rows")
+    )
+
+
 def last_n_stats(
     df: DataFrame, key: str, value: str, order: list[str], bucket: Column, n: int = 5
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from rivulet.operators.ordered import ARRIVAL_ORDER
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import LOG_LINES, ORDER_EVENTS
 from rivulet.streaming import event_time, sinks, sources, state
+from rivulet.streaming import ordered as stream_ordered
 
 # How often a continuous deployment checkpoints progress and state.
 CHECKPOINT_TRIGGER = {"processingTime": "1 second"}
@@ -218,3 +219,26 @@ def order_running_total_per_user(spark: SparkSession, folder: str) -> DataFrame:
     )
     schema = "user_id long, window_start long, total long, running_total long"
     return spark.read.schema(schema).parquet(f"{run_dir}/table").select("window_start", "user_id", "running_total")
+
+
+def order_event_time_clamp_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream form of the per-feed clamp: each record re-stamped with its feed's greatest
+    create_time so far, with the per-feed maximum carried across micro-batches."""
+    run_dir = new_run_dir(spark, "order_event_time_clamp_stream")
+    stream_ordered.clamp_per_feed(_orders(spark, folder), f"{run_dir}/out", f"{run_dir}/checkpoint")
+    schema = "feed int, feed_offset long, create_time long, event_time long"
+    return spark.read.schema(schema).parquet(f"{run_dir}/out/rows").select("feed", "feed_offset", "create_time", "event_time")
+
+
+def order_count_window_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream form of the last-five-orders window: count and money sum of each user's last
+    five orders in arrival order, with each user's last four rows carried across micro-batches."""
+    run_dir = new_run_dir(spark, "order_count_window_stream")
+    stream_ordered.last_n_per_key(
+        _orders(spark, folder), f"{run_dir}/out", f"{run_dir}/checkpoint", "user_id", "money", ARRIVAL_ORDER,
+        "arrival_time", keep=["feed", "feed_offset", "user_id"], n=5,
+    )
+    schema = "feed int, feed_offset long, user_id long, n_last long, sum_last long"
+    return spark.read.schema(schema).parquet(f"{run_dir}/out/rows").select(
+        "feed", "feed_offset", "user_id", F.col("n_last").alias("n"), F.col("sum_last").alias("total")
+    )

@@ -1,0 +1,18 @@
+"""Small literal inputs: typed rows and integer ranges."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
+    """A typed table from literal rows (tuples in schema order); the schema is never inferred."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def sequence(spark: SparkSession, first: int, last: int, partitions: int | None = None, name: str = "n") -> DataFrame:
+    """Integers from ``first`` to ``last``, both included, generated in parallel."""
+    return spark.range(first, last + 1, 1, partitions).withColumnRenamed("id", name)

@@ -82,3 +82,21 @@ def test_sort_within_partitions_one_partition(spark):
     df = spark.createDataFrame([(w,) for w in words_], "word string").coalesce(1)
     got = [r["word"] for r in layout.sort_within_partitions_desc(df, "word").collect()]
     assert got == ["spark", "spark", "hive", "hive", "hadoop", "hadoop", "hadoop", "flink"]
+
+
+def test_sequence_filter_rebalance_fixture(spark):
+    from rivulet.sources.collections import from_rows, sequence
+
+    kept = sequence(spark, 0, 100).where(F.col("n") > 8)
+    spread = layout.rebalance(kept, 4)
+    assert spread.count() == 92 and spread.agg(F.sum("n")).first()[0] == 5014
+    assert spread.select("pid").distinct().count() == 4
+    labels = from_rows(spark, [("F", "filled"), ("O", "open")], "code string, status string")
+    assert labels.schema.simpleString() == "struct<code:string,status:string>"
+
+
+def test_union_keeps_duplicates(spark):
+    a = spark.createDataFrame([("hadoop",), ("hive",), ("flume",)], "word string")
+    b = spark.createDataFrame([("hadoop",), ("hive",), ("spark",)], "word string")
+    got = sorted(r["word"] for r in a.unionByName(b).collect())
+    assert got == ["flume", "hadoop", "hadoop", "hive", "hive", "spark"]

@@ -17,7 +17,8 @@ def make_orders(spark, n=400, seed=7):
     rows, offsets = [], {0: 0, 1: 0}
     for i in range(n):
         feed = rnd.randint(0, 1)
-        arrival = BASE + dt.timedelta(milliseconds=rnd.randint(0, 60_000) // 250 * 250)
+        # Arrival never goes back as offsets rise; several records share an arrival time.
+        arrival = BASE + dt.timedelta(milliseconds=(i * 150) // 250 * 250)
         ct = int(arrival.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - rnd.choice([0, 300, 2500, 9000, 40_000, -1500])
         user = None if i % 37 == 0 else (8 if i % 3 == 0 else rnd.randint(1, 6))
         money = None if i % 41 == 0 else rnd.randint(0, 100)

@@ -134,3 +134,45 @@ def test_sliding_count_window_hot_word(spark, scratch):
     sinks.append_table(state.sliding_count_window(words, "word", 5), f"{scratch}/t", f"{scratch}/ck")
     got = {tuple(r[:2]): r[2] for r in spark.read.parquet(f"{scratch}/t").groupBy("word", "n").count().collect()}
     assert got == {("hot", 1): 1, ("hot", 2): 1, ("hot", 3): 1, ("hot", 4): 1, ("hot", 5): 9_996, ("cold", 1): 1, ("cold", 2): 1, ("cold", 3): 1}
+
+
+def test_stream_clamp_and_last_five_match_batch(spark, scratch):
+    """Order records cut into arrival-ordered files give the batch answers across batches."""
+    from test_ordered import make_orders
+
+    from rivulet.operators import ordered as batch_ordered
+    from rivulet.streaming import ordered as stream_ordered
+
+    df, rows = make_orders(spark, n=300, seed=11)
+    src = os.path.join(scratch, "src")
+    ordered_rows = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    # Cut by arrival second; each cut is one file, landed in order.
+    cuts = {}
+    for r in ordered_rows:
+        cuts.setdefault(r[2].second // 10, []).append(r)
+    os.makedirs(src)
+    for i, key in enumerate(sorted(cuts)):
+        part = spark.createDataFrame(cuts[key], ORDER_EVENTS).coalesce(1)
+        part.write.parquet(f"{scratch}/tmp{i}")
+        for f in os.listdir(f"{scratch}/tmp{i}"):
+            if f.endswith(".parquet"):
+                target = os.path.join(src, f"b{i:02d}.parquet")
+                os.rename(os.path.join(f"{scratch}/tmp{i}", f), target)
+                os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    orders = sources.order_stream(spark, src, max_files=1)
+    stream_ordered.clamp_per_feed(orders, f"{scratch}/clamp", f"{scratch}/ck1", offsets_per_bucket=7)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/clamp/rows").select("feed", "feed_offset", "create_time", "event_time").collect())
+    exp = sorted(
+        tuple(r) for r in batch_ordered.prior_max(
+            df.select("feed", "feed_offset", "create_time"), "create_time", ["feed_offset"], F.lit(0), out="event_time", by=["feed"], inclusive=True
+        ).collect()
+    )
+    assert got == exp
+    stream_ordered.last_n_per_key(
+        sources.order_stream(spark, src, max_files=1), f"{scratch}/last", f"{scratch}/ck2", "user_id", "money",
+        ["arrival_time", "feed", "feed_offset"], "arrival_time", keep=["feed", "feed_offset", "user_id"],
+    )
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/last/rows").select("feed", "feed_offset", "user_id", "n_last", "sum_last").collect()), key=str)
+    exp = batch_ordered.last_n_stats(df, "user_id", "money", ["arrival_time", "feed", "feed_offset"], F.lit(0), n=5)
+    exp = sorted((tuple(r) for r in exp.select("feed", "feed_offset", "user_id", "n_last", "sum_last").collect()), key=str)
+    assert got == exp
