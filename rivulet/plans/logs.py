@@ -16,9 +16,16 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_lines")
 
 
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences of every word over all log lines (case and Unicode kept)."""
-    return words.word_count(log_lines(spark, folder).select("line"))
+def word_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Occurrences of every word over all log lines (case and Unicode kept).
+
+    The counts are written as a Parquet table under ``out`` (default: a fresh folder under
+    the session's shared folder) and returned read back from it.
+    """
+    target = out or new_run_dir(spark, "word_count")
+    counts = words.word_count(log_lines(spark, folder).select("line"))
+    counts.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(counts.schema).parquet(target)
 
 
 def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +67,14 @@ def sorted_words_by_line_parity(lines: DataFrame, out: str | None = None) -> Dat
     )
 
 
-def words_sorted_within_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Log words sorted descending inside two partitions split by line parity."""
-    return sorted_words_by_line_parity(log_lines(spark, folder).select("line_no", "line"))
+def words_sorted_within_partitions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Log words sorted descending inside two partitions split by line parity.
+
+    One text file per partition is written under ``out`` (default: a fresh folder under
+    the session's shared folder).
+    """
+    target = out or new_run_dir(spark, "words_sorted")
+    return sorted_words_by_line_parity(log_lines(spark, folder).select("line_no", "line"), out=target)
 
 
 # Reference SQL (DuckDB) for the log queries.  Token rules: single-space split, trailing
