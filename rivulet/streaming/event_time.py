@@ -29,7 +29,7 @@ from rivulet.operators.event_time import DELAY_MS, WINDOW_MS, window_start_ms
 from rivulet.operators.ordered import ARRIVAL_ORDER, bucket_width_us, prior_max, time_bucket
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import sinks
-from rivulet.streaming.runner import run
+from rivulet.streaming.ordered import run_once_per_batch
 from rivulet.streaming.state import running_total_stream
 
 ANNOTATED = T.StructType(
@@ -44,14 +44,6 @@ ANNOTATED = T.StructType(
 LATE_COLUMNS = ["feed", "feed_offset", "order_id", "user_id", "money", "create_time", "watermark"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _carried_max(spark: SparkSession, maxes: str, batch_id: int) -> int | None:
     try:
         row = spark.read.parquet(maxes).where(F.col("batch_id") < batch_id).agg(F.max("seen_max")).first()
@@ -84,27 +76,21 @@ def annotate_arrivals(orders: DataFrame, out: str, checkpoint: str, trigger: dic
     """
     spark = orders.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = f"{out}/_done/batch_id={batch_id}"
-        if _exists(spark, done):
-            return
+    def work(batch: DataFrame, batch_id: int) -> None:
         carried = _carried_max(spark, f"{out}/_maxes", batch_id)
-        batch = batch.persist()
+        annotated = annotate_batch(batch, carried).persist()
         try:
-            annotated = annotate_batch(batch, carried).persist()
             annotated.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
             annotated.where("late").select(*LATE_COLUMNS).write.mode("overwrite").parquet(
                 f"{out}/late/batch_id={batch_id}"
             )
-            batch.agg(F.max("create_time").alias("m")).select(
-                F.greatest(F.col("m"), F.lit(carried).cast("long")).alias("seen_max")
-            ).write.mode("overwrite").parquet(f"{out}/_maxes/batch_id={batch_id}")
-            spark.range(1).write.mode("overwrite").parquet(done)
-            annotated.unpersist()
+            annotated.agg(F.max("clamped_time").alias("seen_max")).write.mode("overwrite").parquet(
+                f"{out}/_maxes/batch_id={batch_id}"
+            )
         finally:
-            batch.unpersist()
+            annotated.unpersist()
 
-    run(orders.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
+    run_once_per_batch(orders, out, checkpoint, work, trigger)
 
 
 def annotated_stream(spark: SparkSession, out: str) -> DataFrame:
