@@ -1,7 +1,9 @@
 """Streaming queries over the order records and the log text.
 
 Each query treats a table's folder as the landing folder of a stream, runs the streaming
-job to completion (``availableNow``), and returns the job's output table read back.
+job until all present input is processed (``availableNow``, or a one-second processing-time
+trigger for the restartable totals, which then checkpoint every second), and returns the
+job's output table read back.
 Checkpoints and outputs go to a fresh folder under the session's shared folder, so a
 call never resumes another call's state.  For a continuous deployment, the same jobs in
 ``rivulet.streaming`` take a trigger such as ``{"processingTime": "1 second"}``.
@@ -66,7 +68,7 @@ def user_totals_restartable(spark: SparkSession, folder: str) -> DataFrame:
     totals = _orders(spark, folder).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
     )
-    return _upsert_and_read(spark, totals, "user_totals_restartable", ["user_id"])
+    return _upsert_and_read(spark, totals, "user_totals_restartable", ["user_id"], CHECKPOINT_TRIGGER)
 
 
 def order_checkpoint_totals(spark: SparkSession, folder: str, late_after: str = "10 seconds") -> DataFrame:
@@ -84,7 +86,7 @@ def order_checkpoint_totals(spark: SparkSession, folder: str, late_after: str =
         .agg(F.coalesce(F.sum("money"), F.lit(0)).alias("total"))
         .select(F.col("window.start").alias("window_start"), "user_id", "total")
     )
-    table = _upsert_and_read(spark, windows, "order_checkpoint_totals", ["window_start", "user_id"])
+    table = _upsert_and_read(spark, windows, "order_checkpoint_totals", ["window_start", "user_id"], CHECKPOINT_TRIGGER)
     w = W.partitionBy("user_id").orderBy("window_start").rowsBetween(W.unboundedPreceding, W.currentRow)
     return table.withColumn("running_total", F.sum("total").over(w))
 
@@ -139,7 +141,7 @@ def word_count_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _upsert_and_read(spark, counts, "word_count_stream_restart", ["word"])
+    return _upsert_and_read(spark, counts, "word_count_stream_restart", ["word"], CHECKPOINT_TRIGGER)
 
 
 def stream_word_count_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-def run(writer: DataStreamWriter, trigger: dict | None = None, timeout_s: float = 1800.0) -> StreamingQuery:
+def run(
+    writer: DataStreamWriter, trigger: dict | None = None, timeout_s: float = 1800.0, stop_when_idle: bool = True
+) -> StreamingQuery:
     """Start a query and wait for it.
 
     ``trigger`` defaults to ``{"availableNow": True}``: process everything present, then
-    stop, which suits scheduled runs.  For a continuous job pass, for example,
-    ``{"processingTime": "1 second"}``; the call then returns after ``timeout_s``.
-    Failures inside the query are raised here.
+    stop, which suits scheduled runs.  With a periodic trigger such as
+    ``{"processingTime": "1 second"}`` the query checkpoints on that period; it is stopped
+    once all present input is processed when ``stop_when_idle``, and otherwise left running
+    for ``timeout_s``.  Failures inside the query are raised here.
     """
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    trigger = trigger or {"availableNow": True}
+    query = writer.trigger(**trigger).start()
+    if "processingTime" in trigger and stop_when_idle:
+        query.processAllAvailable()
+        query.stop()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
     error = query.exception()
     if error is not None:

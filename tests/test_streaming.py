@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import ORDER_EVENTS
@@ -63,7 +65,8 @@ def test_running_totals_survive_restart(spark, scratch):
     assert run_once() == second
 
 
-def test_user_totals_restart_no_double_count(spark, scratch):
+@pytest.mark.parametrize("trigger", [None, {"processingTime": "1 second"}])
+def test_user_totals_restart_no_double_count(spark, scratch, trigger):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     for i, row in enumerate(EXAMPLE[:4]):
@@ -73,7 +76,7 @@ def test_user_totals_restart_no_double_count(spark, scratch):
         totals = sources.order_stream(spark, src, max_files=1).groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
         )
-        sinks.upsert_table(totals, f"{scratch}/t", f"{scratch}/ck")
+        sinks.upsert_table(totals, f"{scratch}/t", f"{scratch}/ck", trigger)
         return {r["user_id"]: (r["n"], r["total"]) for r in sinks.read_upserted(spark, f"{scratch}/t", ["user_id"], ["n", "total"]).collect()}
 
     assert run_once() == {0: (3, 80), 1: (1, 20)}
