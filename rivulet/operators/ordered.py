@@ -25,11 +25,15 @@ def time_bucket(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
 
 
-def bucket_width_us(df: DataFrame, ts_col: str, rows_per_bucket: int = BUCKET_ROWS) -> int:
-    """A bucket width giving about ``rows_per_bucket`` rows per bucket on average.
+def bucket_width_us(df: DataFrame, ts_col: str, rows_per_bucket: int = BUCKET_ROWS, min_buckets: int | None = None) -> int:
+    """A bucket width giving at most about ``rows_per_bucket`` rows per bucket on average,
+    and at least ``min_buckets`` buckets (default: twice the shuffle partitions) so that
+    small inputs still use every task slot.
 
     Reads one pruned column once (count, min and max), so it is cheap next to the job.
     """
+    if min_buckets is None:
+        min_buckets = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.unix_micros(ts_col)).alias("lo"),
@@ -38,7 +42,7 @@ def bucket_width_us(df: DataFrame, ts_col: str, rows_per_bucket: int = BUCKET_RO
     if not stats or not stats["n"]:
         return 1_000_000
     span = max(int(stats["hi"]) - int(stats["lo"]) + 1, 1)
-    buckets = max(1, -(-int(stats["n"]) // rows_per_bucket))
+    buckets = max(min_buckets, -(-int(stats["n"]) // rows_per_bucket))
     return max(1, span // buckets)
 
 
