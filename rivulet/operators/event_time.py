@@ -22,9 +22,9 @@ def window_start_ms(ms: Column, size_ms: int = WINDOW_MS) -> Column:
     return (F.floor(ms / F.lit(size_ms)) * F.lit(size_ms)).cast("long")
 
 
-def arrival_bucket(df: DataFrame) -> Column:
-    """Ordering buckets over arrival time, sized to the data."""
-    return time_bucket(F.col("arrival_time"), bucket_width_us(df, "arrival_time"))
+def arrival_bucket(df: DataFrame, min_buckets: int | None = None) -> Column:
+    """Ordering buckets over arrival time, sized to the data (see ``bucket_width_us``)."""
+    return time_bucket(F.col("arrival_time"), bucket_width_us(df, "arrival_time", min_buckets=min_buckets))
 
 
 def with_watermark_seen(df: DataFrame, delay_ms: int = DELAY_MS, size_ms: int = WINDOW_MS) -> DataFrame:

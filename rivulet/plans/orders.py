@@ -77,8 +77,10 @@ def order_event_time_clamp(spark: SparkSession, folder: str, offsets_per_bucket:
 def order_count_window_sum(spark: SparkSession, folder: str) -> DataFrame:
     """On every order: count and money sum of the user's last five orders in arrival order."""
     orders = order_events(spark, folder).select(*ordered.ARRIVAL_ORDER, "user_id", "money")
+    # Users already spread the work; buckets only split a very busy user, so they are
+    # sized by rows alone.
     stats = ordered.last_n_stats(
-        orders, "user_id", "money", ordered.ARRIVAL_ORDER, event_time.arrival_bucket(orders), n=5
+        orders, "user_id", "money", ordered.ARRIVAL_ORDER, event_time.arrival_bucket(orders, min_buckets=1), n=5
     )
     return stats.select(
         "feed", "feed_offset", "user_id", F.col("n_last").alias("n"), F.col("sum_last").alias("total")

@@ -108,7 +108,7 @@ def last_n_per_key(
             )
             rows = rows.unionByName(carried)
         rows = rows.persist()
-        bucket = time_bucket(F.col(time_col), bucket_width_us(rows, time_col))
+        bucket = time_bucket(F.col(time_col), bucket_width_us(rows, time_col, min_buckets=1))
         stats = last_n_stats(rows, key, value, order, bucket, n)
         stats.where(~F.col("_carried")).select(*keep, "n_last", "sum_last").write.mode("overwrite").parquet(
             f"{out}/rows/batch_id={batch_id}"
