@@ -20,7 +20,6 @@ records did.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +28,7 @@ from rivulet.operators.event_time import DELAY_MS, WINDOW_MS, window_start_ms
 from rivulet.operators.ordered import ARRIVAL_ORDER, bucket_width_us, prior_max, time_bucket
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import sinks
-from rivulet.streaming.ordered import run_once_per_batch
+from rivulet.streaming.ordered import earlier_batch, run_once_per_batch
 from rivulet.streaming.state import running_total_stream
 
 ANNOTATED = T.StructType(
@@ -45,11 +44,10 @@ LATE_COLUMNS = ["feed", "feed_offset", "order_id", "user_id", "money", "create_t
 
 
 def _carried_max(spark: SparkSession, maxes: str, batch_id: int) -> int | None:
-    try:
-        row = spark.read.parquet(maxes).where(F.col("batch_id") < batch_id).agg(F.max("seen_max")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row[0] is None else int(row[0])
+    """The greatest create_time of all earlier micro-batches, recorded by the previous one."""
+    before = earlier_batch(spark, maxes, batch_id)
+    row = None if before is None else before.first()
+    return None if row is None or row["seen_max"] is None else int(row["seen_max"])
 
 
 def annotate_batch(
@@ -84,9 +82,10 @@ def annotate_arrivals(orders: DataFrame, out: str, checkpoint: str, trigger: dic
             annotated.where("late").select(*LATE_COLUMNS).write.mode("overwrite").parquet(
                 f"{out}/late/batch_id={batch_id}"
             )
-            annotated.agg(F.max("clamped_time").alias("seen_max")).write.mode("overwrite").parquet(
-                f"{out}/_maxes/batch_id={batch_id}"
-            )
+            # Cumulative, and written even for an empty batch, so the next batch reads one row.
+            annotated.agg(F.greatest(F.max("clamped_time"), F.lit(carried).cast("long")).alias("seen_max")).write.mode(
+                "overwrite"
+            ).parquet(f"{out}/_maxes/batch_id={batch_id}")
         finally:
             annotated.unpersist()
 

@@ -28,7 +28,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def earlier_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows a previous micro-batch wrote under ``path``, the latest batch's only."""
     if batch_id == 0:
         return None
@@ -71,7 +71,7 @@ def clamp_per_feed(
         rows = batch.select("feed", "feed_offset", "create_time")
         bucket = F.floor(F.col("feed_offset") / F.lit(offsets_per_bucket)).cast("long")
         scanned = prior_max(rows, "create_time", ["feed_offset"], bucket, out="_e", by=["feed"], inclusive=True)
-        before = _earlier(spark, f"{out}/_feed_max", batch_id)
+        before = earlier_batch(spark, f"{out}/_feed_max", batch_id)
         if before is not None:
             scanned = scanned.join(before.select("feed", F.col("seen_max").alias("_c")), "feed", "left")
         else:
@@ -101,7 +101,7 @@ def last_n_per_key(
 
     def work(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(key, *fields).withColumn("_carried", F.lit(False))
-        before = _earlier(spark, f"{out}/_tails", batch_id)
+        before = earlier_batch(spark, f"{out}/_tails", batch_id)
         if before is not None:
             carried = before.select(key, F.explode("last_rows").alias("_r")).select(
                 key, *[F.col("_r")[c].alias(c) for c in fields], F.lit(True).alias("_carried")
