@@ -44,7 +44,7 @@ def _append_and_read(spark: SparkSession, stream: DataFrame, name: str) -> DataF
 
 def _upsert_and_read(spark: SparkSession, stream: DataFrame, name: str, keys: list[str], trigger: dict | None = None) -> DataFrame:
     run_dir = new_run_dir(spark, name)
-    sinks.upsert_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint", trigger)
+    sinks.upsert_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint", trigger, keys=keys)
     values = [c for c in stream.columns if c not in keys]
     return sinks.read_upserted(spark, f"{run_dir}/table", keys, values, stream.schema)
 

@@ -5,11 +5,13 @@ of every finished micro-batch, so a replayed batch never adds rows twice.
 
 The keyed table is merge-on-read.  Each micro-batch writes the rows it changed into its
 own ``batch_id=N`` folder, overwriting that folder when a batch is replayed, so writing is
-idempotent.  Reading takes, for every key, the row of the highest batch.
+idempotent.  Reading takes, for every key, the row of the highest batch.  Every so many
+batches the table is folded into a snapshot, and reads start from the newest snapshot.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,32 +34,83 @@ def append_table(
 
 
 def upsert_table(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = "update"
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    mode: str = "update",
+    keys: list[str] | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
-    """Write each micro-batch's changed rows to ``path/batch_id=N`` (idempotent per batch)."""
+    """Write each micro-batch's changed rows to ``path/batch_id=N`` (idempotent per batch).
+
+    With ``keys``, every ``compact_every`` batches the table is folded into a snapshot
+    (``compact``), so reading it stays bounded however long the stream runs.
+    """
+    spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if keys and (batch_id + 1) % compact_every == 0:
+            values = [c for c in batch.columns if c not in keys]
+            compact(spark, path, keys, values, batch.schema, batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode(mode)
     return run(writer, trigger)
 
 
+def _latest_snapshot(spark: SparkSession, path: str, through: int | None) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{path}/_compactions")
+    except AnalysisException:
+        return None
+    if through is not None:
+        marks = marks.where(F.col("through") <= through)
+    row = marks.agg(F.max("through")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
 def read_upserted(
-    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    values: list[str],
+    schema: T.StructType | None = None,
+    through: int | None = None,
 ) -> DataFrame:
     """The current table: per key, the values written by the latest micro-batch.
 
-    ``schema`` (the written columns) lets an all-empty table be read without inference.
+    Reads the latest snapshot (if any) and only the batch folders after it; ``through``
+    reads the table as of that batch.  ``schema`` (the written columns) lets an all-empty
+    table be read without inference.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     log = reader.parquet(path)
+    base = _latest_snapshot(spark, path, through)
+    if base is not None:
+        log = log.where(F.col("batch_id") > base)
+        snap = spark.read.parquet(f"{path}/_compacted/through={base}").select(*keys, *values)
+        log = log.unionByName(snap.withColumn("batch_id", F.lit(base).cast("long")))
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: T.StructType, through: int) -> None:
+    """Fold the table as of batch ``through`` into ``_compacted/through=N`` and record it.
+
+    Nothing is deleted: later reads simply start from the newest recorded snapshot.  A
+    replayed call rewrites the same snapshot; the record is written after the snapshot,
+    so a reader never sees a record without its snapshot.
+    """
+    current = read_upserted(spark, path, keys, values, schema, through=through)
+    current.write.mode("overwrite").parquet(f"{path}/_compacted/through={through}")
+    spark.createDataFrame([(through,)], "through long").write.mode("append").parquet(f"{path}/_compactions")
+
+
 def append_new_keys(
     stream: DataFrame, path: str, checkpoint: str, columns: list[str], trigger: dict | None = None
 ) -> StreamingQuery:

@@ -179,3 +179,25 @@ def test_stream_clamp_and_last_five_match_batch(spark, scratch):
     exp = batch_ordered.last_n_stats(df, "user_id", "money", ["arrival_time", "feed", "feed_offset"], F.lit(0), n=5)
     exp = sorted((tuple(r) for r in exp.select("feed", "feed_offset", "user_id", "n_last", "sum_last").collect()), key=str)
     assert got == exp
+
+
+def test_upsert_compaction_keeps_the_table(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    for i, row in enumerate(EXAMPLE[:5]):
+        land(spark, src, [row], f"b{i:02d}")
+
+    def run_once():
+        totals = sources.order_stream(spark, src, max_files=1).groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
+        )
+        sinks.upsert_table(totals, f"{scratch}/t", f"{scratch}/ck", keys=["user_id"], compact_every=2)
+        return {r["user_id"]: (r["n"], r["total"]) for r in sinks.read_upserted(spark, f"{scratch}/t", ["user_id"], ["n", "total"]).collect()}
+
+    assert run_once() == {0: (3, 80), 1: (2, 70)}
+    for i, row in enumerate(EXAMPLE[5:], start=5):
+        land(spark, src, [row], f"b{i:02d}")
+    assert run_once() == {0: (4, 140), 1: (3, 140), -1: (1, 0)}
+    assert sorted(r["through"] for r in spark.read.parquet(f"{scratch}/t/_compactions").collect()) == [1, 3, 5, 7]
+    early = sinks.read_upserted(spark, f"{scratch}/t", ["user_id"], ["n", "total"], through=2)
+    assert {r["user_id"]: (r["n"], r["total"]) for r in early.collect()} == {0: (2, 40), 1: (1, 20)}
