@@ -118,3 +118,31 @@ def last_n_per_key(
         rows.unpersist()
 
     run_once_per_batch(stream, out, checkpoint, work, trigger)
+
+
+def running_total_all_keys(
+    windows: DataFrame, out: str, checkpoint: str, value: str = "total", group: str = "window_start",
+    within: str = "user_id", trigger: dict | None = None,
+) -> None:
+    """Stream form of the shared counter: after each row, the sum of ``value`` over all rows
+    so far, ordered by ``group`` then ``within`` (nulls first).
+
+    Micro-batches must bring ``group`` values in rising order, as closed windows do.  The
+    total so far is carried from batch to batch in a one-row record.
+    """
+    from rivulet.operators.ordered import running_sum_global
+
+    spark = windows.sparkSession
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        before = earlier_batch(spark, f"{out}/_total", batch_id)
+        row = None if before is None else before.first()
+        carried = 0 if row is None or row["total"] is None else int(row["total"])
+        running = running_sum_global(batch, value, group, [F.col(within).asc_nulls_first()], "_run")
+        result = running.withColumn("running_total", F.col("_run") + F.lit(carried)).drop("_run")
+        result.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        batch.agg((F.coalesce(F.sum(value), F.lit(0)) + F.lit(carried)).alias("total")).write.mode("overwrite").parquet(
+            f"{out}/_total/batch_id={batch_id}"
+        )
+
+    run_once_per_batch(windows, out, checkpoint, work, trigger)

@@ -201,3 +201,19 @@ def test_upsert_compaction_keeps_the_table(spark, scratch):
     assert sorted(r["through"] for r in spark.read.parquet(f"{scratch}/t/_compactions").collect()) == [1, 3, 5, 7]
     early = sinks.read_upserted(spark, f"{scratch}/t", ["user_id"], ["n", "total"], through=2)
     assert {r["user_id"]: (r["n"], r["total"]) for r in early.collect()} == {0: (2, 40), 1: (1, 20)}
+
+
+def test_running_total_all_users_stream(spark, scratch):
+    from rivulet.streaming import ordered as stream_ordered
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    for i, row in enumerate(EXAMPLE):
+        land(spark, src, [row], f"b{i:02d}")
+    orders = sources.order_stream(spark, src, max_files=1)
+    event_time.annotate_arrivals(orders, f"{scratch}/ann", f"{scratch}/ck1")
+    event_time.closed_windows(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/ck2", clamped=True)
+    windows = spark.readStream.schema(event_time.WINDOW_TOTALS).parquet(f"{scratch}/t")
+    stream_ordered.running_total_all_keys(windows, f"{scratch}/all", f"{scratch}/ck3")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/all/rows").select("window_start", "user_id", "running_total").collect())
+    assert got == [(0, 0, 10), (0, 1, 30), (5000, 0, 100), (5000, 1, 150), (10000, 0, 210), (10000, 1, 280)]
