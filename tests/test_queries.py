@@ -100,8 +100,9 @@ def test_strict_queries_fail_on_dirty_tables(spark, data_dir, query):
         query(spark, f"{data_dir}/sf0.01").count()
 
 
-def test_distinct_estimates_within_tolerance(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_distinct_estimates_within_tolerance(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     con = duck(folder)
     got = estimates.approx_distinct_orders(spark, folder).first()
     records, exact = con.execute("SELECT count(*), count(DISTINCT order_id) FROM order_events").fetchone()
@@ -118,8 +119,9 @@ def test_distinct_estimates_within_tolerance(spark, data_dir):
         assert est[f][0] == n and abs(est[f][1] - d) <= 0.05 * d
 
 
-def test_quantiles_within_rank_tolerance(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_rank_tolerance(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     values = duck(folder).execute("SELECT feed, money FROM order_events WHERE money IS NOT NULL").df()
     for r in estimates.approx_money_quantiles_per_feed(spark, folder).collect():
         v = sorted(values[values.feed == r["feed"]].money.tolist())
