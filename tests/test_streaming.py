@@ -217,3 +217,36 @@ def test_running_total_all_users_stream(spark, scratch):
     stream_ordered.running_total_all_keys(windows, f"{scratch}/all", f"{scratch}/ck3")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/all/rows").select("window_start", "user_id", "running_total").collect())
     assert got == [(0, 0, 10), (0, 1, 30), (5000, 0, 100), (5000, 1, 150), (10000, 0, 210), (10000, 1, 280)]
+
+
+@pytest.mark.parametrize("pieces", [2, 5])
+def test_closed_windows_any_cut_equals_batch(spark, scratch, pieces):
+    """However arrival-ordered input is cut into files, streams give the batch answers."""
+    from test_ordered import make_orders
+
+    from rivulet.operators import event_time as batch_event_time
+
+    df, rows = make_orders(spark, n=240, seed=pieces)
+    times = sorted({r[2] for r in rows})
+    bounds = [times[len(times) * i // pieces] for i in range(1, pieces)]
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    for i in range(pieces):
+        lo = bounds[i - 1] if i else None
+        hi = bounds[i] if i < pieces - 1 else None
+        part = [r for r in rows if (lo is None or r[2] >= lo) and (hi is None or r[2] < hi)]
+        spark.createDataFrame(part, ORDER_EVENTS).coalesce(1).write.parquet(f"{scratch}/tmp{i}")
+        for f in os.listdir(f"{scratch}/tmp{i}"):
+            if f.endswith(".parquet"):
+                target = os.path.join(src, f"b{i:02d}.parquet")
+                os.rename(os.path.join(f"{scratch}/tmp{i}", f), target)
+                os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    orders = sources.order_stream(spark, src, max_files=1)
+    event_time.annotate_arrivals(orders, f"{scratch}/ann", f"{scratch}/ck1")
+    event_time.closed_windows(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/ck2", clamped=False)
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("window_start", "user_id", "total").collect()), key=str)
+    exp = sorted((tuple(r) for r in batch_event_time.closed_window_totals(df).collect()), key=str)
+    assert got == exp
+    late = sorted((tuple(r) for r in event_time.read_late(spark, f"{scratch}/ann").collect()), key=str)
+    seen = batch_event_time.with_watermark_seen(df).where("late").select(*event_time.LATE_COLUMNS)
+    assert late == sorted((tuple(r) for r in seen.collect()), key=str)
