@@ -20,7 +20,7 @@ from rivulet.functions.text import tokens
 from rivulet.operators import event_time as batch_event_time
 from rivulet.operators.ordered import ARRIVAL_ORDER
 from rivulet.session import new_run_dir
-from rivulet.sources.tables import LOG_LINES, ORDER_EVENTS
+from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import event_time, sinks, sources, state
 from rivulet.streaming import ordered as stream_ordered
 
@@ -29,11 +29,11 @@ CHECKPOINT_TRIGGER = {"processingTime": "1 second"}
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return sources.order_stream(spark, folder, glob="order_events.parquet")
+    return sources.table_stream(spark, folder, "order_events")
 
 
 def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return sources.file_stream(spark, folder, LOG_LINES, glob="log_lines.parquet")
+    return sources.table_stream(spark, folder, "log_lines")
 
 
 def _append_and_read(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:

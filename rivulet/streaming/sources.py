@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.sources.tables import ORDER_EVENTS
+from rivulet.sources.tables import ORDER_EVENTS, SCHEMAS, table_path
 from rivulet.sources.text import LINE
 
 
@@ -30,6 +30,20 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The domain table ``name`` of ``folder`` read as a stream with its fixed schema.
+
+    The table may be one Parquet file or a folder of part files.  The path is given as a
+    glob (the last letter as a one-letter class), because the file source lists a glob's
+    matches whether they are files or folders, while a plain path must be a folder.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    base = table_path(folder, name)
+    return reader.parquet(f"{base[:-1]}[{base[-1]}]")
+
+
 def order_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Order records arriving as Parquet files, typed by the order schema."""
     return file_stream(spark, folder, ORDER_EVENTS, glob, max_files)
