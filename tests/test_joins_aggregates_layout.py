@@ -85,7 +85,7 @@ def test_sort_within_partitions_one_partition(spark):
 
 
 def test_sequence_filter_rebalance_fixture(spark):
-    from rivulet.sources.collections import from_rows, sequence
+    from rivulet.sources.literals import from_rows, sequence
 
     kept = sequence(spark, 0, 100).where(F.col("n") > 8)
     spread = layout.rebalance(kept, 4)
