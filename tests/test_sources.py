@@ -17,12 +17,18 @@ def test_csv_strict_reads_typed_rows(spark, scratch):
     assert got == [(1, 10000001, " Ann ", 3, 61.5), (2, 10000002, None, 4, None)]
 
 
-def test_csv_strict_fails_on_malformed_row(spark, scratch):
+@pytest.mark.parametrize(
+    "bad_line",
+    ["x,10000002,Bo,4,70", "2,10000002,Bo,4,notanumber", "3,10000003,Cy,5", "3,10000003,Cy,5,1.0,extra", ""],
+)
+def test_csv_strict_fails_on_malformed_row_however_used(spark, scratch, bad_line):
     path = os.path.join(scratch, "bad.csv")
     with open(path, "w") as f:
-        f.write("1,10000001,Ann,3,61.5\nx,10000002,Bo,4,70\n")
-    with pytest.raises(Exception):
-        read_csv_strict(spark, path, SCORES).collect()
+        f.write("1,10000001,Ann,3,61.5\n" + bad_line + "\n")
+    df = read_csv_strict(spark, path, SCORES)
+    for use in (df.count, df.select("score_id").collect, df.collect):
+        with pytest.raises(Exception):
+            use()
 
 
 def test_text_scan_gzip_and_plain(spark, scratch):
