@@ -1,9 +1,10 @@
-"""Starting, bounding and configuring streaming queries."""
+"""Starting and bounding streaming queries."""
 
 from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+
 def run(
     writer: DataStreamWriter, trigger: dict | None = None, timeout_s: float = 1800.0, stop_when_idle: bool = True
 ) -> StreamingQuery:
