@@ -130,3 +130,12 @@ def test_quantiles_within_rank_tolerance(spark, data_dir, scale):
             target = math.ceil(q * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(v)
+
+
+def test_wall_clock_word_windows_sum_to_word_count(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    windows = streams.stream_word_count_processing_time(spark, folder)
+    assert windows.columns == ["window_start", "word", "n"]
+    totals = {r["word"]: r["n"] for r in windows.groupBy("word").sum("n").withColumnRenamed("sum(n)", "n").collect()}
+    exact = {w: n for w, n in duck(folder).execute(logs.WORD_COUNT_SQL).fetchall()}
+    assert totals == exact
