@@ -77,7 +77,7 @@ def words_sorted_within_partitions(spark: SparkSession, folder: str, out: str |
     return sorted_words_by_line_parity(log_lines(spark, folder).select("line_no", "line"), out=target)
 
 
-# Reference SQL (DuckDB) for the log queries.  Token rules: single-space split, trailing
+# Expected-result SQL (DuckDB) for the log queries.  Token rules: single-space split, trailing
 # empty pieces dropped, a non-empty all-space line gives no token.
 LOG_TOKENS_SQL = """
 SELECT file_name, line_no, unnest(

@@ -136,7 +136,7 @@ def clamped_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     return event_time.all_users_running_total(per_user, "all_running_total")
 
 
-# Reference SQL (DuckDB) for the order queries.  Arrival order is
+# Expected-result SQL (DuckDB) for the order queries.  Arrival order is
 # (arrival_time, feed, feed_offset); exact copies tie on it, so frames use GROUPS.
 USER_MONEY_SUM_SQL = "SELECT user_id, sum(money)::BIGINT AS total FROM order_events GROUP BY user_id"
 

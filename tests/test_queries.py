@@ -1,4 +1,4 @@
-"""Each query over the given tables against its reference SQL, run in DuckDB."""
+"""Each query over the given tables against its expected-result SQL, run in DuckDB."""
 
 import math
 

@@ -31,9 +31,9 @@ def test_comma_fields_drop_trailing_empty(spark):
 
 
 def test_word_count_small_text(spark):
-    lines = spark.createDataFrame([("hive spark hadoop",), ("hive spark flink",), ("hive spark hadoop flume mapreduce",)], "line string")
+    lines = spark.createDataFrame([("hive spark hadoop",), ("hive spark storm",), ("hive spark hadoop flume mapreduce",)], "line string")
     got = {r["word"]: r["n"] for r in words.word_count(lines).collect()}
-    assert got == {"hive": 3, "spark": 3, "hadoop": 2, "flink": 1, "flume": 1, "mapreduce": 1}
+    assert got == {"hive": 3, "spark": 3, "hadoop": 2, "storm": 1, "flume": 1, "mapreduce": 1}
 
 
 def test_word_count_keeps_case_and_empty_tokens(spark):
