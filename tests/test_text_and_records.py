@@ -94,3 +94,27 @@ def test_hierarchy_short_line_fails_and_quarantines(spark):
     rows, bad = records.split_hierarchy(lines, keep=("line_no",))
     assert rows.count() == 3
     assert sorted(r["line_no"] for r in bad.collect()) == [2, 3, 4]
+
+
+def java_split(text, sep):
+    """Plain-Python model of Java's String.split with a literal separator."""
+    if text == "":
+        return [""]
+    parts = text.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@pytest.mark.parametrize("sep", [" ", ","])
+def test_jvm_split_matches_model_on_random_text(spark, sep):
+    import random
+
+    from rivulet.functions.text import jvm_split
+
+    rnd = random.Random(5)
+    texts = ["".join(rnd.choice("ab ,\t") for _ in range(rnd.randint(0, 8))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, line string")
+    got = {r["i"]: r["p"] for r in df.select("i", jvm_split(F.col("line"), sep).alias("p")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == java_split(t, sep), repr(t)
