@@ -8,8 +8,9 @@ A stream of order records runs in two stages.
    scan of ``rivulet.operators.ordered``.  The greatest value so far is carried from batch
    to batch in a one-row record per batch.  From it follow the row's watermark, whether
    it is late, and its clamped event time.  Late rows also go to a quarantine table.
-   Batches are written to ``batch_id=N`` folders and marked done last, so a replayed
-   batch that already finished is skipped and one that did not is rewritten.
+   Batches are written to ``batch_id=N`` folders, the carried maximum last, which marks
+   the batch done: a replayed batch that already finished is skipped and one that did
+   not is rewritten.
 2. *Window* (``closed_windows`` and friends): the annotated rows are read back as a
    stream, and Spark's own watermark and windowed aggregation emit each window once, when
    the watermark passes its end, to an append-only table.
@@ -89,7 +90,7 @@ def annotate_arrivals(orders: DataFrame, out: str, checkpoint: str, trigger: dic
         finally:
             annotated.unpersist()
 
-    run_once_per_batch(orders, out, checkpoint, work, trigger)
+    run_once_per_batch(orders, out, checkpoint, work, "_maxes", trigger)
 
 
 def annotated_stream(spark: SparkSession, out: str) -> DataFrame:

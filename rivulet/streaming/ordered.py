@@ -3,8 +3,9 @@
 Each micro-batch is an ordinary DataFrame, so the bucketed scans of
 ``rivulet.operators.ordered`` apply to it unchanged.  What a batch needs from earlier
 batches is small and carried in a table beside the output: the greatest value per feed,
-or each user's last few rows.  Every batch writes its rows, then its carried state, then
-a done marker; a replayed batch that finished is skipped, one that did not is rewritten.
+or each user's last few rows.  Every batch writes its rows, then its carried state, whose
+presence marks the batch done; a replayed batch that finished is skipped, one that did not
+is rewritten.
 Micro-batches are assumed to follow the order column (files arrive in order).
 """
 
@@ -38,18 +39,23 @@ def earlier_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
         return None
 
 
-def run_once_per_batch(stream: DataFrame, out: str, checkpoint: str, work: Callable[[DataFrame, int], None], trigger: dict | None = None) -> None:
-    """Run ``work(batch, batch_id)`` for every micro-batch, each batch to completion once."""
+def run_once_per_batch(
+    stream: DataFrame, out: str, checkpoint: str, work: Callable[[DataFrame, int], None], state: str,
+    trigger: dict | None = None,
+) -> None:
+    """Run ``work(batch, batch_id)`` for every micro-batch, each batch to completion once.
+
+    ``work`` must write the carried state ``out/<state>/batch_id=N`` last: its presence
+    marks the batch as done, so a replay of a finished batch is skipped.
+    """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = f"{out}/_done/batch_id={batch_id}"
-        if _exists(spark, done):
+        if _exists(spark, f"{out}/{state}/batch_id={batch_id}"):
             return
         batch = batch.persist()
         try:
             work(batch, batch_id)
-            spark.range(1).write.mode("overwrite").parquet(done)
         finally:
             batch.unpersist()
 
@@ -83,7 +89,7 @@ def clamp_per_feed(
             maxes = maxes.unionByName(before.select("feed", "seen_max")).groupBy("feed").agg(F.max("seen_max").alias("seen_max"))
         maxes.write.mode("overwrite").parquet(f"{out}/_feed_max/batch_id={batch_id}")
 
-    run_once_per_batch(orders, out, checkpoint, work, trigger)
+    run_once_per_batch(orders, out, checkpoint, work, "_feed_max", trigger)
 
 
 def last_n_per_key(
@@ -117,7 +123,7 @@ def last_n_per_key(
         tails.write.mode("overwrite").parquet(f"{out}/_tails/batch_id={batch_id}")
         rows.unpersist()
 
-    run_once_per_batch(stream, out, checkpoint, work, trigger)
+    run_once_per_batch(stream, out, checkpoint, work, "_tails", trigger)
 
 
 def running_total_all_keys(
@@ -145,4 +151,4 @@ def running_total_all_keys(
             f"{out}/_total/batch_id={batch_id}"
         )
 
-    run_once_per_batch(windows, out, checkpoint, work, trigger)
+    run_once_per_batch(windows, out, checkpoint, work, "_total", trigger)
