@@ -29,7 +29,7 @@ from rivulet.operators.event_time import DELAY_MS, WINDOW_MS, window_start_ms
 from rivulet.operators.ordered import ARRIVAL_ORDER, bucket_width_us, prior_max, time_bucket
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import sinks
-from rivulet.streaming.ordered import earlier_batch, run_once_per_batch
+from rivulet.streaming.batches import earlier_batch, run_once_per_batch, write_once
 from rivulet.streaming.state import running_total_stream
 
 ANNOTATED = T.StructType(
@@ -79,10 +79,8 @@ def annotate_arrivals(orders: DataFrame, out: str, checkpoint: str, trigger: dic
         carried = _carried_max(spark, f"{out}/_maxes", batch_id)
         annotated = annotate_batch(batch, carried).persist()
         try:
-            annotated.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-            annotated.where("late").select(*LATE_COLUMNS).write.mode("overwrite").parquet(
-                f"{out}/late/batch_id={batch_id}"
-            )
+            write_once(annotated, f"{out}/rows/batch_id={batch_id}")
+            write_once(annotated.where("late").select(*LATE_COLUMNS), f"{out}/late/batch_id={batch_id}")
             # Cumulative, and written even for an empty batch, so the next batch reads one row.
             annotated.agg(F.greatest(F.max("clamped_time"), F.lit(carried).cast("long")).alias("seen_max")).write.mode(
                 "overwrite"

@@ -11,55 +11,11 @@ Micro-batches are assumed to follow the order column (files arrive in order).
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import bucket_width_us, last_n_stats, last_rows_per_key, prior_max, time_bucket
-from rivulet.streaming.runner import run
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
-def earlier_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows a previous micro-batch wrote under ``path``, the latest batch's only."""
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.parquet(f"{path}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        return None
-
-
-def run_once_per_batch(
-    stream: DataFrame, out: str, checkpoint: str, work: Callable[[DataFrame, int], None], state: str,
-    trigger: dict | None = None,
-) -> None:
-    """Run ``work(batch, batch_id)`` for every micro-batch, each batch to completion once.
-
-    ``work`` must write the carried state ``out/<state>/batch_id=N`` last: its presence
-    marks the batch as done, so a replay of a finished batch is skipped.
-    """
-    spark = stream.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _exists(spark, f"{out}/{state}/batch_id={batch_id}"):
-            return
-        batch = batch.persist()
-        try:
-            work(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    run(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
+from rivulet.streaming.batches import earlier_batch, run_once_per_batch
 
 
 def clamp_per_feed(

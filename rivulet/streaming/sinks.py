@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.streaming.batches import write_once
 from rivulet.streaming.runner import run
 
 
@@ -122,7 +123,9 @@ def append_new_keys(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("first_seen") == F.col("last_seen")).select(*columns)
-        new.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        # A finished earlier attempt is kept, so a stream reading the table never sees a
+        # batch replaced.
+        write_once(new, f"{path}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("update")
     return run(writer, trigger)
