@@ -250,3 +250,35 @@ def test_closed_windows_any_cut_equals_batch(spark, scratch, pieces):
     late = sorted((tuple(r) for r in event_time.read_late(spark, f"{scratch}/ann").collect()), key=str)
     seen = batch_event_time.with_watermark_seen(df).where("late").select(*event_time.LATE_COLUMNS)
     assert late == sorted((tuple(r) for r in seen.collect()), key=str)
+
+
+def test_replayed_batch_keeps_outputs_once(spark, scratch):
+    """A job that dies after writing a batch's rows is replayed without duplicates."""
+    from rivulet.streaming.batches import committed, run_once_per_batch, write_once
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    for i, row in enumerate(EXAMPLE[:3]):
+        land(spark, src, [row], f"b{i:02d}")
+    crash_flag = os.path.join(scratch, "crash-once")
+    open(crash_flag, "w").close()
+    out = f"{scratch}/out"
+
+    def work(batch, batch_id):
+        write_once(batch.select("feed_offset", "money"), f"{out}/rows/batch_id={batch_id}")
+        if batch_id == 1 and os.path.exists(crash_flag):
+            os.remove(crash_flag)
+            raise RuntimeError("made-up failure after the rows were written")
+        batch.agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out}/_state/batch_id={batch_id}")
+
+    def start():
+        run_once_per_batch(sources.order_stream(spark, src, max_files=1), out, f"{scratch}/ck", work, "_state")
+
+    with pytest.raises(Exception):
+        start()
+    first_files = sorted(os.listdir(f"{out}/rows/batch_id=1"))
+    assert committed(spark, f"{out}/rows/batch_id=1") and not committed(spark, f"{out}/_state/batch_id=1")
+    start()
+    assert sorted(os.listdir(f"{out}/rows/batch_id=1")) == first_files
+    got = sorted(r["feed_offset"] for r in spark.read.parquet(f"{out}/rows").collect())
+    assert got == [0, 1, 2]
