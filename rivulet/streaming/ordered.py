@@ -48,36 +48,73 @@ def clamp_per_feed(
     run_once_per_batch(orders, out, checkpoint, work, "_feed_max", trigger)
 
 
+def _current_tails(spark, out: str, batch_id: int, every: int, key: str) -> DataFrame | None:
+    """Each key's carried rows as of the end of batch ``batch_id - 1``.
+
+    The newest snapshot (taken at batches ``every - 1``, ``2 * every - 1``, ...) plus the
+    fewer than ``every`` deltas written after it; per key the newest entry wins.
+    """
+    if batch_id == 0:
+        return None
+    snap_at = (batch_id // every) * every - 1
+    parts = []
+    if snap_at >= 0:
+        parts.append(spark.read.parquet(f"{out}/_tail_snapshots/through={snap_at}").withColumn("_at", F.lit(snap_at)))
+    for b in range(snap_at + 1, batch_id):
+        parts.append(spark.read.parquet(f"{out}/_tails/batch_id={b}").withColumn("_at", F.lit(b)))
+    if not parts:
+        return None
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    latest = union.groupBy(key).agg(F.max_by("last_rows", "_at").alias("last_rows"))
+    return latest
+
+
 def last_n_per_key(
     stream: DataFrame, out: str, checkpoint: str, key: str, value: str, order: list[str], time_col: str,
-    keep: list[str], n: int = 5, trigger: dict | None = None,
+    keep: list[str], n: int = 5, snapshot_every: int = 100, trigger: dict | None = None,
 ) -> None:
     """Stream form of the count window over values: per row, count and sum of ``value`` over
     its key's last ``n`` rows in ``order``, across micro-batches.
 
-    Writes ``keep`` columns plus ``n_last`` and ``sum_last`` to ``out/rows``; each key's last
-    ``n - 1`` rows are carried in ``out/_tails`` (a full snapshot per batch).
+    Writes ``keep`` columns plus ``n_last`` and ``sum_last`` to ``out/rows``.  Each batch
+    records the last ``n - 1`` rows of the keys it saw (``out/_tails``), and every
+    ``snapshot_every`` batches all keys' rows are folded into a snapshot, so a batch reads
+    one snapshot and a few deltas, limited to its own keys.
     """
     spark = stream.sparkSession
     fields = [c for c in dict.fromkeys([*order, value, *keep]) if c != key]
 
     def work(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(key, *fields).withColumn("_carried", F.lit(False))
-        before = earlier_batch(spark, f"{out}/_tails", batch_id)
-        if before is not None:
-            carried = before.select(key, F.explode("last_rows").alias("_r")).select(
+        tails = _current_tails(spark, out, batch_id, snapshot_every, key)
+        if tails is not None:
+            seen = batch.select(F.col(key).alias("_k")).distinct()
+            mine = tails.join(seen, tails[key].eqNullSafe(seen["_k"]), "left_semi")
+            carried = mine.select(key, F.explode("last_rows").alias("_r")).select(
                 key, *[F.col("_r")[c].alias(c) for c in fields], F.lit(True).alias("_carried")
             )
             rows = rows.unionByName(carried)
         rows = rows.persist()
-        bucket = time_bucket(F.col(time_col), bucket_width_us(rows, time_col, min_buckets=1))
-        stats = last_n_stats(rows, key, value, order, bucket, n)
-        stats.where(~F.col("_carried")).select(*keep, "n_last", "sum_last").write.mode("overwrite").parquet(
-            f"{out}/rows/batch_id={batch_id}"
-        )
-        tails = last_rows_per_key(rows, key, order, fields, bucket, n - 1)
-        tails.write.mode("overwrite").parquet(f"{out}/_tails/batch_id={batch_id}")
-        rows.unpersist()
+        try:
+            bucket = time_bucket(F.col(time_col), bucket_width_us(rows, time_col, min_buckets=1))
+            stats = last_n_stats(rows, key, value, order, bucket, n)
+            stats.where(~F.col("_carried")).select(*keep, "n_last", "sum_last").write.mode("overwrite").parquet(
+                f"{out}/rows/batch_id={batch_id}"
+            )
+            new_tails = last_rows_per_key(rows, key, order, fields, bucket, n - 1).persist()
+            if (batch_id + 1) % snapshot_every == 0:
+                merged = new_tails.withColumn("_at", F.lit(batch_id))
+                if tails is not None:
+                    merged = merged.unionByName(tails.withColumn("_at", F.lit(-1)))
+                merged.groupBy(key).agg(F.max_by("last_rows", "_at").alias("last_rows")).write.mode("overwrite").parquet(
+                    f"{out}/_tail_snapshots/through={batch_id}"
+                )
+            new_tails.write.mode("overwrite").parquet(f"{out}/_tails/batch_id={batch_id}")
+            new_tails.unpersist()
+        finally:
+            rows.unpersist()
 
     run_once_per_batch(stream, out, checkpoint, work, "_tails", trigger)
 

@@ -174,6 +174,7 @@ def test_stream_clamp_and_last_five_match_batch(spark, scratch):
     stream_ordered.last_n_per_key(
         sources.order_stream(spark, src, max_files=1), f"{scratch}/last", f"{scratch}/ck2", "user_id", "money",
         ["arrival_time", "feed", "feed_offset"], "arrival_time", keep=["feed", "feed_offset", "user_id"],
+        snapshot_every=2,
     )
     got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/last/rows").select("feed", "feed_offset", "user_id", "n_last", "sum_last").collect()), key=str)
     exp = batch_ordered.last_n_stats(df, "user_id", "money", ["arrival_time", "feed", "feed_offset"], F.lit(0), n=5)
