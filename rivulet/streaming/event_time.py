@@ -1,6 +1,6 @@
 """Event-time order streams: arrival-order watermarks, clamped time and closed windows.
 
-A stream of order records runs in two stages.
+A stream of order records runs in two stages (three for per-user running totals).
 
 1. *Annotate* (``annotate_arrivals``): each micro-batch is handed to ``foreachBatch`` as an
    ordinary DataFrame.  For every row it finds the greatest ``create_time`` of all rows
@@ -9,11 +9,13 @@ A stream of order records runs in two stages.
    to batch in a one-row record per batch.  From it follow the row's watermark, whether
    it is late, and its clamped event time.  Late rows also go to a quarantine table.
    Batches are written to ``batch_id=N`` folders, the carried maximum last, which marks
-   the batch done: a replayed batch that already finished is skipped and one that did
-   not is rewritten.
+   the batch done: a replayed batch that already finished is skipped, and a finished
+   output folder is never replaced.
 2. *Window* (``closed_windows`` and friends): the annotated rows are read back as a
    stream, and Spark's own watermark and windowed aggregation emit each window once, when
    the watermark passes its end, to an append-only table.
+3. *Running totals* (``closed_windows_running``): the closed windows are read back as a
+   stream once more, and a per-user state keeps each user's total so far.
 
 Micro-batches are assumed to follow arrival order: files arrive in the order their
 records did.
