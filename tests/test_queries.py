@@ -139,3 +139,16 @@ def test_wall_clock_word_windows_sum_to_word_count(spark, data_dir):
     totals = {r["word"]: r["n"] for r in windows.groupBy("word").sum("n").withColumnRenamed("sum(n)", "n").collect()}
     exact = {w: n for w, n in duck(folder).execute(logs.WORD_COUNT_SQL).fetchall()}
     assert totals == exact
+
+
+def test_rebalance_partitions_are_even(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators import layout
+    from rivulet.sources.tables import read_table
+
+    kept = read_table(spark, f"{data_dir}/sf0.01", "order_events").where(F.col("money") > 8)
+    sizes = [r["c"] for r in layout.rebalance(kept, 4).groupBy("pid").agg(F.count(F.lit(1)).alias("c")).collect()]
+    n = sum(sizes)
+    assert len(sizes) == 4 and n == kept.count()
+    assert max(sizes) - min(sizes) <= 0.02 * n
