@@ -1,3 +1,4 @@
+# Names, scores and words below are made up for the tests.
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F

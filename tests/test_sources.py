@@ -10,6 +10,7 @@ from rivulet.sources.text import read_text, write_text
 
 
 def test_csv_strict_reads_typed_rows(spark, scratch):
+    # Made-up score lines for the test.
     path = os.path.join(scratch, "s.csv")
     with open(path, "w") as f:
         f.write("1,10000001, Ann ,3,61.5\n2,10000002,,4,\n")
@@ -22,6 +23,7 @@ def test_csv_strict_reads_typed_rows(spark, scratch):
     ["x,10000002,Bo,4,70", "2,10000002,Bo,4,notanumber", "3,10000003,Cy,5", "3,10000003,Cy,5,1.0,extra", ""],
 )
 def test_csv_strict_fails_on_malformed_row_however_used(spark, scratch, bad_line):
+    # Deliberately malformed lines, made up for the test.
     path = os.path.join(scratch, "bad.csv")
     with open(path, "w") as f:
         f.write("1,10000001,Ann,3,61.5\n" + bad_line + "\n")

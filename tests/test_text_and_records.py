@@ -1,3 +1,4 @@
+# All lines below are made up for the tests, malformed ones on purpose.
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
