@@ -60,7 +60,9 @@ def first_per_key_stream(stream: DataFrame, key: str, order: list[str], schema:
     """Emit each key's first row (earliest in ``order``) once, dropping later rows of the key.
 
     The state per key is a single flag.  A micro-batch's rows of one key are few (a key
-    repeats only through redelivery), so each state call sees a small group.
+    repeats only through redelivery), so each state call sees a small group.  Each key
+    costs one Python call per micro-batch; for many keys prefer ``first_arrivals``, which
+    keeps the same state in the JVM.
     """
 
     def keep_first(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
