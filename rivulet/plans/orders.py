@@ -74,6 +74,14 @@ def order_event_time_clamp(spark: SparkSession, folder: str, offsets_per_bucket:
     )
 
 
+def order_event_time_clamp_global(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record re-stamped with the greatest create_time of it and every record that
+    arrived before it, over all feeds (the event time the windowed order jobs use)."""
+    orders = order_events(spark, folder).select(*ordered.ARRIVAL_ORDER, "create_time")
+    clamped = event_time.with_clamped_time(orders)
+    return clamped.select("feed", "feed_offset", "create_time", "event_time")
+
+
 def order_count_window_sum(spark: SparkSession, folder: str) -> DataFrame:
     """On every order: count and money sum of the user's last five orders in arrival order."""
     orders = order_events(spark, folder).select(*ordered.ARRIVAL_ORDER, "user_id", "money")
@@ -232,6 +240,10 @@ SELECT *, max(create_time) OVER (ORDER BY arrival_time, feed, feed_offset
 FROM order_events
 """
 
+GLOBAL_CLAMPED_TIME_SQL = f"""
+SELECT feed, feed_offset, create_time, event_time FROM ({CLAMPED_ORDERS_SQL})
+"""
+
 CLAMPED_WINDOW_TOTALS_SQL = f"""
 WITH w AS (
   SELECT (event_time // 5000) * 5000 AS window_start, user_id, coalesce(sum(money), 0)::BIGINT AS total

@@ -57,6 +57,7 @@ CASES = [
     (estimates.approx_word_heavy_hitters, estimates.FREQUENT_WORDS_SQL),
     (streams.order_event_time_clamp_stream, orders.FEED_CLAMPED_TIME_SQL),
     (streams.order_count_window_stream, orders.LAST_FIVE_PER_USER_SQL),
+    (orders.order_event_time_clamp_global, orders.GLOBAL_CLAMPED_TIME_SQL),
 ]
 
 
