@@ -64,3 +64,14 @@ def test_words_sorted_writes_one_file_per_partition(spark, scratch):
     assert len(files) == 2
     contents = sorted(open(os.path.join(target, f)).read().split("\n")[:-1] for f in files)
     assert contents == [["c", "b", "a", "a", "a"], ["z", "y"]]
+
+
+def test_tables_stored_as_part_file_folders(spark, data_dir, scratch):
+    """A table may be one Parquet file or a folder of part files, for batch and stream reads."""
+    from rivulet.plans import orders, streams
+
+    source = f"{data_dir}/sf0.001/order_events.parquet"
+    spark.read.parquet(source).repartition(3).write.parquet(os.path.join(scratch, "order_events.parquet"))
+    expected = spark.read.parquet(source).where("money > 5000").count()
+    assert streams.stream_append_sink(spark, scratch).count() == expected
+    assert orders.user_money_sum(spark, scratch).count() == orders.user_money_sum(spark, f"{data_dir}/sf0.001").count()
