@@ -251,6 +251,13 @@ def test_closed_windows_any_cut_equals_batch(spark, scratch, pieces):
     late = sorted((tuple(r) for r in event_time.read_late(spark, f"{scratch}/ann").collect()), key=str)
     seen = batch_event_time.with_watermark_seen(df).where("late").select(*event_time.LATE_COLUMNS)
     assert late == sorted((tuple(r) for r in seen.collect()), key=str)
+    event_time.closed_windows(spark, f"{scratch}/ann", f"{scratch}/tc", f"{scratch}/ck3", clamped=True)
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/tc").select("window_start", "user_id", "total").collect()), key=str)
+    sums = batch_event_time.window_totals(batch_event_time.with_clamped_time(df), F.col("event_time"))
+    exp = batch_event_time.closed(sums, batch_event_time.final_watermark(df)).select(
+        "window_start", "user_id", F.coalesce("total", F.lit(0)).alias("total")
+    )
+    assert got == sorted((tuple(r) for r in exp.collect()), key=str)
 
 
 def test_replayed_batch_keeps_outputs_once(spark, scratch):
