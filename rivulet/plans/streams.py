@@ -218,9 +218,7 @@ def order_sql_window_stats(spark: SparkSession, folder: str) -> DataFrame:
 def order_running_total_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """After each closed window, the user's total so far, kept in streaming state."""
     run_dir = _annotated(spark, folder, "order_running_total_per_user")
-    event_time.closed_windows_running(
-        spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/windows", f"{run_dir}/checkpoint"
-    )
+    event_time.closed_windows_running(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint")
     schema = "user_id long, window_start long, total long, running_total long"
     return spark.read.schema(schema).parquet(f"{run_dir}/table").select("window_start", "user_id", "running_total")
 

@@ -1,6 +1,6 @@
 """Event-time order streams: arrival-order watermarks, clamped time and closed windows.
 
-A stream of order records runs in two stages (three for per-user running totals).
+A stream of order records runs in two stages.
 
 1. *Annotate* (``annotate_arrivals``): each micro-batch is handed to ``foreachBatch`` as an
    ordinary DataFrame.  For every row it finds the greatest ``create_time`` of all rows
@@ -14,8 +14,8 @@ A stream of order records runs in two stages (three for per-user running totals)
 2. *Window* (``closed_windows`` and friends): the annotated rows are read back as a
    stream, and Spark's own watermark and windowed aggregation emit each window once, when
    the watermark passes its end, to an append-only table.
-3. *Running totals* (``closed_windows_running``): the closed windows are read back as a
-   stream once more, and a per-user state keeps each user's total so far.
+   For per-user running totals (``closed_windows_running``) a per-user value state
+   follows the windowed aggregation in the same query.
 
 Micro-batches are assumed to follow arrival order: files arrive in the order their
 records did.
@@ -32,7 +32,7 @@ from rivulet.operators.ordered import ARRIVAL_ORDER, bucket_width_us, prior_max,
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import sinks
 from rivulet.streaming.batches import earlier_batch, run_once_per_batch, write_once
-from rivulet.streaming.state import running_total_stream
+from rivulet.streaming.state import running_total_by_key
 
 ANNOTATED = T.StructType(
     [
@@ -151,18 +151,29 @@ def closed_window_stats_sql(
     sinks.append_table(stats, table, checkpoint, trigger)
 
 
+ROCKSDB_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+
+
 def closed_windows_running(
-    spark: SparkSession, out: str, table: str, windows_table: str, checkpoint: str, delay_ms: int = DELAY_MS,
+    spark: SparkSession, out: str, table: str, checkpoint: str, delay_ms: int = DELAY_MS,
     size_ms: int = WINDOW_MS, trigger: dict | None = None,
 ) -> None:
-    """Stage 2 and 3: closed window totals (late rows left out) go to ``windows_table``; a
-    third stream reads them and appends, after each window, the user's total so far,
-    kept in the state store across micro-batches and restarts."""
-    closed_windows(spark, out, windows_table, f"{checkpoint}/windows", clamped=False, delay_ms=delay_ms,
-                   size_ms=size_ms, trigger=trigger)
-    windows = spark.readStream.schema(WINDOW_TOTALS).parquet(windows_table)
-    running = running_total_stream(windows, "user_id", "window_start", "total")
-    sinks.append_table(running, table, f"{checkpoint}/running", trigger)
+    """Stage 2 with per-user state: after each closed window (late rows left out) append
+    the user's total so far, kept in a value state across micro-batches and restarts.
+
+    The state is held by ``transformWithStateInPandas`` right after the windowed
+    aggregation, which needs the RocksDB state store; it is set for the query's start only.
+    """
+    rows = annotated_stream(spark, out).where(~F.col("late"))
+    sums = _windowed(rows, "create_time", delay_ms, size_ms).agg(
+        F.coalesce(F.sum("money"), F.lit(0)).alias("total")
+    )
+    windows = sums.select("user_id", F.unix_millis(F.col("window.start")).alias("window_start"), "total")
+    running = running_total_by_key(windows, "user_id")
+    sinks.append_table(running, table, checkpoint, trigger, settings=ROCKSDB_STATE_STORE)
 
 
 WINDOW_TOTALS = T.StructType(

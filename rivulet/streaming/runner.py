@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run(
-    writer: DataStreamWriter, trigger: dict | None = None, timeout_s: float = 1800.0, stop_when_idle: bool = True
+    writer: DataStreamWriter,
+    trigger: dict | None = None,
+    timeout_s: float = 1800.0,
+    stop_when_idle: bool = True,
+    settings: dict[str, str] | None = None,
+    spark: SparkSession | None = None,
 ) -> StreamingQuery:
     """Start a query and wait for it.
 
@@ -17,7 +23,7 @@ def run(
     for ``timeout_s``.  Failures inside the query are raised here.
     """
     trigger = trigger or {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    query = _start(writer.trigger(**trigger), settings or {}, spark)
     if "processingTime" in trigger and stop_when_idle:
         query.processAllAvailable()
         query.stop()
@@ -27,3 +33,19 @@ def run(
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
+
+
+def _start(writer: DataStreamWriter, settings: dict[str, str], spark: SparkSession | None) -> StreamingQuery:
+    if not settings:
+        return writer.start()
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

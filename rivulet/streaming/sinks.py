@@ -22,16 +22,20 @@ from rivulet.streaming.runner import run
 
 
 def append_table(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = "append"
+    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = "append",
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append every final row of ``stream`` to the Parquet table at ``path``, exactly once."""
+    """Append every final row of ``stream`` to the Parquet table at ``path``, exactly once.
+
+    ``settings`` are SQL settings the query needs when it first starts (see ``run``).
+    """
     writer = (
         stream.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode(mode)
     )
-    return run(writer, trigger)
+    return run(writer, trigger, settings=settings, spark=stream.sparkSession)
 
 
 def upsert_table(

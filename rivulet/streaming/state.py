@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 # Largest number of equal output rows one state call emits as a single row; larger runs
 # are cut into several rows so that expanding them never builds one huge array.
@@ -128,3 +129,53 @@ def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
         F.max("_batch_time").alias("last_seen"),
     )
     return firsts.select(key, *[F.col("_first")[c].alias(c) for c in order + others], "first_seen", "last_seen")
+
+
+class RunningTotal(StatefulProcessor):
+    """Per grouping key, a running sum of ``total`` over rows taken in ``window_start`` order.
+
+    Group by ``(id, id_is_null)`` with the id coalesced, never by a nullable column: on
+    PySpark 4.1 a null grouping key makes later keys read the wrong value state.  Emits
+    ``(id, id_is_null, window_start, total, running_total)`` per input row.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.sum = handle.getValueState("sum", "sum long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        parts = [p for p in rows if len(p)]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True).sort_values("window_start", kind="stable")
+        so_far = int(self.sum.get()[0]) if self.sum.exists() else 0
+        running = so_far + batch["total"].fillna(0).astype("int64").cumsum()
+        self.sum.update((int(running.iloc[-1]),))
+        yield pd.DataFrame(
+            {
+                "id": [key[0]] * len(batch),
+                "id_is_null": [bool(key[1])] * len(batch),
+                "window_start": batch["window_start"].to_numpy(),
+                "total": batch["total"].to_numpy(),
+                "running_total": running.to_numpy(),
+            }
+        )
+
+    def close(self) -> None:
+        pass
+
+
+def running_total_by_key(windows: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` (null is one key), each window row with the key's running total so far.
+
+    Runs directly after a windowed aggregation in append mode; the running sum lives in a
+    value state of ``transformWithStateInPandas`` (RocksDB state store).
+    """
+    wrapped = windows.select(
+        F.coalesce(F.col(key), F.lit(0)).alias("id"), F.col(key).isNull().alias("id_is_null"), "window_start", "total"
+    )
+    out = wrapped.groupBy("id", "id_is_null").transformWithStateInPandas(
+        RunningTotal(), "id long, id_is_null boolean, window_start long, total long, running_total long", "Append", "None"
+    )
+    return out.select(
+        F.when(~F.col("id_is_null"), F.col("id")).alias(key), "window_start", "total", "running_total"
+    )

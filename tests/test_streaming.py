@@ -53,11 +53,14 @@ def test_running_totals_survive_restart(spark, scratch):
     def run_once():
         orders = sources.order_stream(spark, src, max_files=1)
         event_time.annotate_arrivals(orders, f"{scratch}/ann", f"{scratch}/ck1")
-        event_time.closed_windows_running(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/w", f"{scratch}/ck2")
+        event_time.closed_windows_running(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/ck2")
         return sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("window_start", "user_id", "running_total").collect())
 
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
     first = run_once()
     assert first == [(0, 0, 50), (0, 1, 20)]
+    assert spark.conf.get(provider, None) == before
     for i, row in enumerate(EXAMPLE[5:], start=5):
         land(spark, src, [row], f"b{i:02d}")
     second = run_once()
