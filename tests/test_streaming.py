@@ -293,3 +293,15 @@ def test_replayed_batch_keeps_outputs_once(spark, scratch):
     assert sorted(os.listdir(f"{out}/rows/batch_id=1")) == first_files
     got = sorted(r["feed_offset"] for r in spark.read.parquet(f"{out}/rows").collect())
     assert got == [0, 1, 2]
+
+
+def test_running_total_stream_over_window_files(spark, scratch):
+    """The applyInPandasWithState form of per-user running totals, across two micro-batches."""
+    src = os.path.join(scratch, "windows")
+    batches = [[(0, 0, 50), (0, 1, 20), (0, None, 5)], [(5000, 0, 30), (5000, 1, 50), (5000, None, 1), (10000, 0, 60)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, event_time.WINDOW_TOTALS).coalesce(1).write.parquet(f"{src}/part={i}")
+    windows = sources.file_stream(spark, src, event_time.WINDOW_TOTALS, max_files=1)
+    sinks.append_table(state.running_total_stream(windows, "user_id", "window_start", "total"), f"{scratch}/t", f"{scratch}/ck")
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("window_start", "user_id", "running_total").collect()), key=str)
+    assert got == sorted([(0, 0, 50), (0, 1, 20), (0, None, 5), (5000, 0, 80), (5000, 1, 70), (5000, None, 6), (10000, 0, 140)], key=str)
