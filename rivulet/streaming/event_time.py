@@ -14,8 +14,8 @@ A stream of order records runs in two stages.
 2. *Window* (``closed_windows`` and friends): the annotated rows are read back as a
    stream, and Spark's own watermark and windowed aggregation emit each window once, when
    the watermark passes its end, to an append-only table.
-   For per-user running totals (``closed_windows_running``) a per-user value state
-   follows the windowed aggregation in the same query.
+   For per-user running totals (``closed_windows_running``) a third stream reads the
+   closed windows back and keeps each user's total in state.
 
 Micro-batches are assumed to follow arrival order: files arrive in the order their
 records did.
@@ -32,7 +32,7 @@ from rivulet.operators.ordered import ARRIVAL_ORDER, bucket_width_us, prior_max,
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import sinks
 from rivulet.streaming.batches import earlier_batch, run_once_per_batch, write_once
-from rivulet.streaming.state import running_total_by_key
+from rivulet.streaming.state import running_total_by_key, running_total_stream
 
 ANNOTATED = T.StructType(
     [
@@ -159,14 +159,25 @@ ROCKSDB_STATE_STORE = {
 
 def closed_windows_running(
     spark: SparkSession, out: str, table: str, checkpoint: str, delay_ms: int = DELAY_MS,
-    size_ms: int = WINDOW_MS, trigger: dict | None = None,
+    size_ms: int = WINDOW_MS, trigger: dict | None = None, value_state: bool = False,
 ) -> None:
-    """Stage 2 with per-user state: after each closed window (late rows left out) append
-    the user's total so far, kept in a value state across micro-batches and restarts.
-
-    The state is held by ``transformWithStateInPandas`` right after the windowed
-    aggregation, which needs the RocksDB state store; it is set for the query's start only.
+    """Per-user running totals: after each closed window (late rows left out) append the
+    user's total so far, kept in state across micro-batches and restarts.
+
+    By default the closed windows go to ``<table>-windows`` and a third stream reads them
+    back, keeping each user's total with ``applyInPandasWithState``.  With ``value_state``
+    the total is a ``transformWithStateInPandas`` value state right after the windowed
+    aggregation, in the same query; it needs the RocksDB state store (set for the query's
+    start only) and measured slower here, so it is not the default.
     """
+    if not value_state:
+        windows_table = f"{table}-windows"
+        closed_windows(spark, out, windows_table, f"{checkpoint}/windows", clamped=False, delay_ms=delay_ms,
+                       size_ms=size_ms, trigger=trigger)
+        windows = spark.readStream.schema(WINDOW_TOTALS).parquet(windows_table)
+        running = running_total_stream(windows, "user_id", "window_start", "total")
+        sinks.append_table(running, table, f"{checkpoint}/running", trigger)
+        return
     rows = annotated_stream(spark, out).where(~F.col("late"))
     sums = _windowed(rows, "create_time", delay_ms, size_ms).agg(
         F.coalesce(F.sum("money"), F.lit(0)).alias("total")

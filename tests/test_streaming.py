@@ -44,7 +44,8 @@ def test_closed_windows_one_row_per_batch(spark, scratch):
     assert got == {(0, 0): 10, (0, 1): 20, (5000, 0): 70, (5000, 1): 50, (10000, 0): 60, (10000, 1): 70}
 
 
-def test_running_totals_survive_restart(spark, scratch):
+@pytest.mark.parametrize("value_state", [False, True])
+def test_running_totals_survive_restart(spark, scratch, value_state):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     for i, row in enumerate(EXAMPLE[:5]):
@@ -53,7 +54,7 @@ def test_running_totals_survive_restart(spark, scratch):
     def run_once():
         orders = sources.order_stream(spark, src, max_files=1)
         event_time.annotate_arrivals(orders, f"{scratch}/ann", f"{scratch}/ck1")
-        event_time.closed_windows_running(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/ck2")
+        event_time.closed_windows_running(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/ck2", value_state=value_state)
         return sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("window_start", "user_id", "running_total").collect())
 
     provider = "spark.sql.streaming.stateStore.providerClass"
