@@ -306,3 +306,23 @@ def test_running_total_stream_over_window_files(spark, scratch):
     sinks.append_table(state.running_total_stream(windows, "user_id", "window_start", "total"), f"{scratch}/t", f"{scratch}/ck")
     got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("window_start", "user_id", "running_total").collect()), key=str)
     assert got == sorted([(0, 0, 50), (0, 1, 20), (0, None, 5), (5000, 0, 80), (5000, 1, 70), (5000, None, 6), (10000, 0, 140)], key=str)
+
+
+def test_compaction_is_repeatable_and_reads_as_of_a_batch(spark, scratch):
+    path = os.path.join(scratch, "upserts")
+    schema = "user_id long, total long"
+    batches = [[(1, 5), (2, 7)], [(1, 9)], [(3, 1), (2, 8)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{path}/batch_id={i}")
+
+    def as_of(through):
+        table = sinks.read_upserted(spark, path, ["user_id"], ["total"], through=through)
+        return {r["user_id"]: r["total"] for r in table.collect()}
+
+    assert as_of(0) == {1: 5, 2: 7}
+    assert as_of(None) == {1: 9, 2: 8, 3: 1}
+    table_schema = spark.createDataFrame([], schema).schema
+    sinks.compact(spark, path, ["user_id"], ["total"], table_schema, 1)
+    sinks.compact(spark, path, ["user_id"], ["total"], table_schema, 1)
+    assert as_of(None) == {1: 9, 2: 8, 3: 1}
+    assert as_of(1) == {1: 9, 2: 7}
