@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import Union, components
-from rivulet.llm.tables import stored
+from rivulet.llm.tables import stored, with_ids
 from rivulet.llm.words import mix, pieces, windows
 
 SHINGLE_WORDS = 5
@@ -217,8 +217,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 found = pa.array([x.tobytes() for x in shingle_sets(part.column("text"))], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("node"), found], names=["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(groups.select("node"), "node", "left_semi")
-    shingles = texts.dropDuplicates(["node"]).mapInArrow(to_sets, "node long, shingles binary")
+    texts = with_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), groups.select(F.col("node").alias("doc_id")))
+    shingles = texts.withColumnRenamed("doc_id", "node").mapInArrow(to_sets, "node long, shingles binary").dropDuplicates(["node"])
     members = groups.join(sets.select("node", "copies"), "node")
     blocks = in_blocks(members, "component", GROUP_BLOCK).join(shingles, "node")
     blocks = blocks.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rivulet.session import new_run_dir
 
@@ -26,3 +27,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Ids up to this number are sent to every task (a few tens of megabytes); more are joined by a shuffle.
+SENT_IDS = 500_000
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join documents to a stored table of one row per wanted ``doc_id``, without moving the texts if it is short."""
+    short = wanted.limit(SENT_IDS + 1).count() <= SENT_IDS
+    return docs.join(F.broadcast(wanted) if short else wanted, "doc_id")
