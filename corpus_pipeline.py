@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.llm import byte_pairs, rule_classifier
+from rivulet.llm import benchmark_leaks, byte_pairs, near_duplicates, rule_classifier, similar_lines
 from rivulet.llm.tables import stored
 
 
@@ -18,6 +18,21 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return rule_classifier.keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
+def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove lines that repeat an earlier line of the corpus."""
+    return similar_lines.deduplicated(docs)
+
+
+def copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.keep_one_per_class(docs)
+
+
+def benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that repeat an item of the benchmark."""
+    return benchmark_leaks.drop_leaking(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode each text, and decode it again as the text to be read beside its ids."""
     pairs = byte_pairs.BytePairs.load(byte_pairs.tokenizer_file())
@@ -26,6 +41,9 @@ def encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality classifier", quality),
+    ("line dedup", lines),
+    ("near duplicates", copies),
+    ("benchmark decontamination", benchmarks),
     ("byte-pair encoding", encoding),
 ]
 
