@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,49 +91,80 @@ def line_sets(words: Words, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return text[start], number[start], token, np.append(start, len(token)).astype(np.int64)
 
 
-def lines(docs: DataFrame, steps: np.ndarray) -> DataFrame:
-    """One row per line: its set's key, and what the filters need, given once per batch for equal sets.
+def line_keys(token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A key of each line's set of words, equal for equal sets."""
+    return mix(np.add.reduceat(mix(token), offsets[:-1]) + np.diff(offsets).astype(np.uint64))
 
-    ``outline`` holds the number of distinct words (upper half) and a 32-bit map of them.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(steps)  # PLACES numbers
+
+def lines(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """``(doc_id, line_no, line_key)`` of every line that takes part."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(), []
-            seen = np.zeros(0, dtype=np.uint64)
+            ids = batch.column("doc_id").to_numpy()
             for low, _, words in pieces(batch.column("text")):
                 text, number, token, offsets = line_sets(words, shared.value)
+                if len(text):
+                    columns = [pa.array(ids[low + text]), pa.array(number, pa.int32()), pa.array(line_keys(token, offsets).view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "line_key"])
+
+    return docs.mapInArrow(cut, "doc_id long, line_no int, line_key long")
+
+
+def word_maps(token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bit maps of each line's words in four columns, of 64, 128 or 256 bits by the line's length.
+
+    A map folds onto a shorter one by joining its columns, so lines of any lengths compare.
+    """
+    size = np.repeat(np.diff(offsets), np.diff(offsets))
+    column = ((token >> np.uint64(6)) & np.uint64(3)).astype(np.int64) % np.where(size <= 64, 1, np.where(size <= 128, 2, 4))
+    bit = np.uint64(1) << (token & np.uint64(63))
+    return np.stack([np.bitwise_or.reduceat(np.where(column == k, bit, np.uint64(0)), offsets[:-1]) for k in range(4)], axis=1)
+
+
+def map_difference(a: np.ndarray, b: np.ndarray, least_size: np.ndarray) -> np.ndarray:
+    """Bits in which two maps differ, folded to the length that the shorter line has."""
+    a2, b2 = a[:, :2] | a[:, 2:], b[:, :2] | b[:, 2:]
+    a1, b1 = a2[:, 0] | a2[:, 1], b2[:, 0] | b2[:, 1]
+    count = lambda x: np.bitwise_count(x).astype(np.int64)
+    return np.where(least_size <= 64, count(a1 ^ b1), np.where(least_size <= 128, count(a2 ^ b2).sum(axis=1), count(a ^ b).sum(axis=1)))
+
+
+def rare_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """The first words of each line's order, with what the filters need; equal sets count once per batch.
+
+    ``shape`` holds the line's number of distinct words (upper half) and the word's place.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: set[int] = set()
+            for _, _, words in pieces(batch.column("text")):
+                text, _, token, offsets = line_sets(words, shared.value)
                 if not len(text):
                     continue
-                size = np.diff(offsets)
-                key = mix(np.add.reduceat(mix(token), offsets[:-1]) + size.astype(np.uint64))
-                bits = np.bitwise_or.reduceat(np.uint64(1) << (token & np.uint64(31)), offsets[:-1])
-                first = np.zeros(len(key), dtype=bool)
-                first[np.unique(key, return_index=True)[1]] = True
-                prefix = np.where(first, size - needed(size) + 1, 0)
+                size, key = np.diff(offsets), line_keys(token, offsets)
+                new = np.zeros(len(key), dtype=bool)
+                new[np.unique(key, return_index=True)[1]] = True
+                new &= np.fromiter((k not in seen for k in key.tolist()), dtype=bool, count=len(key))
+                seen.update(key.tolist())
                 place = np.arange(len(token)) - np.repeat(offsets[:-1], size)
-                chosen = token[place < np.repeat(prefix, size)]
-                found.append((ids[low + text], number, key, (size.astype(np.uint64) << np.uint64(32)) | bits, prefix, chosen))
-            if not found:
-                continue
-            doc, number, key, outline, prefix, chosen = (np.concatenate(x) for x in zip(*found, strict=True))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(chosen.view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(number, pa.int32()), pa.array(key.view(np.int64)), pa.array(outline.view(np.int64)), lists],
-                names=["doc_id", "line_no", "line_key", "outline", "prefix"],
-            )
+                chosen = place < np.repeat(np.where(new, size - needed(size) + 1, 0), size)
+                row = np.repeat(np.arange(len(size)), size)[chosen]
+                shape = (size[row] << 32) | place[chosen]
+                columns = [token[chosen], key[row], shape.astype(np.uint64), *word_maps(token, offsets)[row].T]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=names)
 
-    schema = "doc_id long, line_no int, line_key long, outline long, prefix array<long>"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    names = ["word", "line_key", "shape", "map0", "map1", "map2", "map3"]
+    return docs.select("text").mapInArrow(cut, ", ".join(f"{n} long" for n in names))
 
 
 def possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spanning links among lines that share a rare word and pass the length and position filters."""
     for table, edges in whole_groups(batches, ["word", "low", "high"]):
-        node, outline = table["line_key"].to_numpy(), table["outline"].to_numpy().view(np.uint64)
-        size, place = (outline >> np.uint64(32)).astype(np.int64), table["place"].to_numpy().astype(np.int64)
-        bits = outline.astype(np.uint32)
+        node, shape = table["line_key"].to_numpy(), table["shape"].to_numpy()
+        size, place = shape >> 32, shape & 0xFFFFFFFF
+        maps = np.stack([table[f"map{k}"].to_numpy().view(np.uint64) for k in range(4)], axis=1)
         stop = np.repeat(edges[1:], np.diff(edges))
         groups, left = Union(len(node)), np.arange(len(node))
         for step in range(1, int(np.diff(edges).max())):
@@ -140,10 +172,10 @@ def possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             a, b = left, left + step
             n, m = size[a], size[b]
             least = needed(n, m)
-            room = 1 + np.minimum(n - place[a], m - place[b]) - 1 >= least
+            fits = (n * 5 >= m * 4) & (m * 5 >= n * 4) & (np.minimum(n - place[a], m - place[b]) >= least)
+            a, b, n, m, least = (x[fits] for x in (a, b, n, m, least))
             # Words that only one of the lines has set bits that differ: a bound on what they share.
-            fits = (n * 5 >= m * 4) & (m * 5 >= n * 4) & room
-            fits &= (n + m - np.bitwise_count(bits[a] ^ bits[b])) // 2 >= least
+            fits = (n + m - map_difference(maps[a], maps[b], np.minimum(n, m))) // 2 >= least
             groups.join(a[fits], b[fits])
         linked = np.flatnonzero(groups.root != np.arange(len(node)))
         yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[groups.root[linked]])], names=["a", "b"])
@@ -172,21 +204,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     input, removed or not, so the result does not depend on the order of work.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    steps = rarity(word_counts(docs))
-    table = stored(lines(docs, steps), "lines")
-    words = table.select("line_key", "outline", F.posexplode("prefix").alias("place", "word"))
-    count = F.pow(F.lit(2.0), F.shiftrightunsigned("word", 56) / 8)
-    parts = F.ceil(count / WORD_BLOCK).cast("int")
+    shared = docs.sparkSession.sparkContext.broadcast(rarity(word_counts(docs)))  # PLACES numbers
+    table = stored(lines(docs, shared), "lines")
+    parts = F.ceil(F.pow(F.lit(2.0), F.shiftrightunsigned("word", 56) / 8) / WORD_BLOCK).cast("int")
     part = F.pmod("line_key", parts).cast("int")
-    words = words.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    words = words.select("word", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "line_key", "outline", "place")
+    words = rare_words(docs, shared).select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    words = words.select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).drop("part", "other")
     words = words.repartition("word", "low", "high").sortWithinPartitions("word", "low", "high")
     groups = components(words.mapInArrow(possible_links, "a long, b long"))
 
     firsts = table.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     firsts = stored(firsts.select("line_key", "first.*"), "first-lines")
     members = stored(groups.join(firsts.withColumnRenamed("line_key", "node"), "node"), "line-groups")
-    shared = docs.sparkSession.sparkContext.broadcast(steps)
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +225,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 chosen = {(i, n) for i in range(low, high) for n in wanted[i].as_py()}
                 rows = [(r, int(offsets[r]), int(offsets[r + 1])) for r, (t, n) in enumerate(zip(text.tolist(), number.tolist(), strict=True)) if (low + t, n) in chosen]
                 sets = [token[a:b] for _, a, b in rows]
-                keys = [int(mix(np.array([mix(x).sum() + np.uint64(len(x))], dtype=np.uint64)).view(np.int64)[0]) for x in sets]
+                keys = [int(line_keys(x, np.array([0, len(x)])).view(np.int64)[0]) for x in sets]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], names=["node", "words"])
 
     places = members.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
