@@ -71,19 +71,15 @@ def user_totals_restartable(spark: SparkSession, folder: str) -> DataFrame:
     return _upsert_and_read(spark, totals, "user_totals_restartable", ["user_id"], CHECKPOINT_TRIGGER)
 
 
-def order_checkpoint_totals(spark: SparkSession, folder: str, late_after: str = "1 hour") -> DataFrame:
+def order_checkpoint_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per user totals over 5-second processing-time (arrival) windows, with running totals.
 
-    The streaming aggregation keeps window totals in checkpointed state.  The watermark on
-    arrival time lets the state of finished windows be dropped; a record arriving more than
-    ``late_after`` behind the newest arrival already seen would be dropped with it, so keep
-    ``late_after`` above the largest lag between feeds landing their files.  Running totals
-    per user are taken over the upserted window table, which holds one row per window and
-    user.
+    The streaming aggregation keeps window totals in checkpointed state, without a watermark:
+    every record counts, however late its file lands.  Running totals per user are taken over
+    the upserted window table, which holds one row per window and user.
     """
     windows = (
         _orders(spark, folder)
-        .withWatermark("arrival_time", late_after)
         .groupBy(F.window("arrival_time", "5 seconds"), "user_id")
         .agg(F.coalesce(F.sum("money"), F.lit(0)).alias("total"))
         .select(F.col("window.start").alias("window_start"), "user_id", "total")

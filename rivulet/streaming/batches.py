@@ -39,13 +39,16 @@ def write_once(df: DataFrame, path: str) -> None:
 
 
 def earlier_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows a previous micro-batch wrote under ``path``, the latest batch's only."""
+    """Rows that the micro-batch before this one wrote under ``path``; none for the first batch.
+
+    Fails when they are missing: going on without them would restart totals and maxima.
+    """
     if batch_id == 0:
         return None
     try:
         return spark.read.parquet(f"{path}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        raise RuntimeError(f"carried state of micro-batch {batch_id - 1} is missing under {path}") from error
 
 
 def run_once_per_batch(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 def run(
     writer: DataStreamWriter,
     trigger: dict | None = None,
-    timeout_s: float = 1800.0,
+    timeout_s: float | None = None,
     stop_when_idle: bool = True,
     settings: dict[str, str] | None = None,
     spark: SparkSession | None = None,
@@ -19,16 +19,21 @@ def run(
     ``trigger`` defaults to ``{"availableNow": True}``: process everything present, then
     stop, which suits scheduled runs.  With a periodic trigger such as
     ``{"processingTime": "1 second"}`` the query checkpoints on that period; it is stopped
-    once all present input is processed when ``stop_when_idle``, and otherwise left running
-    for ``timeout_s``.  Failures inside the query are raised here.
+    once all present input is processed when ``stop_when_idle``, and otherwise runs until it
+    is stopped.  There is no time limit unless ``timeout_s`` sets one; a query that reaches
+    it is stopped and ``TimeoutError`` raised, as its output is then incomplete.  Failures
+    inside the query are raised here.
     """
     trigger = trigger or {"availableNow": True}
     query = _start(writer.trigger(**trigger), settings or {}, spark)
     if "processingTime" in trigger and stop_when_idle:
         query.processAllAvailable()
         query.stop()
+    elif timeout_s is None:
+        query.awaitTermination()
     elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"streaming query stopped after {timeout_s} s with input left")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")

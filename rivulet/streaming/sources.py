@@ -56,7 +56,7 @@ def with_event_time(orders: DataFrame) -> DataFrame:
 
 def line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Text lines of files arriving in a watched folder, as one ``line`` column."""
-    reader = spark.readStream.schema(LINE)
+    reader = spark.readStream.schema(LINE).option("lineSep", "\n")  # a carriage return is part of its line
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.text(folder)

@@ -1,4 +1,6 @@
 # Names, scores and words below are made up for the tests.
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -24,8 +26,10 @@ def test_strict_lookup_miss_fails_even_for_count(spark):
         looked.collect()
 
 
-def test_strict_lookup_broadcasts_small_dimension(spark):
-    dim = spark.createDataFrame([(i, f"n{i}") for i in range(10)], "id long, name string")
+def test_strict_lookup_broadcasts_small_dimension(spark, scratch):
+    # A stored dimension, whose size in bytes Spark knows when it plans the join.
+    spark.createDataFrame([(i, f"n{i}") for i in range(10)], "id long, name string").write.parquet(f"{scratch}/dim")
+    dim = spark.read.parquet(f"{scratch}/dim")
     facts = spark.range(100).select((F.col("id") % 10).alias("sid"))
     plan = joins.strict_lookup(facts, dim, "sid", "id", ["name"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
@@ -55,12 +59,15 @@ def test_exact_money_sum(spark):
     assert df.agg(aggregates.exact_money_sum(F.col("m"))).first()[0] == 0.6
 
 
-def test_order_stats_sql_fixture(spark):
-    rows = [("zhangsan", 358.5), ("zhangsan", 131.5), ("lisi", 127.5), ("lisi", 328.5), ("lisi", 432.5),
-            ("zhaoliu", 451.0), ("zhaoliu", 362.0), ("zhaoliu", 364.0), ("zhaoliu", 341.0)]
+def test_order_stats_sql_matches_plain_python(spark):
+    rng = random.Random(21)
+    rows = [(f"user{rng.randrange(4)}", rng.randrange(2000) / 2) for _ in range(60)]
+    money = {}
+    for user, amount in rows:
+        money.setdefault(user, []).append(amount)
     df = spark.createDataFrame(rows, "userName string, money double")
     got = {r["userName"]: tuple(r)[1:] for r in aggregates.order_stats_sql(df).collect()}
-    assert got == {"zhangsan": (490.0, 358.5, 131.5, 2), "lisi": (888.5, 432.5, 127.5, 3), "zhaoliu": (1518.0, 451.0, 341.0, 4)}
+    assert got == {u: (sum(m), max(m), min(m), len(m)) for u, m in money.items()}
 
 
 def test_hash_partition_colocates(spark):
@@ -78,26 +85,19 @@ def test_rebalance_spreads_evenly(spark):
     assert spread.agg(F.sum("id")).first()[0] == 5014
 
 
-def test_sort_within_partitions_one_partition(spark):
-    words_ = ["hadoop", "hadoop", "hadoop", "hive", "hive", "spark", "spark", "drill"]
-    df = spark.createDataFrame([(w,) for w in words_], "word string").coalesce(1)
-    got = [r["word"] for r in layout.sort_within_partitions_desc(df, "word").collect()]
-    assert got == ["spark", "spark", "hive", "hive", "hadoop", "hadoop", "hadoop", "drill"]
-
+def generated_words(seed, n):
+    rng = random.Random(seed)
+    return ["".join(rng.choices("abc", k=2)) for _ in range(n)]
 
-def test_sequence_filter_rebalance_fixture(spark):
-    from rivulet.sources.literals import from_rows, sequence
 
-    kept = sequence(spark, 0, 100).where(F.col("n") > 8)
-    spread = layout.rebalance(kept, 4)
-    assert spread.count() == 92 and spread.agg(F.sum("n")).first()[0] == 5014
-    assert spread.select("pid").distinct().count() == 4
-    labels = from_rows(spark, [("F", "filled"), ("O", "open")], "code string, status string")
-    assert labels.schema.simpleString() == "struct<code:string,status:string>"
+def test_sort_within_partitions_one_partition(spark):
+    made = generated_words(22, 30)
+    df = spark.createDataFrame([(w,) for w in made], "word string").coalesce(1)
+    got = [r["word"] for r in layout.sort_within_partitions_desc(df, "word").collect()]
+    assert got == sorted(made, reverse=True)
 
 
 def test_union_keeps_duplicates(spark):
-    a = spark.createDataFrame([("hadoop",), ("hive",), ("flume",)], "word string")
-    b = spark.createDataFrame([("hadoop",), ("hive",), ("spark",)], "word string")
-    got = sorted(r["word"] for r in a.unionByName(b).collect())
-    assert got == ["flume", "hadoop", "hadoop", "hive", "hive", "spark"]
+    left, right = generated_words(23, 12), generated_words(24, 15)
+    a, b = (spark.createDataFrame([(w,) for w in made], "word string") for made in (left, right))
+    assert sorted(r["word"] for r in a.unionByName(b).collect()) == sorted(left + right)

@@ -75,3 +75,18 @@ def test_tables_stored_as_part_file_folders(spark, data_dir, scratch):
     expected = spark.read.parquet(source).where("money > 5000").count()
     assert streams.stream_append_sink(spark, scratch).count() == expected
     assert orders.user_money_sum(spark, scratch).count() == orders.user_money_sum(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_separator_is_taken_literally(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as file:
+        file.write("1|x\n2|\n")
+    schema = spark.createDataFrame([], "n int, s string").schema
+    got = read_csv_strict(spark, os.path.join(scratch, "a.csv"), schema, sep="|").collect()
+    assert sorted(map(tuple, got)) == [(1, "x"), (2, None)]
+
+
+def test_empty_string_counts_as_a_distinct_value(spark):
+    from rivulet.operators.sketches import approx_distinct
+
+    made = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "s string")
+    assert made.agg(approx_distinct("s")).first()[0] == 3

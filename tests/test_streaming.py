@@ -326,3 +326,20 @@ def test_compaction_is_repeatable_and_reads_as_of_a_batch(spark, scratch):
     sinks.compact(spark, path, ["user_id"], ["total"], table_schema, 1)
     assert as_of(None) == {1: 9, 2: 8, 3: 1}
     assert as_of(1) == {1: 9, 2: 7}
+
+
+def test_reached_time_limit_raises(spark, scratch):
+    from rivulet.streaming.runner import run
+
+    rates = spark.readStream.format("rate").load()
+    writer = rates.writeStream.format("noop").option("checkpointLocation", scratch)
+    with pytest.raises(TimeoutError):
+        run(writer, trigger={"processingTime": "1 second"}, timeout_s=2, stop_when_idle=False)
+
+
+def test_missing_carried_state_raises(spark, scratch):
+    from rivulet.streaming.batches import earlier_batch
+
+    assert earlier_batch(spark, scratch, 0) is None
+    with pytest.raises(RuntimeError):
+        earlier_batch(spark, scratch + "/none", 3)

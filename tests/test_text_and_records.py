@@ -1,4 +1,7 @@
 # All lines below are made up for the tests, malformed ones on purpose.
+import random
+from collections import Counter
+
 import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
@@ -31,10 +34,12 @@ def test_comma_fields_drop_trailing_empty(spark):
     assert got == [["1", "a"], [], [""], ["", "a"]]
 
 
-def test_word_count_small_text(spark):
-    lines = spark.createDataFrame([("hive spark hadoop",), ("hive spark storm",), ("hive spark hadoop flume mapreduce",)], "line string")
+def test_word_count_of_generated_lines(spark):
+    rng = random.Random(31)
+    made = [" ".join(f"t{rng.randrange(9)}" for _ in range(rng.randrange(1, 7))) for _ in range(40)]
+    lines = spark.createDataFrame([(x,) for x in made], "line string")
     got = {r["word"]: r["n"] for r in words.word_count(lines).collect()}
-    assert got == {"hive": 3, "spark": 3, "hadoop": 2, "storm": 1, "flume": 1, "mapreduce": 1}
+    assert got == Counter(" ".join(made).split(" "))
 
 
 def test_word_count_keeps_case_and_empty_tokens(spark):
@@ -44,13 +49,13 @@ def test_word_count_keeps_case_and_empty_tokens(spark):
 
 
 def test_prefix_filter_is_case_sensitive(spark):
-    lines = spark.createDataFrame([("hadoop Hive hive  spark",)], "line string")
-    assert sorted(r["word"] for r in words.words_with_prefix(lines, "h").collect()) == ["hadoop", "hive"]
+    lines = spark.createDataFrame([("high Hall hall  tall",)], "line string")
+    assert sorted(r["word"] for r in words.words_with_prefix(lines, "h").collect()) == ["hall", "high"]
 
 
 def test_parse_id_name(spark):
-    lines = spark.createDataFrame([("1,张三",), (" 2,b,extra",), ("3, c",)], "line string")
-    assert [tuple(r) for r in records.parse_id_name(lines).collect()] == [(1, "张三"), (2, "b"), (3, " c")]
+    lines = spark.createDataFrame([("1,名1",), (" 2,b,extra",), ("3, c",)], "line string")
+    assert [tuple(r) for r in records.parse_id_name(lines).collect()] == [(1, "名1"), (2, "b"), (3, " c")]
 
 
 @pytest.mark.parametrize("bad", ["x,a", "1", "1,", "", "99999999999,a"])
@@ -78,14 +83,10 @@ def test_split_id_name_law(spark):
 
 
 def test_hierarchy_expand(spark):
-    lines = spark.createDataFrame([("Tom,America,NewYork,Manhattan",), ("Jack,China,Beijing,Haidian,100000",)], "line string")
-    got = sorted(tuple(r) for r in records.expand_hierarchy(lines).collect())
-    assert got == sorted(
-        [
-            ("Tom", "America"), ("Tom", "AmericaNewYork"), ("Tom", "AmericaNewYorkManhattan"),
-            ("Jack", "China"), ("Jack", "ChinaBeijing"), ("Jack", "ChinaBeijingHaidian"),
-        ]
-    )
+    made = [[f"{part}{i}" for part in ("name", "country", "province", "city", "extra")[: 4 + i % 2]] for i in range(10)]
+    lines = spark.createDataFrame([(",".join(x),) for x in made], "line string")
+    expected = [(x[0], "".join(x[1:k])) for x in made for k in (2, 3, 4)]
+    assert sorted(map(tuple, records.expand_hierarchy(lines).collect())) == sorted(expected)
 
 
 def test_hierarchy_short_line_fails_and_quarantines(spark):
@@ -109,7 +110,6 @@ def java_split(text, sep):
 
 @pytest.mark.parametrize("sep", [" ", ","])
 def test_jvm_split_matches_model_on_random_text(spark, sep):
-    import random
 
     from rivulet.functions.text import jvm_split
 
