@@ -4,7 +4,8 @@
     spark-submit --py-files rivulet.zip rivulet/__main__.py QUERY TABLE_FOLDER OUTPUT
 
 ``QUERY`` is the name of a function in ``rivulet.plans`` (``word_count``,
-``order_window_totals``, ...); ``python -m rivulet --list`` prints them all.
+``order_window_totals``, ...); ``python -m rivulet --list`` prints them all.  A streaming
+query given the same ``--run-dir`` again goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master when not submitted (for example local[8])")
+    parser.add_argument("--run-dir", default=None, help="folder in which a streaming query keeps its progress from run to run")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     args = parser.parse_args(argv)
     plans = plan_functions()
@@ -44,13 +46,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.query and args.folder and args.output) or args.query not in plans:
         parser.error("give a known QUERY, TABLE_FOLDER and OUTPUT (see --list)")
+    if args.run_dir and "run_dir" not in inspect.signature(plans[args.query]).parameters:
+        parser.error(f"{args.query} is not a streaming query and takes no --run-dir")
     from pyspark.sql import SparkSession
 
     builder = SparkSession.builder.appName(f"rivulet-{args.query}").config("spark.sql.session.timeZone", "UTC")
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    plans[args.query](spark, args.folder).write.mode("errorifexists").parquet(args.output)
+    progress = {"run_dir": args.run_dir} if args.run_dir else {}
+    plans[args.query](spark, args.folder, **progress).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,31 +41,18 @@ def reduce_global(df: DataFrame, label: str, value: str, order: list[str], out_l
     return folded.where(F.col("_rows") > 0).drop("_rows")
 
 
-def reduce_group_sum(df: DataFrame, key: str, value: str, key_type: str) -> DataFrame:
-    """Hand each group to a Python function that sums it: ``(key, total, n)`` per key.
+def reduce_group(df: DataFrame, key: str, fn: Callable[[Iterator[pd.DataFrame]], pd.DataFrame], schema: str) -> DataFrame:
+    """Hand each group whole, once, to ``fn``, which returns the group's result rows.
 
-    The function runs in two steps, as a combinable group reduce: first on each Arrow
-    batch of each partition (``mapInPandas``), then once per key on the partial results
-    (``applyInPandas``).  A group therefore reaches its final task as a few partial rows,
-    not as every one of its rows, so a hot key cannot overload one task.
+    ``fn`` gets an iterator over the group's rows in pandas frames of bounded size, so a group
+    need not fit in memory.  All rows of a group pass through one task: where partial results
+    can be combined, ``group_sum`` and the built-in aggregates spread a hot group instead.
     """
-    schema = f"{key} {key_type}, total double, n long"
-
-    def partial_sums(batches):
-        for pdf in batches:
-            if len(pdf):
-                g = pdf.groupby(key, dropna=False, sort=False)[value]
-                yield g.agg(total="sum", n="size").reset_index()
-
-    def final_sum(pdf):
-        import pandas as pd
 
-        return pd.DataFrame(
-            {key: [pdf[key].iloc[0]], "total": [float(pdf["total"].sum())], "n": [int(pdf["n"].sum())]}
-        )
+    def whole_group(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield fn(rows)
 
-    partials = df.select(key, value).mapInPandas(partial_sums, schema)
-    return partials.groupBy(key).applyInPandas(final_sum, schema)
+    return df.groupBy(key).applyInPandas(whole_group, schema)
 
 
 ORDER_STATS_SQL = """

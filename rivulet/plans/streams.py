@@ -4,9 +4,13 @@ Each query treats a table's folder as the landing folder of a stream, runs the s
 job until all present input is processed (``availableNow``, or a one-second processing-time
 trigger for the restartable totals, which then checkpoint every second), and returns the
 job's output table read back.
-Checkpoints and outputs go to a fresh folder under the session's shared folder, so a
-call never resumes another call's state.  For a continuous deployment, the same jobs in
-``rivulet.streaming`` take a trigger such as ``{"processingTime": "1 second"}``.
+
+Checkpoints and outputs go to ``run_dir``.  A call that names the folder of an earlier call
+of the same query goes on where that one stopped, even between two stages of a job: input
+already counted is not read again, and the result covers all of it.  Without ``run_dir`` a
+fresh folder under the session's shared folder is used, and the query starts from nothing.
+For a job that never stops, the functions in ``rivulet.streaming`` take a trigger such as
+``{"processingTime": "1 second"}``.
 """
 
 from __future__ import annotations
@@ -36,42 +40,44 @@ def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sources.table_stream(spark, folder, "log_lines")
 
 
-def _append_and_read(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    run_dir = new_run_dir(spark, name)
+def _append_and_read(spark: SparkSession, stream: DataFrame, name: str, run_dir: str | None) -> DataFrame:
+    run_dir = run_dir or new_run_dir(spark, name)
     sinks.append_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{run_dir}/table")
 
 
-def _upsert_and_read(spark: SparkSession, stream: DataFrame, name: str, keys: list[str], trigger: dict | None = None) -> DataFrame:
-    run_dir = new_run_dir(spark, name)
+def _upsert_and_read(
+    spark: SparkSession, stream: DataFrame, name: str, keys: list[str], run_dir: str | None, trigger: dict | None = None
+) -> DataFrame:
+    run_dir = run_dir or new_run_dir(spark, name)
     sinks.upsert_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint", trigger, keys=keys)
     values = [c for c in stream.columns if c not in keys]
     return sinks.read_upserted(spark, f"{run_dir}/table", keys, values, stream.schema)
 
 
-def stream_order_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Order records ingested as a typed stream with an ``event_time`` timestamp column."""
     stream = sources.with_event_time(_orders(spark, folder)).select(
         "feed", "feed_offset", "order_id", "user_id", "money", "create_time", "event_time"
     )
-    return _append_and_read(spark, stream, "stream_order_ingest")
+    return _append_and_read(spark, stream, "stream_order_ingest", run_dir)
 
 
-def stream_append_sink(spark: SparkSession, folder: str) -> DataFrame:
+def stream_append_sink(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Orders above 5000 appended exactly once to a table."""
     stream = _orders(spark, folder).where(F.col("money") > 5000).select("feed", "feed_offset", "user_id", "money")
-    return _append_and_read(spark, stream, "stream_append_sink")
+    return _append_and_read(spark, stream, "stream_append_sink", run_dir)
 
 
-def user_totals_restartable(spark: SparkSession, folder: str) -> DataFrame:
+def user_totals_restartable(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per user record count and money total, kept by a restartable streaming aggregation."""
     totals = _orders(spark, folder).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
     )
-    return _upsert_and_read(spark, totals, "user_totals_restartable", ["user_id"], CHECKPOINT_TRIGGER)
+    return _upsert_and_read(spark, totals, "user_totals_restartable", ["user_id"], run_dir, CHECKPOINT_TRIGGER)
 
 
-def order_checkpoint_totals(spark: SparkSession, folder: str) -> DataFrame:
+def order_checkpoint_totals(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per user totals over 5-second processing-time (arrival) windows, with running totals.
 
     The streaming aggregation keeps window totals in checkpointed state, without a watermark:
@@ -84,19 +90,19 @@ def order_checkpoint_totals(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.coalesce(F.sum("money"), F.lit(0)).alias("total"))
         .select(F.col("window.start").alias("window_start"), "user_id", "total")
     )
-    table = _upsert_and_read(spark, windows, "order_checkpoint_totals", ["window_start", "user_id"], CHECKPOINT_TRIGGER)
+    table = _upsert_and_read(spark, windows, "order_checkpoint_totals", ["window_start", "user_id"], run_dir, CHECKPOINT_TRIGGER)
     w = W.partitionBy("user_id").orderBy("window_start").rowsBetween(W.unboundedPreceding, W.currentRow)
     return table.withColumn("running_total", F.sum("total").over(w))
 
 
-def window_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def window_totals_upsert(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per user 5-second event-time window totals, merged by key into a table each micro-batch."""
     windows = (
         _orders(spark, folder)
         .groupBy(batch_event_time.window_start_ms(F.col("create_time")).alias("window_start"), "user_id")
         .agg(F.sum("money").alias("total"))
     )
-    return _upsert_and_read(spark, windows, "window_totals_upsert", ["window_start", "user_id"])
+    return _upsert_and_read(spark, windows, "window_totals_upsert", ["window_start", "user_id"], run_dir)
 
 
 def _first_arrivals_table(spark: SparkSession, folder: str, run_dir: str) -> str:
@@ -105,21 +111,21 @@ def _first_arrivals_table(spark: SparkSession, folder: str, run_dir: str) -> str
     return f"{run_dir}/orders"
 
 
-def order_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+def order_dedup_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Each order id once: its first arrival, appended to a table."""
-    run_dir = new_run_dir(spark, "order_dedup_stream")
+    run_dir = run_dir or new_run_dir(spark, "order_dedup_stream")
     table = _first_arrivals_table(spark, folder, run_dir)
     return spark.read.schema(ORDER_EVENTS).parquet(table).select(*ORDER_EVENTS.fieldNames())
 
 
-def user_totals_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
+def user_totals_exactly_once(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per user totals counting each order id once (its first arrival), upserted into a table.
 
     Two streams: the first keeps each order id's first arrival in a streaming aggregation
     and appends it once to a table; the second reads that table as a stream and keeps
     per-user count and total, upserted by key each micro-batch.
     """
-    run_dir = new_run_dir(spark, "user_totals_exactly_once")
+    run_dir = run_dir or new_run_dir(spark, "user_totals_exactly_once")
     table = _first_arrivals_table(spark, folder, run_dir)
     totals = (
         spark.readStream.schema(ORDER_EVENTS)
@@ -131,7 +137,7 @@ def user_totals_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_upserted(spark, f"{run_dir}/table", ["user_id"], ["orders", "total"], totals.schema)
 
 
-def word_count_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_stream_restart(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Running word counts over a stream of log lines, upserted into a table."""
     counts = (
         _log_lines(spark, folder)
@@ -139,16 +145,16 @@ def word_count_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _upsert_and_read(spark, counts, "word_count_stream_restart", ["word"], CHECKPOINT_TRIGGER)
+    return _upsert_and_read(spark, counts, "word_count_stream_restart", ["word"], run_dir, CHECKPOINT_TRIGGER)
 
 
-def stream_word_count_window(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count_window(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """On every word occurrence, the count of that word's last five occurrences."""
     words = _log_lines(spark, folder).select(F.explode(tokens(F.col("line"))).alias("word"))
-    return _append_and_read(spark, state.sliding_count_window(words, "word", 5), "stream_word_count_window")
+    return _append_and_read(spark, state.sliding_count_window(words, "word", 5), "stream_word_count_window", run_dir)
 
 
-def stream_word_count_processing_time(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count_processing_time(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Word counts in 3-second tumbling wall-clock windows over a stream of log lines.
 
     Each micro-batch is stamped with the time it runs, so the window bounds depend on when
@@ -162,11 +168,11 @@ def stream_word_count_processing_time(spark: SparkSession, folder: str) -> DataF
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("window.start").alias("window_start"), "word", "n")
     )
-    return _upsert_and_read(spark, counts, "stream_word_count_processing_time", ["window_start", "word"])
+    return _upsert_and_read(spark, counts, "stream_word_count_processing_time", ["window_start", "word"], run_dir)
 
 
-def _annotated(spark: SparkSession, folder: str, name: str) -> str:
-    run_dir = new_run_dir(spark, name)
+def _annotated(spark: SparkSession, folder: str, name: str, run_dir: str | None) -> str:
+    run_dir = run_dir or new_run_dir(spark, name)
     event_time.annotate_arrivals(_orders(spark, folder), f"{run_dir}/annotated", f"{run_dir}/checkpoint-annotate")
     return run_dir
 
@@ -176,62 +182,62 @@ WINDOW_TOTALS = T.StructType(
 )
 
 
-def order_window_sum_closed(spark: SparkSession, folder: str) -> DataFrame:
+def order_window_sum_closed(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Closed 5-second window totals per user, late rows dropped, each window appended once."""
-    run_dir = _annotated(spark, folder, "order_window_sum_closed")
+    run_dir = _annotated(spark, folder, "order_window_sum_closed", run_dir)
     event_time.closed_windows(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint", clamped=False)
     return spark.read.schema(WINDOW_TOTALS).parquet(f"{run_dir}/table")
 
 
-def late_order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def late_order_quarantine(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Late order records, written to a side table while on-time rows feed the window totals."""
-    run_dir = _annotated(spark, folder, "late_order_quarantine")
+    run_dir = _annotated(spark, folder, "late_order_quarantine", run_dir)
     event_time.closed_windows(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint", clamped=False)
     return event_time.read_late(spark, f"{run_dir}/annotated")
 
 
-def order_window_totals(spark: SparkSession, folder: str) -> DataFrame:
+def order_window_totals(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Windows on clamped event time: window, per-user running and all-user running totals.
 
     The stream appends each closed window once; running totals are then taken over that
     table, which holds one row per window and user.
     """
-    run_dir = _annotated(spark, folder, "order_window_totals")
+    run_dir = _annotated(spark, folder, "order_window_totals", run_dir)
     event_time.closed_windows(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint", clamped=True)
     windows = spark.read.schema(WINDOW_TOTALS).parquet(f"{run_dir}/table")
     per_user = batch_event_time.user_running_total(windows, "user_running_total")
     return batch_event_time.all_users_running_total(per_user, "all_running_total")
 
 
-def order_sql_window_stats(spark: SparkSession, folder: str) -> DataFrame:
+def order_sql_window_stats(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """SQL statistics per user and closed window over the clamped order stream."""
-    run_dir = _annotated(spark, folder, "order_sql_window_stats")
+    run_dir = _annotated(spark, folder, "order_sql_window_stats", run_dir)
     event_time.closed_window_stats_sql(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint")
     schema = "userId long, totalCount long, maxMoney long, minMoney long"
     return spark.read.schema(schema).parquet(f"{run_dir}/table")
 
 
-def order_running_total_per_user(spark: SparkSession, folder: str) -> DataFrame:
+def order_running_total_per_user(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """After each closed window, the user's total so far, kept in streaming state."""
-    run_dir = _annotated(spark, folder, "order_running_total_per_user")
+    run_dir = _annotated(spark, folder, "order_running_total_per_user", run_dir)
     event_time.closed_windows_running(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint")
     schema = "user_id long, window_start long, total long, running_total long"
     return spark.read.schema(schema).parquet(f"{run_dir}/table").select("window_start", "user_id", "running_total")
 
 
-def order_event_time_clamp_stream(spark: SparkSession, folder: str) -> DataFrame:
+def order_event_time_clamp_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream form of the per-feed clamp: each record re-stamped with its feed's greatest
     create_time so far, with the per-feed maximum carried across micro-batches."""
-    run_dir = new_run_dir(spark, "order_event_time_clamp_stream")
+    run_dir = run_dir or new_run_dir(spark, "order_event_time_clamp_stream")
     stream_ordered.clamp_per_feed(_orders(spark, folder), f"{run_dir}/out", f"{run_dir}/checkpoint")
     schema = "feed int, feed_offset long, create_time long, event_time long"
     return spark.read.schema(schema).parquet(f"{run_dir}/out/rows").select("feed", "feed_offset", "create_time", "event_time")
 
 
-def order_count_window_stream(spark: SparkSession, folder: str) -> DataFrame:
+def order_count_window_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream form of the last-five-orders window: count and money sum of each user's last
     five orders in arrival order, with each user's last four rows carried across micro-batches."""
-    run_dir = new_run_dir(spark, "order_count_window_stream")
+    run_dir = run_dir or new_run_dir(spark, "order_count_window_stream")
     stream_ordered.last_n_per_key(
         _orders(spark, folder), f"{run_dir}/out", f"{run_dir}/checkpoint", "user_id", "money", ARRIVAL_ORDER,
         "arrival_time", keep=["feed", "feed_offset", "user_id"], n=5,

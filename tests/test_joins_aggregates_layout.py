@@ -1,6 +1,7 @@
 # Names, scores and words below are made up for the tests.
 import random
 
+import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -47,11 +48,16 @@ def test_group_sum_widens(spark):
     assert got == {"java": 2**31, "scala": 1}
 
 
-def test_reduce_group_sum_matches_group_sum(spark):
-    df = spark.createDataFrame([(i % 3, float(i) / 2 if i % 7 else None) for i in range(1000)], "k int, v double").repartition(5)
-    got = {r["k"]: (r["total"], r["n"]) for r in aggregates.reduce_group_sum(df, "k", "v", "int").collect()}
-    exp = {r["k"]: (r["t"], r["n"]) for r in df.groupBy("k").agg(F.sum("v").alias("t"), F.count(F.lit(1)).alias("n")).collect()}
-    assert got == exp
+def test_reduce_group_calls_the_function_once_with_the_whole_group(spark):
+    rows = [(None if i % 4 == 3 else i % 4, float(i)) for i in range(60_000)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(5)
+
+    def extremes(parts):
+        kept = pd.concat(list(parts))
+        return pd.DataFrame({"k": kept["k"].iloc[:1].to_numpy(), "low": [kept["v"].min()], "high": [kept["v"].max()], "n": [len(kept)]})
+
+    got = sorted(aggregates.reduce_group(df, "k", extremes, "k int, low double, high double, n long").collect(), key=lambda r: r.low)
+    assert [tuple(r) for r in got] == [(k, float(i), 59_996.0 + i, 15_000) for i, k in enumerate([0, 1, 2, None])]
 
 
 def test_exact_money_sum(spark):

@@ -50,7 +50,7 @@ def test_subject_totals_prune_columns_and_broadcast_subjects(spark, scratch):
 
 def test_group_reduce_runs_python_and_group_sum_does_not(spark):
     df = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 1.0)], "k int, v double")
-    assert "InPandas" in plan_of(aggregates.reduce_group_sum(df, "k", "v", "int"))
+    assert "InPandas" in plan_of(aggregates.reduce_group(df, "k", next, "k int, v double"))
     assert "InPandas" not in plan_of(aggregates.group_sum(df, "k", "v"))
 
 

@@ -1,5 +1,7 @@
 # All lines below are made up for the tests, malformed ones on purpose.
+import os
 import random
+import uuid
 from collections import Counter
 
 import pytest
@@ -74,6 +76,27 @@ def test_per_partition_parse_equals_column_parse(spark):
     assert a == b and len(a) == 500
 
 
+def test_map_partition_sets_up_and_tears_down_once(spark, scratch):
+    def note(word):
+        with open(f"{scratch}/{word}-{uuid.uuid4().hex}", "w"):
+            return word
+
+    def double(resource, rows):
+        if (rows["n"] < 0).any():
+            raise ValueError("negative")
+        return rows * 2
+
+    seen = lambda: Counter(name.split("-")[0] for name in os.listdir(scratch))
+    numbers = spark.range(50_000).select(F.col("id").alias("n")).repartition(3)
+    mapped = records.map_partition(numbers, lambda: note("up"), double, "n long", lambda _: note("down"))
+    assert mapped.agg(F.sum("n")).first()[0] == 50_000 * 49_999
+    assert seen() == {"up": 3, "down": 3}
+    failing = records.map_partition(spark.createDataFrame([(-1,)], "n long").coalesce(1), lambda: note("up"), double, "n long", lambda _: note("down"))
+    with pytest.raises(PythonException):
+        failing.collect()
+    assert seen()["up"] == seen()["down"] > 3
+
+
 def test_split_id_name_law(spark):
     rows = [(1, "1,a"), (2, "x1,b"), (3, ""), (4, "5,"), (5, " 6,f,g"), (6, "7,,")]
     lines = spark.createDataFrame(rows, "line_no long, line string")
