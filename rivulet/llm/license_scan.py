@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.tables import stored
+
 # Usual short notices, by SPDX name.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -41,6 +43,7 @@ def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float
     known = spark.createDataFrame(list((templates or TEMPLATES).items()), "name string, text string")
     files = files.where("path is not null").select("path", "text")
     lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(STATEMENT))
+    lines = stored(lines, "license-lines")  # few, and read several times below
     # Statements repeat: each distinct one is compared once, weighted by all that occur.
     distinct = lines.groupBy(F.col("line").alias("text")).agg(F.count("*").alias("times"))
     counted = distinct.select("times", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([a-z0-9]+)"), 1))).alias("term"))
