@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from rivulet.operators.ordered import ARRIVAL_ORDER, bucket_width_us, prior_max, running_sum_global, time_bucket
+from rivulet.operators.ordered import ARRIVAL_ORDER, balanced_bucket, prior_max, running_sum_global
 
 WINDOW_MS = 5_000
 DELAY_MS = 2_000
@@ -23,8 +23,8 @@ def window_start_ms(ms: Column, size_ms: int = WINDOW_MS) -> Column:
 
 
 def arrival_bucket(df: DataFrame, min_buckets: int | None = None) -> Column:
-    """Ordering buckets over arrival time, sized to the data (see ``bucket_width_us``)."""
-    return time_bucket(F.col("arrival_time"), bucket_width_us(df, "arrival_time", min_buckets=min_buckets))
+    """Ordering buckets over arrival time with about as many rows in each (see ``balanced_bucket``)."""
+    return balanced_bucket(df, F.unix_micros("arrival_time"), min_buckets=min_buckets)
 
 
 def with_watermark_seen(df: DataFrame, delay_ms: int = DELAY_MS, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -95,4 +95,4 @@ def user_running_total(windows: DataFrame, out: str = "running_total") -> DataFr
 
 def all_users_running_total(windows: DataFrame, out: str = "running_total") -> DataFrame:
     """The total so far over all users, rows ordered by window_start then user_id (null first)."""
-    return running_sum_global(windows, "total", "window_start", [F.col("user_id").asc_nulls_first()], out)
+    return running_sum_global(windows, "total", "window_start", "user_id", out)

@@ -1,7 +1,7 @@
 """Running values over an explicit order, computed as parallel prefix scans.
 
 A window with no ``partitionBy`` runs in a single task.  Instead, rows are cut into
-buckets that follow the order (for arrival order, slices of arrival time), each bucket is
+buckets that follow the order (for arrival order, ranges of arrival time), each bucket is
 summarised, the exclusive running value over that small per-bucket table is joined back,
 and a window inside each bucket finishes the job.  Work stays spread over all buckets
 and the only single-task step touches one row per bucket.
@@ -18,32 +18,36 @@ ARRIVAL_ORDER = ["arrival_time", "feed", "feed_offset"]
 
 # Rows aimed for in one ordering bucket; each bucket is sorted inside one task.
 BUCKET_ROWS = 1_000_000
+# Bucket bounds travel with the plan, so their number is bounded; beyond it buckets grow and sort on disk.
+MOST_BUCKETS = 10_000
+# Keys of 2**20 neighbouring numbers share a slice of a group in a running sum.
+SLICE_BITS = 20
 
 
-def time_bucket(ts: Column, width_us: int) -> Column:
-    """Bucket number of a timestamp: slices of ``width_us`` microseconds since the epoch."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
+def balanced_bucket(
+    df: DataFrame, value: Column, rows_per_bucket: int = BUCKET_ROWS, min_buckets: int | None = None
+) -> Column:
+    """Bucket number of ``value`` (a whole number), rising with it, with about as many rows in each bucket.
 
-
-def bucket_width_us(df: DataFrame, ts_col: str, rows_per_bucket: int = BUCKET_ROWS, min_buckets: int | None = None) -> int:
-    """A bucket width giving at most about ``rows_per_bucket`` rows per bucket on average,
-    and at least ``min_buckets`` buckets (default: twice the shuffle partitions) so that
-    small inputs still use every task slot.
-
-    Reads one pruned column once (count, min and max), so it is cheap next to the job.
+    Bounds are quantiles of the data, so neither a burst nor a stray value fills one bucket;
+    only rows of exactly the same value must share one.  There are at least ``min_buckets``
+    (default: twice the shuffle partitions, so that small inputs use every task slot) and at
+    most ``MOST_BUCKETS``.  Nulls fall in the first bucket.  Reads one pruned column.
     """
     if min_buckets is None:
         min_buckets = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_micros(ts_col)).alias("lo"),
-        F.max(F.unix_micros(ts_col)).alias("hi"),
-    ).first()
-    if not stats or not stats["n"]:
-        return 1_000_000
-    span = max(int(stats["hi"]) - int(stats["lo"]) + 1, 1)
-    buckets = max(min_buckets, -(-int(stats["n"]) // rows_per_bucket))
-    return max(1, span // buckets)
+    buckets = min(MOST_BUCKETS, max(min_buckets, -(-df.count() // rows_per_bucket)))
+    if buckets < 2:
+        return F.lit(0)
+    shares = [k / buckets for k in range(1, buckets)]
+    found = df.agg(F.percentile_approx(value, shares, 10 * buckets)).first()[0]
+    bounds = sorted(set(found or [0]))
+    limits = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))))
+    # Binary search for the number of bounds up to the value; past the end, ``get`` is null.
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(limits, at + step - 1) <= value, at + step).otherwise(at)
+    )
 
 
 def prior_max(
@@ -85,23 +89,35 @@ def prior_max(
     )
 
 
-def running_sum_global(df: DataFrame, value: str, group: str, within: list[Column], out: str) -> DataFrame:
-    """Add ``out``: sum of ``value`` over all rows up to this one, ordered by ``group`` then ``within``.
+def running_sum_global(
+    df: DataFrame, value: str, group: str, within: str, out: str, slice_bits: int = SLICE_BITS
+) -> DataFrame:
+    """Add ``out``: sum of ``value`` over all rows up to this one, ordered by ``group`` then ``within`` (nulls first).
 
-    Each ``group`` value is one bucket: group totals are prefix-summed on the small table of
-    groups, and a window inside each group adds the rest.
+    ``within`` is a whole number that a group holds at most once.  Each group is cut into
+    slices of ``2 ** slice_bits`` neighbouring numbers, so no task sorts more rows than that
+    at a time, even if one group holds every key.  The only single-task step sees one row a group.
     """
-    before = (
+    first = F.lit(-(2**63)).cast("long")
+    sliced = df.withColumn("_s", F.coalesce(F.shiftright(F.col(within).cast("long"), slice_bits), first))
+    slices = sliced.groupBy(group, "_s").agg(F.sum(value).alias("_sum"))
+    before = W.rowsBetween(W.unboundedPreceding, -1)
+    earlier_groups = (
         df.groupBy(group)
         .agg(F.sum(value).alias("_gsum"))
-        .select(group, F.sum("_gsum").over(W.orderBy(group).rowsBetween(W.unboundedPreceding, -1)).alias("_before"))
+        .select(group, F.sum("_gsum").over(before.orderBy(group)).alias("_groups"))
+    )
+    earlier = (
+        slices.withColumn("_slices", F.sum("_sum").over(before.partitionBy(group).orderBy("_s")))
+        .join(earlier_groups, group)
+        .select(group, "_s", (F.coalesce("_groups", F.lit(0)) + F.coalesce("_slices", F.lit(0))).alias("_before"))
     )
-    inside = W.partitionBy(group).orderBy(*within).rowsBetween(W.unboundedPreceding, W.currentRow)
-    scanned = df.withColumn("_inside", F.sum(value).over(inside))
+    inside = W.partitionBy(group, "_s").orderBy(F.col(within).asc_nulls_first()).rowsBetween(W.unboundedPreceding, W.currentRow)
     return (
-        scanned.join(before, group)
-        .withColumn(out, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_inside"))
-        .drop("_before", "_inside")
+        sliced.withColumn("_inside", F.sum(value).over(inside))
+        .join(earlier, [group, "_s"])
+        .withColumn(out, F.col("_before") + F.coalesce("_inside", F.lit(0)))
+        .drop("_s", "_before", "_inside")
     )
 
 

@@ -151,7 +151,9 @@ def word_count_stream_restart(spark: SparkSession, folder: str, run_dir: str | N
 def stream_word_count_window(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """On every word occurrence, the count of that word's last five occurrences."""
     words = _log_lines(spark, folder).select(F.explode(tokens(F.col("line"))).alias("word"))
-    return _append_and_read(spark, state.sliding_count_window(words, "word", 5), "stream_word_count_window", run_dir)
+    run_dir = run_dir or new_run_dir(spark, "stream_word_count_window")
+    stream_ordered.sliding_count_window(words, f"{run_dir}/out", f"{run_dir}/checkpoint", "word", size=5)
+    return spark.read.schema("word string, n long").parquet(f"{run_dir}/out/rows").select("word", "n")
 
 
 def stream_word_count_processing_time(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -182,6 +184,11 @@ WINDOW_TOTALS = T.StructType(
 )
 
 
+def _running_totals(spark: SparkSession, run_dir: str) -> DataFrame:
+    schema = "window_start long, user_id long, total long, key_total long, all_total long"
+    return spark.read.schema(schema).parquet(f"{run_dir}/table/rows")
+
+
 def order_window_sum_closed(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Closed 5-second window totals per user, late rows dropped, each window appended once."""
     run_dir = _annotated(spark, folder, "order_window_sum_closed", run_dir)
@@ -197,16 +204,16 @@ def late_order_quarantine(spark: SparkSession, folder: str, run_dir: str | None
 
 
 def order_window_totals(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Windows on clamped event time: window, per-user running and all-user running totals.
-
-    The stream appends each closed window once; running totals are then taken over that
-    table, which holds one row per window and user.
-    """
+    """Windows on clamped event time: window, per-user running and all-user running totals,
+    all appended once when the window closes."""
     run_dir = _annotated(spark, folder, "order_window_totals", run_dir)
-    event_time.closed_windows(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint", clamped=True)
-    windows = spark.read.schema(WINDOW_TOTALS).parquet(f"{run_dir}/table")
-    per_user = batch_event_time.user_running_total(windows, "user_running_total")
-    return batch_event_time.all_users_running_total(per_user, "all_running_total")
+    event_time.closed_windows_running(
+        spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint", clamped=True
+    )
+    return _running_totals(spark, run_dir).select(
+        "window_start", "user_id", "total",
+        F.col("key_total").alias("user_running_total"), F.col("all_total").alias("all_running_total"),
+    )
 
 
 def order_sql_window_stats(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -221,8 +228,7 @@ def order_running_total_per_user(spark: SparkSession, folder: str, run_dir: str
     """After each closed window, the user's total so far, kept in streaming state."""
     run_dir = _annotated(spark, folder, "order_running_total_per_user", run_dir)
     event_time.closed_windows_running(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint")
-    schema = "user_id long, window_start long, total long, running_total long"
-    return spark.read.schema(schema).parquet(f"{run_dir}/table").select("window_start", "user_id", "running_total")
+    return _running_totals(spark, run_dir).select("window_start", "user_id", F.col("key_total").alias("running_total"))
 
 
 def order_event_time_clamp_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -51,6 +51,12 @@ def earlier_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
         raise RuntimeError(f"carried state of micro-batch {batch_id - 1} is missing under {path}") from error
 
 
+def check_order(in_order: bool, batch_id: int, what: str) -> None:
+    """Fail when a micro-batch goes back behind earlier ones, as its results would be wrong."""
+    if not in_order:
+        raise ValueError(f"micro-batch {batch_id} goes back in {what}: files must land in the order of their records")
+
+
 def run_once_per_batch(
     stream: DataFrame, out: str, checkpoint: str, work: Callable[[DataFrame, int], None], state: str,
     trigger: dict | None = None,
@@ -65,10 +71,6 @@ def run_once_per_batch(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if committed(spark, f"{out}/{state}/batch_id={batch_id}"):
             return
-        batch = batch.persist()
-        try:
-            work(batch, batch_id)
-        finally:
-            batch.unpersist()
+        work(batch, batch_id)
 
     run(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)

@@ -14,11 +14,11 @@ A stream of order records runs in two stages.
 2. *Window* (``closed_windows`` and friends): the annotated rows are read back as a
    stream, and Spark's own watermark and windowed aggregation emit each window once, when
    the watermark passes its end, to an append-only table.
-   For per-user running totals (``closed_windows_running``) a third stream reads the
-   closed windows back and keeps each user's total in state.
+   For running totals (``closed_windows_running``) a third stream reads the closed windows
+   back and carries each user's total, and that of all users, from batch to batch.
 
-Micro-batches are assumed to follow arrival order: files arrive in the order their
-records did.
+Micro-batches must follow arrival order: files land in the order their records arrived.  A
+batch that goes back behind an earlier one fails.
 """
 
 from __future__ import annotations
@@ -28,15 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators.event_time import DELAY_MS, WINDOW_MS, window_start_ms
-from rivulet.operators.ordered import ARRIVAL_ORDER, bucket_width_us, prior_max, time_bucket
+from rivulet.operators.ordered import ARRIVAL_ORDER, balanced_bucket, prior_max
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import sinks
-from rivulet.streaming.batches import earlier_batch, run_once_per_batch, write_once
-from rivulet.streaming.state import running_total_by_key, running_total_stream
+from rivulet.streaming.batches import check_order, earlier_batch, run_once_per_batch, write_once
+from rivulet.streaming.ordered import running_totals
+from rivulet.streaming.state import running_total_by_key
 
 ANNOTATED = T.StructType(
     [
-        *ORDER_EVENTS.fields,
+        *(f for f in ORDER_EVENTS.fields if f.name != "arrival_time"),
         T.StructField("watermark", T.LongType()),
         T.StructField("late", T.BooleanType()),
         T.StructField("clamped_time", T.LongType()),
@@ -46,23 +47,16 @@ ANNOTATED = T.StructType(
 LATE_COLUMNS = ["feed", "feed_offset", "order_id", "user_id", "money", "create_time", "watermark"]
 
 
-def _carried_max(spark: SparkSession, maxes: str, batch_id: int) -> int | None:
-    """The greatest create_time of all earlier micro-batches, recorded by the previous one."""
-    before = earlier_batch(spark, maxes, batch_id)
-    row = None if before is None else before.first()
-    return None if row is None or row["seen_max"] is None else int(row["seen_max"])
-
-
 def annotate_batch(
     batch: DataFrame, carried: int | None, delay_ms: int = DELAY_MS, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     """Annotate one batch of order records given the greatest earlier ``create_time``."""
-    width = bucket_width_us(batch, "arrival_time")
-    seen = prior_max(batch, "create_time", ARRIVAL_ORDER, time_bucket(F.col("arrival_time"), width), out="_prior")
+    bucket = balanced_bucket(batch, F.unix_micros("arrival_time"))
+    seen = prior_max(batch, "create_time", ARRIVAL_ORDER, bucket, out="_prior")
     prior = F.greatest(F.col("_prior"), F.lit(carried).cast("long"))
     end = window_start_ms(F.col("create_time"), size_ms) + F.lit(size_ms)
     return seen.select(
-        *ORDER_EVENTS.fieldNames(),
+        *(c for c in ORDER_EVENTS.fieldNames() if c != "arrival_time"),
         (prior - F.lit(delay_ms)).alias("watermark"),
         F.coalesce(end <= prior - F.lit(delay_ms), F.lit(False)).alias("late"),
         F.greatest(prior, F.col("create_time")).alias("clamped_time"),
@@ -78,17 +72,18 @@ def annotate_arrivals(orders: DataFrame, out: str, checkpoint: str, trigger: dic
     spark = orders.sparkSession
 
     def work(batch: DataFrame, batch_id: int) -> None:
-        carried = _carried_max(spark, f"{out}/_maxes", batch_id)
-        annotated = annotate_batch(batch, carried).persist()
-        try:
-            write_once(annotated, f"{out}/rows/batch_id={batch_id}")
-            write_once(annotated.where("late").select(*LATE_COLUMNS), f"{out}/late/batch_id={batch_id}")
-            # Cumulative, and written even for an empty batch, so the next batch reads one row.
-            annotated.agg(F.greatest(F.max("clamped_time"), F.lit(carried).cast("long")).alias("seen_max")).write.mode(
-                "overwrite"
-            ).parquet(f"{out}/_maxes/batch_id={batch_id}")
-        finally:
-            annotated.unpersist()
+        before = earlier_batch(spark, f"{out}/_maxes", batch_id)
+        carried, last = (None, None) if before is None else before.select("seen_max", "last_arrival").first()
+        span = batch.agg(F.min(F.unix_micros("arrival_time")), F.max(F.unix_micros("arrival_time"))).first()
+        check_order(None in (last, span[0]) or last <= span[0], batch_id, "arrival_time")
+        path = f"{out}/rows/batch_id={batch_id}"
+        write_once(annotate_batch(batch, carried), path)
+        rows = spark.read.schema(ANNOTATED).parquet(path)
+        write_once(rows.where("late").select(*LATE_COLUMNS), f"{out}/late/batch_id={batch_id}")
+        # Cumulative, and written even for an empty batch, so the next batch reads one row.
+        seen = F.greatest(F.max("clamped_time"), F.lit(carried).cast("long")).alias("seen_max")
+        latest = F.greatest(F.lit(last).cast("long"), F.lit(span[1]).cast("long")).alias("last_arrival")
+        rows.agg(seen).select("seen_max", latest).write.mode("overwrite").parquet(f"{out}/_maxes/batch_id={batch_id}")
 
     run_once_per_batch(orders, out, checkpoint, work, "_maxes", trigger)
 
@@ -151,32 +146,24 @@ def closed_window_stats_sql(
     sinks.append_table(stats, table, checkpoint, trigger)
 
 
-ROCKSDB_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-}
-
-
 def closed_windows_running(
     spark: SparkSession, out: str, table: str, checkpoint: str, delay_ms: int = DELAY_MS,
-    size_ms: int = WINDOW_MS, trigger: dict | None = None, value_state: bool = False,
+    size_ms: int = WINDOW_MS, trigger: dict | None = None, value_state: bool = False, clamped: bool = False,
 ) -> None:
-    """Per-user running totals: after each closed window (late rows left out) append the
-    user's total so far, kept in state across micro-batches and restarts.
+    """Running totals: after each closed window append the user's total so far, and that of
+    all users, kept across micro-batches and restarts.  ``clamped`` is as in ``closed_windows``.
 
     By default the closed windows go to ``<table>-windows`` and a third stream reads them
-    back, keeping each user's total with ``applyInPandasWithState``.  With ``value_state``
-    the total is a ``transformWithStateInPandas`` value state right after the windowed
-    aggregation, in the same query; it needs the RocksDB state store (set for the query's
-    start only) and measured slower here, so it is not the default.
+    back and adds the totals (``running_totals``).  With ``value_state`` the total is a
+    ``transformWithStateInPandas`` value state right after the windowed aggregation, in the
+    same query, which calls Python for each user and micro-batch.
     """
     if not value_state:
         windows_table = f"{table}-windows"
-        closed_windows(spark, out, windows_table, f"{checkpoint}/windows", clamped=False, delay_ms=delay_ms,
+        closed_windows(spark, out, windows_table, f"{checkpoint}/windows", clamped=clamped, delay_ms=delay_ms,
                        size_ms=size_ms, trigger=trigger)
         windows = spark.readStream.schema(WINDOW_TOTALS).parquet(windows_table)
-        running = running_total_stream(windows, "user_id", "window_start", "total")
-        sinks.append_table(running, table, f"{checkpoint}/running", trigger)
+        running_totals(windows, table, f"{checkpoint}/running", trigger=trigger)
         return
     rows = annotated_stream(spark, out).where(~F.col("late"))
     sums = _windowed(rows, "create_time", delay_ms, size_ms).agg(
@@ -184,7 +171,7 @@ def closed_windows_running(
     )
     windows = sums.select("user_id", F.unix_millis(F.col("window.start")).alias("window_start"), "total")
     running = running_total_by_key(windows, "user_id")
-    sinks.append_table(running, table, checkpoint, trigger, settings=ROCKSDB_STATE_STORE)
+    sinks.append_table(running, table, checkpoint, trigger)
 
 
 WINDOW_TOTALS = T.StructType(

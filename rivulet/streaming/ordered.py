@@ -3,19 +3,24 @@
 Each micro-batch is an ordinary DataFrame, so the bucketed scans of
 ``rivulet.operators.ordered`` apply to it unchanged.  What a batch needs from earlier
 batches is small and carried in a table beside the output: the greatest value per feed,
-or each user's last few rows.  Every batch writes its rows, then its carried state, whose
-presence marks the batch done; a replayed batch that finished is skipped, one that did not
-is rewritten.
-Micro-batches are assumed to follow the order column (files arrive in order).
+each user's last few rows or total, or each word's count.  Every batch writes its rows, then
+its carried state, whose presence marks the batch done; a replayed batch that finished is
+skipped, one that did not goes on from its finished folders.
+Micro-batches must follow the order column (files arrive in order); where that can be told
+from the carried state, a batch that goes back fails.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
-from rivulet.operators.ordered import bucket_width_us, last_n_stats, last_rows_per_key, prior_max, time_bucket
-from rivulet.streaming.batches import earlier_batch, run_once_per_batch
+from rivulet.operators.ordered import balanced_bucket, last_n_stats, last_rows_per_key, prior_max, running_sum_global
+from rivulet.streaming.batches import check_order, earlier_batch, run_once_per_batch, write_once
+
+# Output rows of one key that a task makes at a time in a count window.
+PIECE_ROWS = 1 << 16
 
 
 def clamp_per_feed(
@@ -35,40 +40,53 @@ def clamp_per_feed(
         scanned = prior_max(rows, "create_time", ["feed_offset"], bucket, out="_e", by=["feed"], inclusive=True)
         before = earlier_batch(spark, f"{out}/_feed_max", batch_id)
         if before is not None:
+            first = rows.groupBy("feed").agg(F.min("feed_offset").alias("first"))
+            back = first.join(before, "feed").where(F.col("first") < F.col("last_offset")).first()
+            check_order(back is None, batch_id, f"feed_offset on feed {back and back['feed']}")
             scanned = scanned.join(before.select("feed", F.col("seen_max").alias("_c")), "feed", "left")
         else:
             scanned = scanned.withColumn("_c", F.lit(None).cast("long"))
         result = scanned.select("feed", "feed_offset", "create_time", F.greatest("_e", "_c").alias("event_time"))
         result.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-        maxes = rows.groupBy("feed").agg(F.max("create_time").alias("seen_max"))
+        maxes = rows.groupBy("feed").agg(F.max("create_time").alias("seen_max"), F.max("feed_offset").alias("last_offset"))
         if before is not None:
-            maxes = maxes.unionByName(before.select("feed", "seen_max")).groupBy("feed").agg(F.max("seen_max").alias("seen_max"))
+            both = maxes.unionByName(before.select(*maxes.columns)).groupBy("feed")
+            maxes = both.agg(F.max("seen_max").alias("seen_max"), F.max("last_offset").alias("last_offset"))
         maxes.write.mode("overwrite").parquet(f"{out}/_feed_max/batch_id={batch_id}")
 
     run_once_per_batch(orders, out, checkpoint, work, "_feed_max", trigger)
 
 
-def _current_tails(spark, out: str, batch_id: int, every: int, key: str) -> DataFrame | None:
-    """Each key's carried rows as of the end of batch ``batch_id - 1``.
+def carried_by_key(spark: SparkSession, out: str, batch_id: int, every: int, key: str, value: str) -> DataFrame | None:
+    """``(key, value)`` as carried at the end of the micro-batch before this one; none for the first.
 
-    The newest snapshot (taken at batches ``every - 1``, ``2 * every - 1``, ...) plus the
-    fewer than ``every`` deltas written after it; per key the newest entry wins.
+    Reads the newest snapshot (taken every ``every`` batches) and the fewer than ``every``
+    deltas written after it; per key the newest entry wins.
     """
     if batch_id == 0:
         return None
     snap_at = (batch_id // every) * every - 1
-    parts = []
+    parts = [(f"{out}/_carried/batch_id={b}", b) for b in range(snap_at + 1, batch_id)]
     if snap_at >= 0:
-        parts.append(spark.read.parquet(f"{out}/_tail_snapshots/through={snap_at}").withColumn("_at", F.lit(snap_at)))
-    for b in range(snap_at + 1, batch_id):
-        parts.append(spark.read.parquet(f"{out}/_tails/batch_id={b}").withColumn("_at", F.lit(b)))
-    if not parts:
-        return None
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    latest = union.groupBy(key).agg(F.max_by("last_rows", "_at").alias("last_rows"))
-    return latest
+        parts.append((f"{out}/_snapshots/through={snap_at}", snap_at))
+    union = None
+    for path, at in parts:
+        part = spark.read.parquet(path).select(key, value, F.lit(at).alias("_at"))
+        union = part if union is None else union.unionByName(part)
+    return union.groupBy(key).agg(F.max_by(value, "_at").alias(value))
+
+
+def carry_by_key(new: DataFrame, old: DataFrame | None, out: str, batch_id: int, every: int, key: str, value: str) -> None:
+    """Record the ``(key, value)`` rows that this micro-batch changed, and every ``every`` batches all keys' rows."""
+    new = new.select(key, value)
+    if (batch_id + 1) % every == 0:
+        merged = new.withColumn("_at", F.lit(1))
+        if old is not None:
+            merged = merged.unionByName(old.withColumn("_at", F.lit(0)))
+        merged.groupBy(key).agg(F.max_by(value, "_at").alias(value)).write.mode("overwrite").parquet(
+            f"{out}/_snapshots/through={batch_id}"
+        )
+    new.write.mode("overwrite").parquet(f"{out}/_carried/batch_id={batch_id}")
 
 
 def last_n_per_key(
@@ -78,17 +96,16 @@ def last_n_per_key(
     """Stream form of the count window over values: per row, count and sum of ``value`` over
     its key's last ``n`` rows in ``order``, across micro-batches.
 
-    Writes ``keep`` columns plus ``n_last`` and ``sum_last`` to ``out/rows``.  Each batch
-    records the last ``n - 1`` rows of the keys it saw (``out/_tails``), and every
-    ``snapshot_every`` batches all keys' rows are folded into a snapshot, so a batch reads
-    one snapshot and a few deltas, limited to its own keys.
+    Writes ``keep`` columns plus ``n_last`` and ``sum_last`` to ``out/rows``.  The last
+    ``n - 1`` rows of each key are carried (see ``carried_by_key``); a batch reads only
+    those of its own keys.
     """
     spark = stream.sparkSession
     fields = [c for c in dict.fromkeys([*order, value, *keep]) if c != key]
 
     def work(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(key, *fields).withColumn("_carried", F.lit(False))
-        tails = _current_tails(spark, out, batch_id, snapshot_every, key)
+        tails = carried_by_key(spark, out, batch_id, snapshot_every, key, "last_rows")
         if tails is not None:
             seen = batch.select(F.col(key).alias("_k")).distinct()
             mine = tails.join(seen, tails[key].eqNullSafe(seen["_k"]), "left_semi")
@@ -98,50 +115,82 @@ def last_n_per_key(
             rows = rows.unionByName(carried)
         rows = rows.persist()
         try:
-            bucket = time_bucket(F.col(time_col), bucket_width_us(rows, time_col, min_buckets=1))
+            bucket = balanced_bucket(rows, F.unix_micros(time_col), min_buckets=1)
             stats = last_n_stats(rows, key, value, order, bucket, n)
-            stats.where(~F.col("_carried")).select(*keep, "n_last", "sum_last").write.mode("overwrite").parquet(
-                f"{out}/rows/batch_id={batch_id}"
-            )
-            new_tails = last_rows_per_key(rows, key, order, fields, bucket, n - 1).persist()
-            if (batch_id + 1) % snapshot_every == 0:
-                merged = new_tails.withColumn("_at", F.lit(batch_id))
-                if tails is not None:
-                    merged = merged.unionByName(tails.withColumn("_at", F.lit(-1)))
-                merged.groupBy(key).agg(F.max_by("last_rows", "_at").alias("last_rows")).write.mode("overwrite").parquet(
-                    f"{out}/_tail_snapshots/through={batch_id}"
-                )
-            new_tails.write.mode("overwrite").parquet(f"{out}/_tails/batch_id={batch_id}")
-            new_tails.unpersist()
+            write_once(stats.where(~F.col("_carried")).select(*keep, "n_last", "sum_last"), f"{out}/rows/batch_id={batch_id}")
+            new_tails = last_rows_per_key(rows, key, order, fields, bucket, n - 1)
+            carry_by_key(new_tails, tails, out, batch_id, snapshot_every, key, "last_rows")
         finally:
             rows.unpersist()
 
-    run_once_per_batch(stream, out, checkpoint, work, "_tails", trigger)
+    run_once_per_batch(stream, out, checkpoint, work, "_carried", trigger)
 
 
-def running_total_all_keys(
-    windows: DataFrame, out: str, checkpoint: str, value: str = "total", group: str = "window_start",
-    within: str = "user_id", trigger: dict | None = None,
+def running_totals(
+    windows: DataFrame, out: str, checkpoint: str, key: str = "user_id", group: str = "window_start",
+    value: str = "total", snapshot_every: int = 100, trigger: dict | None = None,
 ) -> None:
-    """Stream form of the shared counter: after each row, the sum of ``value`` over all rows
-    so far, ordered by ``group`` then ``within`` (nulls first).
+    """Append each row of ``windows`` to ``out/rows`` with two totals so far, over all micro-batches.
 
-    Micro-batches must bring ``group`` values in rising order, as closed windows do.  The
-    total so far is carried from batch to batch in a one-row record.
+    ``key_total`` sums ``value`` over the key's rows up to this one, ``all_total`` over all
+    rows up to this one in the order of ``group``, then ``key`` (nulls first).  A key has one
+    row a group, and micro-batches must bring groups in rising order, as closed windows do.
+    Each key's total and one total of everything are carried from batch to batch.
     """
-    from rivulet.operators.ordered import running_sum_global
-
     spark = windows.sparkSession
 
     def work(batch: DataFrame, batch_id: int) -> None:
-        before = earlier_batch(spark, f"{out}/_total", batch_id)
-        row = None if before is None else before.first()
-        carried = 0 if row is None or row["total"] is None else int(row["total"])
-        running = running_sum_global(batch, value, group, [F.col(within).asc_nulls_first()], "_run")
-        result = running.withColumn("running_total", F.col("_run") + F.lit(carried)).drop("_run")
-        result.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-        batch.agg((F.coalesce(F.sum(value), F.lit(0)) + F.lit(carried)).alias("total")).write.mode("overwrite").parquet(
-            f"{out}/_total/batch_id={batch_id}"
-        )
+        before = earlier_batch(spark, f"{out}/_all", batch_id)
+        total = 0 if before is None else before.first()["total"]
+        so_far = W.partitionBy(key).orderBy(group).rowsBetween(W.unboundedPreceding, W.currentRow)
+        rows = batch.select(group, key, value).withColumn("_sum", F.sum(value).over(so_far))
+        totals = carried_by_key(spark, out, batch_id, snapshot_every, key, "key_total")
+        if totals is None:
+            rows = rows.withColumn("_old", F.lit(0))
+        else:
+            old = totals.select(F.col(key).alias("_k"), F.col("key_total").alias("_old"))
+            rows = rows.join(old, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
+        rows = rows.withColumn("key_total", F.coalesce("_sum", F.lit(0)) + F.coalesce("_old", F.lit(0))).drop("_sum", "_old")
+        rows = running_sum_global(rows, value, group, key, "all_total").withColumn("all_total", F.col("all_total") + F.lit(total))
+        path = f"{out}/rows/batch_id={batch_id}"
+        write_once(rows, path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+        added = F.coalesce(F.sum(value), F.lit(0)) + F.lit(total)
+        rows.agg(added.alias("total")).write.mode("overwrite").parquet(f"{out}/_all/batch_id={batch_id}")
+        newest = rows.groupBy(key).agg(F.max_by("key_total", group).alias("key_total"))
+        carry_by_key(newest, totals, out, batch_id, snapshot_every, key, "key_total")
+
+    run_once_per_batch(windows, out, checkpoint, work, "_carried", trigger)
+
+
+def sliding_count_window(
+    keys: DataFrame, out: str, checkpoint: str, key: str, size: int = 5, slide: int = 1,
+    snapshot_every: int = 100, trigger: dict | None = None,
+) -> None:
+    """On every ``slide``-th occurrence of a key, append ``(key, n)`` to ``out/rows``: how many of
+    its last ``size`` occurrences exist, this one included.
+
+    Every occurrence counts one, so the k-th gives ``min(k, size)`` and a count per key is all
+    that is carried.  A frequent key's output rows are made in pieces, spread over all tasks.
+    """
+    spark = keys.sparkSession
 
-    run_once_per_batch(windows, out, checkpoint, work, "_total", trigger)
+    def work(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_new"))
+        seen = carried_by_key(spark, out, batch_id, snapshot_every, key, "seen")
+        if seen is None:
+            counts = counts.withColumn("_old", F.lit(0))
+        else:
+            old = seen.select(F.col(key).alias("_k"), F.col("seen").alias("_old"))
+            counts = counts.join(old, F.col(key).eqNullSafe(F.col("_k")), "left")
+        counts = counts.select(key, F.coalesce("_old", F.lit(0)).cast("long").alias("_old"), "_new")
+        first, last = F.floor(F.col("_old") / slide) + 1, F.floor((F.col("_old") + F.col("_new")) / slide)
+        due = counts.select(key, first.alias("_first"), last.alias("_last")).where("_first <= _last")
+        pieces = due.select(key, "_last", F.explode(F.sequence("_first", "_last", F.lit(PIECE_ROWS).cast("long"))).alias("_from"))
+        until = F.least(F.col("_from") + F.lit(PIECE_ROWS - 1), F.col("_last"))
+        shown = pieces.repartition(key, "_from").select(key, F.explode(F.sequence("_from", until)).alias("_at"))
+        write_once(shown.select(key, F.least(F.col("_at") * slide, F.lit(size)).cast("long").alias("n")), f"{out}/rows/batch_id={batch_id}")
+        newest = counts.select(key, (F.col("_old") + F.col("_new")).alias("seen"))
+        carry_by_key(newest, seen, out, batch_id, snapshot_every, key, "seen")
+
+    run_once_per_batch(keys, out, checkpoint, work, "_carried", trigger)

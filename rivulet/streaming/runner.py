@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Keys in state (order ids, words, windows) grow with the stream; this store keeps them on disk.
+ROCKSDB_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+
 
 def run(
     writer: DataStreamWriter,
@@ -22,10 +28,12 @@ def run(
     once all present input is processed when ``stop_when_idle``, and otherwise runs until it
     is stopped.  There is no time limit unless ``timeout_s`` sets one; a query that reaches
     it is stopped and ``TimeoutError`` raised, as its output is then incomplete.  Failures
-    inside the query are raised here.
+    inside the query are raised here.  State is kept in RocksDB; ``settings`` are further SQL
+    settings for the query's first start.
     """
     trigger = trigger or {"availableNow": True}
-    query = _start(writer.trigger(**trigger), settings or {}, spark)
+    session = spark or SparkSession.active()
+    query = _start(writer.trigger(**trigger), ROCKSDB_STATE_STORE | (settings or {}), session)
     if "processingTime" in trigger and stop_when_idle:
         query.processAllAvailable()
         query.stop()
@@ -40,9 +48,7 @@ def run(
     return query
 
 
-def _start(writer: DataStreamWriter, settings: dict[str, str], spark: SparkSession | None) -> StreamingQuery:
-    if not settings:
-        return writer.start()
+def _start(writer: DataStreamWriter, settings: dict[str, str], spark: SparkSession) -> StreamingQuery:
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)

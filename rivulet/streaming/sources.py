@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from rivulet.sources.tables import ORDER_EVENTS, SCHEMAS, table_path
 from rivulet.sources.text import LINE
 
+# Bytes of files that one micro-batch of a table takes, so that a large table is read in parts.
+BATCH_BYTES = 100 * 2**30
+
 
 def file_stream(
     spark: SparkSession,
@@ -36,10 +39,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     The table may be one Parquet file or a folder of part files.  The path is given as a
     glob (the last letter as a one-letter class), because the file source lists a glob's
     matches whether they are files or folders, while a plain path must be a folder.
+    A micro-batch takes ``max_files`` files, or else files of ``BATCH_BYTES`` together.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = reader.option(*limit)
     base = table_path(folder, name)
     return reader.parquet(f"{base[:-1]}[{base[-1]}]")
 

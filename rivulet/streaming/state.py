@@ -10,52 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-# Largest number of equal output rows one state call emits as a single row; larger runs
-# are cut into several rows so that expanding them never builds one huge array.
-RUN_CHUNK = 4096
-
-
-def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if len(pdf):
-            counts = pdf.groupby("key", dropna=False, sort=False).size()
-            yield pd.DataFrame({"key": counts.index, "m": counts.to_numpy(dtype="int64")})
-
-
-def sliding_count_window(keys: DataFrame, key_col: str, size: int = 5) -> DataFrame:
-    """On every occurrence of a key, emit ``(key, n)``: how many of the key's last ``size``
-    occurrences exist, this one included (the k-th occurrence emits ``min(k, size)``).
-
-    Each value is one, so a key's output depends only on how many occurrences came
-    before.  Occurrences are first counted per Arrow batch in every partition (a
-    stateless map-side combine), so a very frequent key reaches its state task as a few
-    partial counts.  The state task keeps one running count per key and emits compact
-    runs ``(n, times)``, which are expanded afterwards in bounded pieces.
-    """
-
-    def advance(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = int(state.get[0]) if state.exists else 0
-        m = int(sum(int(p["m"].sum()) for p in pdfs))
-        state.update((before + m,))
-        ns, times = [], []
-        for k in range(before + 1, min(before + m, size - 1) + 1):
-            ns.append(k)
-            times.append(1)
-        full = before + m - max(before, size - 1)
-        while full > 0:
-            ns.append(size)
-            times.append(min(full, RUN_CHUNK))
-            full -= RUN_CHUNK
-        yield pd.DataFrame({"key": [key[0]] * len(ns), "n": ns, "times": times})
-
-    partial = keys.select(F.col(key_col).alias("key")).mapInPandas(_partial_counts, "key string, m long")
-    runs = partial.groupBy("key").applyInPandasWithState(
-        advance, "key string, n long, times long", "count long", "append", GroupStateTimeout.NoTimeout
-    )
-    return runs.select(
-        F.col("key").alias(key_col), "n", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))).alias("_x")
-    ).drop("_x")
-
 
 def first_per_key_stream(stream: DataFrame, key: str, order: list[str], schema: str) -> DataFrame:
     """Emit each key's first row (earliest in ``order``) once, dropping later rows of the key.
@@ -83,34 +37,6 @@ def first_per_key_stream(stream: DataFrame, key: str, order: list[str], schema:
     )
 
 
-def running_total_stream(windows: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """Per ``key``, emit each row with ``running_total``: the key's sum of ``value`` so far.
-
-    Rows of a key are taken in ``order`` within a micro-batch; micro-batches must bring a
-    key's rows in rising ``order`` (closed windows do).  The sum lives in the state store,
-    so it carries over micro-batches and restarts.  One row per key and window reaches
-    the state call, so a hot key costs one row per window.
-    """
-    fields = {f.name: f.dataType.simpleString() for f in windows.schema.fields}
-    schema = f"{key} {fields[key]}, {order} {fields[order]}, {value} {fields[value]}, running_total long"
-
-    def accumulate(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [p for p in pdfs if len(p)]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
-        so_far = int(state.get[0]) if state.exists else 0
-        running = so_far + rows[value].fillna(0).astype("int64").cumsum()
-        state.update((int(running.iloc[-1]),))
-        yield pd.DataFrame(
-            {key: rows[key].to_numpy(), order: rows[order].to_numpy(), value: rows[value].to_numpy(), "running_total": running.to_numpy()}
-        )
-
-    return windows.select(key, order, value).groupBy(key).applyInPandasWithState(
-        accumulate, schema, "total long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Per ``key``, the whole row earliest in ``order``, kept by a streaming aggregation.
 

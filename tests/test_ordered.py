@@ -38,7 +38,7 @@ def test_prior_max_matches_brute_force(spark):
     df, rows = make_orders(spark)
     got = {
         (r["feed"], r["feed_offset"]): r["prior_max"]
-        for r in ordered.prior_max(df, "create_time", ordered.ARRIVAL_ORDER, ordered.time_bucket(F.col("arrival_time"), 5_000_000)).collect()
+        for r in ordered.prior_max(df, "create_time", ordered.ARRIVAL_ORDER, ordered.balanced_bucket(df, F.unix_micros("arrival_time"), 30)).collect()
     }
     for r in rows:
         earlier = [x[6] for x in rows if arrival_key(x) < arrival_key(r)]
@@ -55,7 +55,7 @@ def test_clamp_per_feed(spark):
 
 def test_last_n_stats_matches_brute_force(spark):
     df, rows = make_orders(spark)
-    got = ordered.last_n_stats(df, "user_id", "money", ordered.ARRIVAL_ORDER, ordered.time_bucket(F.col("arrival_time"), 3_000_000), n=5)
+    got = ordered.last_n_stats(df, "user_id", "money", ordered.ARRIVAL_ORDER, ordered.balanced_bucket(df, F.unix_micros("arrival_time"), 50), n=5)
     seen = sorted(((r["user_id"], r["arrival_time"], r["feed"], r["feed_offset"], r["n_last"], r["sum_last"]) for r in got.collect()), key=str)
     exp = []
     by_user = {}
@@ -76,6 +76,30 @@ def test_running_sum_global(spark):
     assert got == sorted([(0, None, 5), (0, 2, 15), (5000, 1, 22), (5000, 3, 23), (10000, 2, 27)], key=str)
 
 
+def test_buckets_stay_balanced_in_a_burst_and_with_a_stray_value(spark):
+    rnd = random.Random(3)
+    values = [0] + [10**12 + rnd.randrange(5_000) for _ in range(9_000)] + [rnd.randrange(10**12, 2 * 10**12) for _ in range(1_000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v long")
+    bucketed = df.withColumn("b", ordered.balanced_bucket(df, F.col("v"), 500, min_buckets=1)).collect()
+    sizes = {}
+    for r in bucketed:
+        sizes[r["b"]] = sizes.get(r["b"], 0) + 1
+    assert len(sizes) > 15 and max(sizes.values()) < 1_000
+    in_order = [r["b"] for r in sorted(bucketed, key=lambda r: -1 if r["v"] is None else r["v"])]
+    assert in_order == sorted(in_order)
+
+
+def test_running_sum_of_one_group_holding_every_key(spark):
+    rnd = random.Random(4)
+    rows = [(0, k, rnd.choice([None, rnd.randrange(100)])) for k in [None, *rnd.sample(range(-500, 500), 300)]] + [(1, 5, 7), (1, -600, 2)]
+    df = spark.createDataFrame(rows, "g long, k long, v long")
+    got = {(r["g"], r["k"]): r["s"] for r in ordered.running_sum_global(df, "v", "g", "k", "s", slice_bits=4).collect()}
+    total = 0
+    for g, k, v in sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or 0)):
+        total += v or 0
+        assert got[(g, k)] == total
+
+
 def test_fixture_out_of_order_batch_forms(spark):
     """The out-of-order example: clamped windows, and windows with late rows dropped."""
     base = dt.datetime(2026, 1, 1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import event_time, sinks, sources, state
+from rivulet.streaming import ordered as stream_ordered
 
 BASE = dt.datetime(2026, 1, 1)
 # Invented out-of-order orders: (seq, user, create_time, money); the last row closes windows.
@@ -55,7 +56,8 @@ def test_running_totals_survive_restart(spark, scratch, value_state):
         orders = sources.order_stream(spark, src, max_files=1)
         event_time.annotate_arrivals(orders, f"{scratch}/ann", f"{scratch}/ck1")
         event_time.closed_windows_running(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/ck2", value_state=value_state)
-        return sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("window_start", "user_id", "running_total").collect())
+        table, total = ("t", "running_total") if value_state else ("t/rows", "key_total")
+        return sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{table}").select("window_start", "user_id", total).collect())
 
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider, None)
@@ -97,11 +99,38 @@ def test_sliding_count_window_across_batches(spark, scratch):
     for i, ws in enumerate(batches):
         spark.createDataFrame([(w,) for w in ws], "word string").coalesce(1).write.parquet(f"{src}/part={i}")
     words = sources.file_stream(spark, src, spark.createDataFrame([], "word string").schema, max_files=1)
-    sinks.append_table(state.sliding_count_window(words, "word", 5), f"{scratch}/t", f"{scratch}/ck")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("word", "n").collect())
+    stream_ordered.sliding_count_window(words, f"{scratch}/t", f"{scratch}/ck", "word", 5)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t/rows").select("word", "n").collect())
     assert got == sorted([("a", 1), ("a", 2), ("a", 3), ("a", 4), ("a", 5), ("a", 5), ("b", 1), ("b", 2)])
 
 
+@pytest.mark.parametrize(("size", "slide"), [(1, 1), (3, 2), (4, 7)])
+def test_sliding_count_window_matches_a_plain_count(spark, scratch, size, slide):
+    batches = [["a"] * 5 + [None], ["b", "a", None], ["a"] * 9 + ["b"]]
+    for i, ws in enumerate(batches):
+        spark.createDataFrame([(w,) for w in ws], "word string").coalesce(1).write.parquet(f"{scratch}/words/part={i}")
+    words = sources.file_stream(spark, f"{scratch}/words", spark.createDataFrame([], "word string").schema, max_files=1)
+    stream_ordered.sliding_count_window(words, f"{scratch}/t", f"{scratch}/ck", "word", size, slide, snapshot_every=2)
+    seen, expected = {}, []
+    for word in sum(batches, []):
+        seen[word] = seen.get(word, 0) + 1
+        if seen[word] % slide == 0:
+            expected.append((word, min(seen[word], size)))
+    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/t/rows").select("word", "n").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_file_of_earlier_arrivals_fails(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    land(spark, src, EXAMPLE[4:6], "b00")
+    land(spark, src, EXAMPLE[:2], "b01")
+    with pytest.raises(Exception, match="order of their records"):
+        event_time.annotate_arrivals(sources.order_stream(spark, src, max_files=1), f"{scratch}/ann", f"{scratch}/ck1")
+    with pytest.raises(Exception, match="order of their records"):
+        stream_ordered.clamp_per_feed(sources.order_stream(spark, src, max_files=1), f"{scratch}/clamp", f"{scratch}/ck2")
+
+
 def test_first_per_key_stream_keeps_first_arrival(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
@@ -138,8 +167,8 @@ def test_sliding_count_window_hot_word(spark, scratch):
     src = os.path.join(scratch, "hot")
     spark.createDataFrame([("hot",)] * 10_000 + [("cold",)] * 3, "word string").repartition(4).write.parquet(src)
     words = sources.file_stream(spark, src, spark.createDataFrame([], "word string").schema)
-    sinks.append_table(state.sliding_count_window(words, "word", 5), f"{scratch}/t", f"{scratch}/ck")
-    got = {tuple(r[:2]): r[2] for r in spark.read.parquet(f"{scratch}/t").groupBy("word", "n").count().collect()}
+    stream_ordered.sliding_count_window(words, f"{scratch}/t", f"{scratch}/ck", "word", 5)
+    got = {tuple(r[:2]): r[2] for r in spark.read.parquet(f"{scratch}/t/rows").groupBy("word", "n").count().collect()}
     assert got == {("hot", 1): 1, ("hot", 2): 1, ("hot", 3): 1, ("hot", 4): 1, ("hot", 5): 9_996, ("cold", 1): 1, ("cold", 2): 1, ("cold", 3): 1}
 
 
@@ -148,7 +177,6 @@ def test_stream_clamp_and_last_five_match_batch(spark, scratch):
     from test_ordered import make_orders
 
     from rivulet.operators import ordered as batch_ordered
-    from rivulet.streaming import ordered as stream_ordered
 
     df, rows = make_orders(spark, n=300, seed=11)
     src = os.path.join(scratch, "src")
@@ -209,8 +237,6 @@ def test_upsert_compaction_keeps_the_table(spark, scratch):
 
 
 def test_running_total_all_users_stream(spark, scratch):
-    from rivulet.streaming import ordered as stream_ordered
-
     src = os.path.join(scratch, "src")
     os.makedirs(src)
     for i, row in enumerate(EXAMPLE):
@@ -219,8 +245,8 @@ def test_running_total_all_users_stream(spark, scratch):
     event_time.annotate_arrivals(orders, f"{scratch}/ann", f"{scratch}/ck1")
     event_time.closed_windows(spark, f"{scratch}/ann", f"{scratch}/t", f"{scratch}/ck2", clamped=True)
     windows = spark.readStream.schema(event_time.WINDOW_TOTALS).parquet(f"{scratch}/t")
-    stream_ordered.running_total_all_keys(windows, f"{scratch}/all", f"{scratch}/ck3")
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/all/rows").select("window_start", "user_id", "running_total").collect())
+    stream_ordered.running_totals(windows, f"{scratch}/all", f"{scratch}/ck3")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/all/rows").select("window_start", "user_id", "all_total").collect())
     assert got == [(0, 0, 10), (0, 1, 30), (5000, 0, 100), (5000, 1, 150), (10000, 0, 210), (10000, 1, 280)]
 
 
@@ -296,15 +322,16 @@ def test_replayed_batch_keeps_outputs_once(spark, scratch):
     assert got == [0, 1, 2]
 
 
-def test_running_total_stream_over_window_files(spark, scratch):
-    """The applyInPandasWithState form of per-user running totals, across two micro-batches."""
+@pytest.mark.parametrize("every", [1, 100])
+def test_running_totals_over_window_files(spark, scratch, every):
+    """Per-user running totals across two micro-batches, carried by snapshot or by deltas."""
     src = os.path.join(scratch, "windows")
     batches = [[(0, 0, 50), (0, 1, 20), (0, None, 5)], [(5000, 0, 30), (5000, 1, 50), (5000, None, 1), (10000, 0, 60)]]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, event_time.WINDOW_TOTALS).coalesce(1).write.parquet(f"{src}/part={i}")
     windows = sources.file_stream(spark, src, event_time.WINDOW_TOTALS, max_files=1)
-    sinks.append_table(state.running_total_stream(windows, "user_id", "window_start", "total"), f"{scratch}/t", f"{scratch}/ck")
-    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("window_start", "user_id", "running_total").collect()), key=str)
+    stream_ordered.running_totals(windows, f"{scratch}/t", f"{scratch}/ck", snapshot_every=every)
+    got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/t/rows").select("window_start", "user_id", "key_total").collect()), key=str)
     assert got == sorted([(0, 0, 50), (0, 1, 20), (0, None, 5), (5000, 0, 80), (5000, 1, 70), (5000, None, 6), (10000, 0, 140)], key=str)
 
 
