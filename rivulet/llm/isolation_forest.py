@@ -76,10 +76,15 @@ class IsolationForest:
 def fit(measured: DataFrame) -> IsolationForest:
     """Grow a forest from rows spread evenly over the table by a hash of their id.
 
-    The driver gets ``TREES * TREE_ROWS`` short rows of numbers, whatever the table's size.
+    The forest takes the ``TREES * TREE_ROWS`` rows of the lowest hashes.  Ordering under a limit
+    sends that many rows of every partition to the driver, so a bound on the hash first
+    leaves about twice as many rows in all, whatever the table's size.
     """
+    wanted = TREES * TREE_ROWS
     order = F.xxhash64(F.col("doc_id").cast("string"))
-    rows = measured.orderBy(order, "doc_id").limit(TREES * TREE_ROWS).select(*(c.alias(n) for n, c in shares().items()))
+    share = min(1.0, 2 * wanted / max(measured.count(), 1))
+    low = measured.where(order <= F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1)))
+    rows = low.orderBy(order, "doc_id").limit(wanted).select(*(c.alias(n) for n, c in shares().items()))
     return IsolationForest(rows.toPandas().to_numpy(dtype=float).reshape(-1, len(shares())))
 
 

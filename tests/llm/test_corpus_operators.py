@@ -176,6 +176,18 @@ def test_classifier_learns_and_forest_finds_outliers(spark):
     assert scored.orderBy(F.desc("anomaly")).first().doc_id == 1000
 
 
+def test_forest_grows_from_the_lowest_hashes_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(isolation_forest, "TREES", 2)
+    monkeypatch.setattr(isolation_forest, "TREE_ROWS", 100)
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.array_repeat(F.lit("ab"), (F.col("id") % 97).cast("int"))).alias("text"))
+    measured = statistics.add_statistics(rows, keep=["doc_id"]).cache()
+    taken = []
+    monkeypatch.setattr(isolation_forest, "IsolationForest", lambda found: taken.extend(found.tolist()))
+    isolation_forest.fit(measured)
+    first = measured.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(200)
+    assert taken == [list(r) for r in first.select(*statistics.shares().values()).collect()]
+
+
 def test_html_keeps_layout_and_hides_the_hidden():
     page = "<title>t</title><p>a<p>b<ul><li>one<li>two</ul><table><td>x<td>y<tr><td>long<td>z</table><div hidden>no<p>no</div>end &amp;"
     assert html_text.render(page) == "a\n\nb\n\n- one\n- two\n\nx     y\nlong  z\n\nend &"
