@@ -225,7 +225,7 @@ def order_sql_window_stats(spark: SparkSession, folder: str, run_dir: str | None
 
 
 def order_running_total_per_user(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """After each closed window, the user's total so far, kept in streaming state."""
+    """After each closed window, the user's total so far, carried between micro-batches."""
     run_dir = _annotated(spark, folder, "order_running_total_per_user", run_dir)
     event_time.closed_windows_running(spark, f"{run_dir}/annotated", f"{run_dir}/table", f"{run_dir}/checkpoint")
     return _running_totals(spark, run_dir).select("window_start", "user_id", F.col("key_total").alias("running_total"))
