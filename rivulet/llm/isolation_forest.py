@@ -127,7 +127,8 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     measured = stored(add_statistics(documents, keep=["doc_id"]), "statistics")
     scored = stored(add_anomaly(measured, fit(measured)), "anomaly")
-    cut = calibrate(scored, spark.read.parquet(f"{folder}/labels.parquet"))
+    # Good documents that the base rules drop anyway are the oddest, and would use up the allowance.
+    cut = calibrate(scored.where(~base_failed()), spark.read.parquet(f"{folder}/labels.parquet"))
     counts = [F.col(f"{COLUMN}.{n}").alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return scored.select(
         "doc_id",

@@ -188,6 +188,19 @@ def test_forest_grows_from_the_lowest_hashes_of_a_large_table(spark, monkeypatch
     assert taken == [list(r) for r in first.select(*statistics.shares().values()).collect()]
 
 
+def test_forest_cut_ignores_documents_that_the_base_rules_drop(spark, tmp_path):
+    rng = random.Random(4)
+    text = lambda n, mark="": " ".join(f"w{rng.randrange(500)}{mark}" for _ in range(n))
+    # Made-up documents: usual ones, good ones too short for the base rules, and poor ones full of marks.
+    rows = [(i, text(rng.randrange(80, 120)), 1) for i in range(900)]
+    rows += [(i, "!1# " * 2, 1) for i in range(900, 950)] + [(i, text(80, "!?#7"), 0) for i in range(950, 960)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    frame.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    frame.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in isolation_forest.judged_documents(spark, str(tmp_path)).where("kept").collect()}
+    assert not kept & set(range(900, 960)) and len(kept) >= 898
+
+
 def test_html_keeps_layout_and_hides_the_hidden():
     page = "<title>t</title><p>a<p>b<ul><li>one<li>two</ul><table><td>x<td>y<tr><td>long<td>z</table><div hidden>no<p>no</div>end &amp;"
     assert html_text.render(page) == "a\n\nb\n\n- one\n- two\n\nx     y\nlong  z\n\nend &"
