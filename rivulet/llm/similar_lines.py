@@ -21,8 +21,8 @@ from rivulet.llm.near_duplicates import GROUP_BLOCK, in_blocks, shared_counts, w
 from rivulet.llm.tables import stored, with_ids
 from rivulet.llm.words import Words, mix, pieces
 
-# Shorter lines (in distinct words) are left alone: headings and set phrases repeat for good reason.
-LEAST_WORDS = 5
+# Shorter lines (in distinct words) are only 80% alike if their words are the same, which their keys tell.
+LEAST_UNEQUAL = 4
 # Words are counted in a table of this many places, so its size never grows with the corpus.
 PLACES, SLICES = 1 << 20, 64
 # A word's lines are compared in blocks of about this many.
@@ -68,7 +68,7 @@ def rarity(counts: np.ndarray) -> np.ndarray:
 
 
 def line_sets(words: Words, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lines with at least ``LEAST_WORDS`` distinct words.
+    """All lines with a word.
 
     Returns text and number of each line, and all lines' distinct words, rarest first, with
     the offsets of each line's words.  A word is its count's step and 56 bits of its hash.
@@ -84,9 +84,7 @@ def line_sets(words: Words, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     token, group, text, number = token[order], group[order], text[order], number[order]
     fresh = np.ones(len(token), dtype=bool)
     fresh[1:] = (token[1:] != token[:-1]) | (group[1:] != group[:-1])
-    size = np.bincount(group[fresh]) if len(group) else np.zeros(0, dtype=np.int64)
-    long = size[group] >= LEAST_WORDS if len(group) else np.zeros(0, dtype=bool)
-    token, group, text, number = (x[fresh & long] for x in (token, group, text, number))
+    token, group, text, number = (x[fresh] for x in (token, group, text, number))
     start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, dtype=np.int64)
     return text[start], number[start], token, np.append(start, len(token)).astype(np.int64)
 
@@ -97,7 +95,7 @@ def line_keys(token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def lines(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """``(doc_id, line_no, line_key)`` of every line that takes part."""
+    """``(doc_id, line_no, line_key)`` of every line with a word."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,8 +144,9 @@ def rare_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
                 size, key = np.diff(offsets), line_keys(token, offsets)
                 new = np.zeros(len(key), dtype=bool)
                 new[np.unique(key, return_index=True)[1]] = True
+                new &= size >= LEAST_UNEQUAL
                 new &= np.fromiter((k not in seen for k in key.tolist()), dtype=bool, count=len(key))
-                seen.update(key.tolist())
+                seen.update(key[new].tolist())
                 place = np.arange(len(token)) - np.repeat(offsets[:-1], size)
                 chosen = place < np.repeat(np.where(new, size - needed(size) + 1, 0), size)
                 row = np.repeat(np.arange(len(size)), size)[chosen]
@@ -199,8 +198,8 @@ def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, equal or at least 80% alike.
 
-    Lines count from 0.  Lines of fewer than five distinct words, null and empty texts and
-    rows without ``doc_id`` have none.  Lines are judged against all earlier lines of the
+    Lines count from 0.  Lines without words, null and empty texts and rows without
+    ``doc_id`` have none.  Lines are judged against all earlier lines of the
     input, removed or not, so the result does not depend on the order of work.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -83,7 +83,7 @@ def test_near_duplicates_match_all_pairs(docs, none, texts):
 
 def test_repeated_lines_match_all_pairs(docs, none, texts):
     lines = [(i, k, frozenset(words(x))) for i, t in texts.items() for k, x in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 5]
+    lines = [x for x in lines if x[2]]
     by_word = {}
     for at, line in enumerate(lines):
         for w in line[2]:
@@ -99,6 +99,13 @@ def test_repeated_lines_match_all_pairs(docs, none, texts):
     assert left.columns == docs.columns and {3, 4, 5} <= {r.doc_id for r in left.collect()}
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "Menu\nRead more\n吾輩は猫である\na b c d"), (2, "Read more\nRead less\n\n吾輩は猫である"), (3, "a b c d e\nMenu\na b c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in similar_lines.repeated_lines(frame).collect()} == {(2, 0), (2, 3), (3, 0), (3, 1)}
+    assert {r.doc_id: r.text for r in similar_lines.deduplicated(frame).collect()} == {1: rows[0][1], 2: "Read less\n", 3: "a b c"}
+
+
 def test_shared_passages_match_window_search(docs, none, texts):
     first, removed, kept = {}, {}, {}
     for i, t in texts.items():
