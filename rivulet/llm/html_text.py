@@ -14,8 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-UNSEEN = {"head", "script", "style", "template", "noscript", "title", "svg", "select", "datalist"}
+ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>][^\s>]*+)))?")
+UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist"}
+# Parts of a drawing that are not drawn themselves.
+UNDRAWN = {"desc", "metadata", "defs", "symbol", "clippath", "mask", "marker", "pattern"}
+# All that can stand in a head; any other tag, and text, ends it.
+HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title", "head", "html"}
 RAW = {"script", "style", "title", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Blocks by the line breaks around them.
@@ -25,6 +29,21 @@ BLOCKS |= dict.fromkeys(["div", "article", "section", "header", "footer", "nav",
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
 ENDS |= {"td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}), "body": ({"head"}, set())}
 ENDS |= {name: ({"p"}, {"table", "td", "th", "li"}) for name in BLOCKS if name not in ENDS}
+ENDS |= {"option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option"}, {"select"})}
+# Choices and a drawing's texts stand apart, but end no paragraph.
+BLOCKS |= {"select": 1, "option": 1, "text": 1}
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes hide it: by the name ``hidden``, or by its own style."""
+    if not re.search("hidden|none", attributes, re.I):
+        return False
+    given: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        given.setdefault(name.lower(), unescape("".join(values)))
+    rules = (rule.partition(":") for rule in given.get("style", "").lower().split(";"))
+    style = {name.strip(): value.replace("!important", "").strip() for name, _, value in rules}
+    return style.get("display", "none" if "hidden" in given else "") == "none" or style.get("visibility") == "hidden"
 
 
 class Canvas:
@@ -59,11 +78,13 @@ def build(html: str) -> Iterator[tuple[str, str, str]]:
     at = 0
     while at < len(html):
         found = TAG.search(html, at)
+        text = html[at : found.start() if found else len(html)]
+        if text:
+            if stack and stack[-1] == "head" and text.strip(" \t\n\f\r"):
+                yield "close", stack.pop(), ""
+            yield "text", text, ""
         if found is None:
-            yield "text", html[at:], ""
             break
-        if found.start() > at:
-            yield "text", html[at : found.start()], ""
         at, name = found.end(), (found[2] or "").lower()
         if not name:
             continue
@@ -74,6 +95,8 @@ def build(html: str) -> Iterator[tuple[str, str, str]]:
                     if top == name:
                         break
             continue
+        if stack and stack[-1] == "head" and name not in HEAD:
+            yield "close", stack.pop(), ""
         ended, fences = ENDS.get(name, (set(), set()))
         reach = next((k for k in range(len(stack) - 1, -1, -1) if stack[k] in ended | fences), -1)
         if reach >= 0 and stack[reach] in ended:
@@ -83,7 +106,7 @@ def build(html: str) -> Iterator[tuple[str, str, str]]:
             stack.append("tr")
             yield "open", "tr", ""
         yield "open", name, found[3]
-        if name in VOID:
+        if name in VOID or (found[3].endswith("/") and (name == "svg" or "svg" in stack)):
             yield "close", name, ""
             continue
         stack.append(name)
@@ -101,15 +124,16 @@ def render(html: str | None) -> str:
     page = [Canvas()]
     tables: list[list[list[str]]] = []
     lists: list[int | None] = []
-    hidden, pre = 0, 0
+    hidden, pre, drawings = 0, 0, 0
     for event, name, attributes in build(html or ""):
         if event == "text":
             if not hidden:
                 page[-1].write(unescape(name), plain=not pre)
         elif event == "open":
-            if hidden or name in UNSEEN or HIDDEN.search(attributes):
+            if hidden or name in UNSEEN or (drawings and name in UNDRAWN) or is_hidden(attributes):
                 hidden += 1
                 continue
+            drawings += name == "svg"
             page[-1].stop(BLOCKS.get(name, 0)) if name in BLOCKS else None
             pre += name == "pre"
             if name == "br":
@@ -138,6 +162,7 @@ def render(html: str | None) -> str:
             elif name in ("ul", "ol") and lists:
                 lists.pop()
             pre -= name == "pre"
+            drawings -= name == "svg"
             if name in BLOCKS:
                 page[-1].stop(BLOCKS[name])
     return page[0].text()

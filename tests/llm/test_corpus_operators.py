@@ -214,6 +214,18 @@ def test_html_keeps_layout_and_hides_the_hidden():
     assert [html_text.render(x) for x in (None, "", "<", "</p>", "<div><!-- x")] == ["", "", "<", "", ""]
 
 
+def test_html_shows_all_that_a_browser_shows():
+    shown = {
+        '<p title="The hidden cost of tea">a</p><p class="menu hidden md:flex">b</p>': "a\n\nb",
+        "<p title='display:none'>a<p style='color:red; DISPLAY : none'>b<p hidden=''>c<p data-x=1 hidden>d<p style=display:none>e": "a",
+        "<html><head><title>t</title><meta charset=utf-8><h1>a</h1>b": "a\n\nb",
+        "<head><title>t</title><script>x</script> a <b>b</b>": "a b",
+        "<p>a <svg><title>t</title><defs><text>no</text></defs><path d='M0'/><text x=1>b</text><text>c</text></svg> d": "a\nb\nc\nd",
+        "a<select><option>b<option selected>c</select>d": "a\nb\nc\nd",
+    }
+    assert {page: html_text.render(page) for page in shown} == shown
+
+
 def test_licenses_are_stated_or_inherited(spark):
     rows = [("r/LICENSE", "Released under the MIT License."), ("r/a/b.txt", "text"), ("r/c.txt", "x\nLicensed under the Apache License, Version 2.0."), ("q/d.txt", None), (None, "x")]
     got = {r.path: (r.license, r.license_path) for r in license_scan.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
