@@ -1,6 +1,7 @@
 """Benchmark decontamination: find benchmark items that documents repeat, word for word or nearly.
 
-A document is compared with an item through windows of the item's own length.  Windows
+A document is compared with an item through windows of the item's own length, or as a whole
+if it is shorter than the item.  Windows
 with too few of the benchmark's shingles cannot be similar enough and are left out; the
 others get a SimHash fingerprint.  Fingerprints are cut into one block more than the
 allowed Hamming distance, so that any two within the distance agree on a block: an equality
@@ -38,9 +39,9 @@ def shingled(df: DataFrame, text: str = "text") -> DataFrame:
     return held.withColumn("shingles", F.transform(starts, gram)).drop("words")
 
 
-def least_common(size: Column) -> Column:
-    """Shingles that two windows of ``size`` shingles must share to be similar enough."""
-    return F.ceil(size * 2 * ALIKE[0] / (ALIKE[0] + ALIKE[1])).cast("int")
+def least_common(size: Column, width: Column) -> Column:
+    """Shingles that an item of ``size`` and a window of ``width`` shingles must share to be similar enough."""
+    return F.ceil((size + width) * ALIKE[0] / (ALIKE[0] + ALIKE[1])).cast("int")
 
 
 def fingerprinted(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,18 +80,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(items, "item-shingles").where(F.size("shingles") > 0).withColumn("size", F.size("shingles"))
     known = items.select("size", F.explode("shingles").alias("shingle")).distinct()
 
-    found = shingled(documents).select("doc_id", "version", F.posexplode_outer("shingles").alias("at", "shingle")).join(known, "shingle")
-    places = found.groupBy("doc_id", "version", "size").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    measured = shingled(documents).withColumn("length", F.size("shingles"))
+    found = measured.select("doc_id", "version", "length", F.posexplode_outer("shingles").alias("at", "shingle")).join(known, "shingle")
+    places = found.groupBy("doc_id", "version", "length", "size").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    places = places.withColumn("width", F.least("length", "size"))
     # The window from a place on holds enough known shingles if the last one needed is near enough.
-    last = lambda i: F.get("places", i + least_common(F.col("size")) - 1)
+    least = least_common(F.col("size"), F.col("width"))
+    last = lambda i: F.get("places", i + least - 1)
     full = F.transform("places", lambda p, i: F.when(last(i) < p + F.col("size"), p))
-    starts = places.select("doc_id", "version", "size", F.explode_outer(full).alias("start")).where("start is not null")
-    wanted = stored(starts.groupBy("doc_id", "version").agg(F.collect_list(F.struct("size", "start")).alias("wanted")), "leak-places")
+    whole = F.array(F.when(F.size("places") >= least, F.lit(0)))
+    full = F.when(F.col("length") < F.col("size"), whole).otherwise(full)
+    starts = places.select("doc_id", "version", "size", "width", F.explode_outer(full).alias("start")).where("start is not null")
+    wanted = stored(starts.groupBy("doc_id", "version").agg(F.collect_list(F.struct("size", "width", "start")).alias("wanted")), "leak-places")
 
     texts = documents.join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
     window = shingled(texts).select("doc_id", "version", "shingles", F.explode("wanted").alias("window"))
     window = window.select("doc_id", "version", "window.*", F.expr("slice(shingles, window.start + 1, window.size)").alias("shingles"))
-    windows = stored(fingerprinted(window, ["doc_id", "version", "size", "start"]), "window-prints")
+    windows = stored(fingerprinted(window, ["doc_id", "version", "size", "width", "start"]), "window-prints")
     prints = stored(fingerprinted(items, ["item_id", "item", "size"]), "item-prints").withColumnsRenamed({"shingles": "item_shingles", "fingerprint": "item_print"})
     prints = prints.select("*", F.col("item_print").alias("fingerprint"))
 
@@ -103,9 +109,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     edges = [k * BITS // (RADIUS + 1) for k in range(RADIUS + 2)]
     first = F.coalesce(*(F.when(agreed(k, a, b), F.lit(k)) for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))))
     pairs = near.where(F.col("block.number") == first).withColumn("common", common_weight("shingles", "item_shingles"))
-    similar = pairs.where(F.col("common") >= least_common(F.col("size")))
-    similarity = (F.col("common") / (2 * F.col("size") - F.col("common"))).alias("similarity")
-    best = similar.select("doc_id", "item_id", similarity, F.col("start").alias("start_word"), (F.col("size") + SHINGLE_WORDS - 1).alias("n_words"))
+    similar = pairs.where(F.col("common") >= least_common(F.col("size"), F.col("width")))
+    similarity = (F.col("common") / (F.col("size") + F.col("width") - F.col("common"))).alias("similarity")
+    best = similar.select("doc_id", "item_id", similarity, F.col("start").alias("start_word"), (F.col("width") + SHINGLE_WORDS - 1).alias("n_words"))
     top = F.max(F.struct("similarity", (-F.col("start_word")).alias("back"), "n_words")).alias("top")
     return best.groupBy("doc_id", "item_id").agg(top).select(
         "doc_id", "item_id", "top.similarity", (-F.col("top.back")).alias("start_word"), "top.n_words"

@@ -129,15 +129,24 @@ def test_benchmark_leaks_match_sliding_windows(spark, docs, none, texts):
     for i, t in texts.items():
         for item, x in items.items():
             want, have = grams(x, 5), grams(t, 5)
-            for k in range(len(have) - len(want) + 1) if want and set(want) & set(have) else ():
-                n = sum((Counter(want) & Counter(have[k : k + len(want)])).values())
-                if 9 * n >= 8 * len(want):
-                    expected[i, item] = max(expected.get((i, item), 0), n / (2 * len(want) - n))
+            width = min(len(want), len(have))
+            for k in range(len(have) - width + 1) if want and set(want) & set(have) else ():
+                n = sum((Counter(want) & Counter(have[k : k + width])).values())
+                if 9 * n >= 4 * (len(want) + width):
+                    expected[i, item] = max(expected.get((i, item), 0), n / (len(want) + width - n))
     got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks.leaks(docs, benchmark).collect()}
     assert got == pytest.approx(expected) and (0, 1) in got and (0, 2) in got
     assert benchmark_leaks.leaks(none, benchmark).count() == 0
 
 
+def test_documents_shorter_than_the_item_leak_too(spark):
+    item = [f"w{k}" for k in range(44)]
+    rows = [(1, " ".join(item[:38])), (2, " ".join(item[:35])), (3, " ".join([*item, "more"]))]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.similarity, r.start_word, r.n_words) for r in benchmark_leaks.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert got == {1: (34 / 40, 0, 38), 3: (1.0, 0, 44)}
+
+
 def test_byte_pairs_match_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
 
