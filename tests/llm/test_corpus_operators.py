@@ -241,6 +241,15 @@ def test_licenses_are_stated_or_inherited(spark):
     assert got == {"r/LICENSE": ("MIT", "r/LICENSE"), "r/a/b.txt": ("MIT", "r/LICENSE"), "r/c.txt": ("Apache-2.0", "r/c.txt"), "q/d.txt": (None, None)}
 
 
+def test_whole_licenses_and_wrapped_headers_are_told_apart(spark):
+    whole = {name: text for name, text in reversed(license_scan.known_texts()) if len(text) > 600}
+    rows = [(f"{name}/LICENSE", f"Copyright 2020 A. Author\n\n{text}") for name, text in whole.items()]
+    header = "# This Source Code Form is subject to the terms of the Mozilla\n# Public License, v. 2.0. If a copy of the MPL was not\n# distributed with this file, You can obtain one at\n# http://mozilla.org/MPL/2.0/.\n\nx = 1\n"
+    rows.append(("MPL-2.0/a.py", header))
+    got = {r.path: r.license for r in license_scan.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: path.split("/")[0] for path, _ in rows} and {"ISC", "BSD-2-Clause", "AGPL-3.0", "GPL-2.0"} <= whole.keys()
+
+
 def test_transcripts_come_back_in_turns(spark):
     model = transcripts.fit(spark.createDataFrame([], "text string, starts array<struct<line:int,role:string>>"))
     # A made-up exchange.
