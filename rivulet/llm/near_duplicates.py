@@ -68,7 +68,10 @@ def least_matches() -> dict[int, int]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document with words: its set's key (equal for equal sets), band keys and a byte of each MinHash value."""
+    """Per document with words: its set's key (equal for equal sets), band keys and the lowest byte of each MinHash value.
+
+    Least values over many shingles are small, so their upper bytes would be alike in all long texts.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +87,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 ids.append(doc)
                 keys.append(np.array([shingles.sum(), mix(shingles).sum()], dtype=np.uint64).tobytes())
                 bands.append(key.view(np.int64))
-                bytes_.append((values >> np.uint32(24)).astype(np.uint8).tobytes())
+                bytes_.append((values & np.uint32(0xFF)).astype(np.uint8).tobytes())
             flat = np.concatenate(bands) if bands else np.zeros(0, dtype=np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * BANDS, pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays(

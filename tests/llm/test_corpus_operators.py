@@ -81,6 +81,12 @@ def test_near_duplicates_match_all_pairs(docs, none, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(least.values())
 
 
+def test_signatures_of_unrelated_long_texts_differ(spark):
+    rows = [(k, " ".join(f"{k}w{n}" for n in range(1000))) for k in range(2)]
+    a, b = (r.signature for r in near_duplicates.signatures(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert len(a) == len(b) == near_duplicates.VALUES and sum(x == y for x, y in zip(a, b, strict=True)) < 10
+
+
 def test_repeated_lines_match_all_pairs(docs, none, texts):
     lines = [(i, k, frozenset(words(x))) for i, t in texts.items() for k, x in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if x[2]]
