@@ -304,6 +304,17 @@ SELECT feed, feed_offset, arrival_time, order_id, user_id, money, create_time FR
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrival_time, feed, feed_offset) = 1
 """
 
+COUNTED_ORDERS_SQL = f"SELECT * FROM ({FIRST_ARRIVAL_PER_ORDER_SQL}) WHERE user_id IS NOT NULL"
+
+TOP_SPENDERS_SQL = f"""
+WITH totals AS (
+  SELECT create_time // 60000 * 60000 AS window_start, user_id, count(*) AS orders, coalesce(sum(money), 0)::BIGINT AS total
+  FROM ({COUNTED_ORDERS_SQL}) GROUP BY ALL
+)
+SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY total DESC, user_id)::INT AS place, user_id, orders, total
+FROM totals QUALIFY place <= 10
+"""
+
 BIG_ORDERS_SQL = "SELECT feed, feed_offset, user_id, money FROM order_events WHERE money > 5000"
 
 ORDERS_WITH_EVENT_TIME_SQL = """

@@ -15,13 +15,13 @@ For a job that never stops, the functions in ``rivulet.streaming`` take a trigge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
 
 from rivulet.functions.text import tokens
-from rivulet.operators import event_time as batch_event_time
+from rivulet.operators import event_time as event_time_windows
 from rivulet.operators.ordered import ARRIVAL_ORDER
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import ORDER_EVENTS
@@ -46,13 +46,13 @@ def _append_and_read(spark: SparkSession, stream: DataFrame, name: str, run_dir:
     return spark.read.schema(stream.schema).parquet(f"{run_dir}/table")
 
 
-def _upsert_and_read(
-    spark: SparkSession, stream: DataFrame, name: str, keys: list[str], run_dir: str | None, trigger: dict | None = None
+def _keep_and_read(
+    spark: SparkSession, stream: DataFrame, name: str, keys: list[str], run_dir: str | None, trigger: dict | None = None,
+    part: Column | None = None,
 ) -> DataFrame:
     run_dir = run_dir or new_run_dir(spark, name)
-    sinks.upsert_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint", trigger, keys=keys)
-    values = [c for c in stream.columns if c not in keys]
-    return sinks.read_upserted(spark, f"{run_dir}/table", keys, values, stream.schema)
+    sinks.keyed_table(stream, f"{run_dir}/table", f"{run_dir}/checkpoint", keys, trigger, part=part)
+    return sinks.read_keyed(spark, f"{run_dir}/table", stream.schema)
 
 
 def stream_order_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def user_totals_restartable(spark: SparkSession, folder: str, run_dir: str | Non
     totals = _orders(spark, folder).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
     )
-    return _upsert_and_read(spark, totals, "user_totals_restartable", ["user_id"], run_dir, CHECKPOINT_TRIGGER)
+    return _keep_and_read(spark, totals, "user_totals_restartable", ["user_id"], run_dir, CHECKPOINT_TRIGGER)
 
 
 def order_checkpoint_totals(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -90,7 +90,8 @@ def order_checkpoint_totals(spark: SparkSession, folder: str, run_dir: str | Non
         .agg(F.coalesce(F.sum("money"), F.lit(0)).alias("total"))
         .select(F.col("window.start").alias("window_start"), "user_id", "total")
     )
-    table = _upsert_and_read(spark, windows, "order_checkpoint_totals", ["window_start", "user_id"], run_dir, CHECKPOINT_TRIGGER)
+    table = _keep_and_read(spark, windows, "order_checkpoint_totals", ["window_start", "user_id"], run_dir, CHECKPOINT_TRIGGER,
+                           part=F.unix_seconds(F.date_trunc("minute", "window_start")))
     w = W.partitionBy("user_id").orderBy("window_start").rowsBetween(W.unboundedPreceding, W.currentRow)
     return table.withColumn("running_total", F.sum("total").over(w))
 
@@ -99,10 +100,11 @@ def window_totals_upsert(spark: SparkSession, folder: str, run_dir: str | None =
     """Per user 5-second event-time window totals, merged by key into a table each micro-batch."""
     windows = (
         _orders(spark, folder)
-        .groupBy(batch_event_time.window_start_ms(F.col("create_time")).alias("window_start"), "user_id")
+        .groupBy(event_time_windows.window_start_ms(F.col("create_time")).alias("window_start"), "user_id")
         .agg(F.sum("money").alias("total"))
     )
-    return _upsert_and_read(spark, windows, "window_totals_upsert", ["window_start", "user_id"], run_dir)
+    minute = F.floor(F.col("window_start") / 60_000)
+    return _keep_and_read(spark, windows, "window_totals_upsert", ["window_start", "user_id"], run_dir, part=minute)
 
 
 def _first_arrivals_table(spark: SparkSession, folder: str, run_dir: str) -> str:
@@ -119,22 +121,56 @@ def order_dedup_stream(spark: SparkSession, folder: str, run_dir: str | None = N
 
 
 def user_totals_exactly_once(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Per user totals counting each order id once (its first arrival), upserted into a table.
+    """Per user totals counting each order id once (its first arrival), kept in a table.
 
-    Two streams: the first keeps each order id's first arrival in a streaming aggregation
-    and appends it once to a table; the second reads that table as a stream and keeps
-    per-user count and total, upserted by key each micro-batch.
+    Spark's state holds the order ids seen.  Each micro-batch adds up its new orders by user
+    and adds them to the table, which holds one row per user.
     """
     run_dir = run_dir or new_run_dir(spark, "user_totals_exactly_once")
-    table = _first_arrivals_table(spark, folder, run_dir)
-    totals = (
-        spark.readStream.schema(ORDER_EVENTS)
-        .parquet(table)
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("money"), F.lit(0)).alias("total"))
+    totals = lambda batch: sinks.new_keys(batch).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
+    )
+    firsts = state.first_arrivals(_orders(spark, folder), "order_id", ARRIVAL_ORDER)
+    sinks.keyed_table(firsts, f"{run_dir}/table", f"{run_dir}/checkpoint", ["user_id"], rows=totals, added=True)
+    return sinks.read_keyed(spark, f"{run_dir}/table", "user_id long, orders long, total long")
+
+
+TOP_SPENDERS = "window_start long, place int, user_id long, orders long, total long"
+
+
+def top_spenders_per_minute(
+    spark: SparkSession, folder: str, run_dir: str | None = None, until_stopped: bool = False, top: int = 10
+) -> DataFrame:
+    """Each minute's ten highest-spending users, kept current in a table while orders arrive.
+
+    Every order id counts once.  A micro-batch adds its new orders to the totals per minute and
+    user, then ranks the minutes it touched anew, so a late order moves its minute's ranking.
+    The call ends once the present input is used up, or runs until its query is stopped with
+    ``until_stopped``; the ranking is then read from ``run_dir`` while it runs
+    (``top_spenders_table``).
+    """
+    run_dir = run_dir or new_run_dir(spark, "top_spenders_per_minute")
+    window_start = event_time_windows.window_start_ms(F.col("create_time"), 60_000).alias("window_start")
+    totals = lambda batch: sinks.new_keys(batch).where("user_id is not null").groupBy(window_start, "user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
+    )
+    place = F.row_number().over(W.partitionBy("window_start").orderBy(F.desc("total"), "user_id"))
+
+    def rank(touched: DataFrame) -> None:
+        ranked = touched.withColumn("place", place).where(F.col("place") <= top)
+        sinks.replace_parts(ranked.select("window_start", "place", "user_id", "orders", "total", "part"), f"{run_dir}/ranking")
+
+    firsts = state.first_arrivals(_orders(spark, folder), "order_id", ARRIVAL_ORDER)
+    sinks.keyed_table(
+        firsts, f"{run_dir}/totals", f"{run_dir}/checkpoint", ["window_start", "user_id"], CHECKPOINT_TRIGGER if until_stopped else None,
+        rows=totals, added=True, part=F.col("window_start"), after=rank, stop_when_idle=not until_stopped,
     )
-    sinks.upsert_table(totals, f"{run_dir}/table", f"{run_dir}/checkpoint")
-    return sinks.read_upserted(spark, f"{run_dir}/table", ["user_id"], ["orders", "total"], totals.schema)
+    return top_spenders_table(spark, run_dir)
+
+
+def top_spenders_table(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The ranking that ``top_spenders_per_minute`` keeps in ``run_dir``, as it stands."""
+    return sinks.read_keyed(spark, f"{run_dir}/ranking", TOP_SPENDERS)
 
 
 def word_count_stream_restart(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -145,7 +181,7 @@ def word_count_stream_restart(spark: SparkSession, folder: str, run_dir: str | N
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _upsert_and_read(spark, counts, "word_count_stream_restart", ["word"], run_dir, CHECKPOINT_TRIGGER)
+    return _keep_and_read(spark, counts, "word_count_stream_restart", ["word"], run_dir, CHECKPOINT_TRIGGER)
 
 
 def stream_word_count_window(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -170,7 +206,7 @@ def stream_word_count_processing_time(spark: SparkSession, folder: str, run_dir:
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("window.start").alias("window_start"), "word", "n")
     )
-    return _upsert_and_read(spark, counts, "stream_word_count_processing_time", ["window_start", "word"], run_dir)
+    return _keep_and_read(spark, counts, "stream_word_count_processing_time", ["window_start", "word"], run_dir)
 
 
 def _annotated(spark: SparkSession, folder: str, name: str, run_dir: str | None) -> str:

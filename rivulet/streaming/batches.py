@@ -38,6 +38,11 @@ def write_once(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
+def run_through(df: DataFrame) -> None:
+    """Compute a micro-batch whose result is already stored, as Spark's state must move on with every batch."""
+    df.write.format("noop").mode("overwrite").save()
+
+
 def earlier_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows that the micro-batch before this one wrote under ``path``; none for the first batch.
 

@@ -44,17 +44,17 @@ def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     per key, with a map-side partial step.  ``first_seen`` and ``last_seen`` are the
     timestamps of the first and latest micro-batch holding the key (a micro-batch's
     ``current_timestamp`` is fixed and replays unchanged), so a key is new in the
-    micro-batch where they are equal.  Run it in update mode; ``append_new_keys``
-    appends each key once.
+    micro-batch where they are equal.  ``brought`` is when the row itself came.  Run it in
+    update mode; ``append_new_keys`` appends each key once.
     """
     others = [c for c in stream.columns if c != key and c not in order]
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     firsts = stamped.groupBy(key).agg(
-        F.min(F.struct(*order, *others)).alias("_first"),
+        F.min(F.struct(*order, *others, "_batch_time")).alias("_first"),
         F.min("_batch_time").alias("first_seen"),
         F.max("_batch_time").alias("last_seen"),
     )
-    return firsts.select(key, *[F.col("_first")[c].alias(c) for c in order + others], "first_seen", "last_seen")
+    return firsts.select(key, *[F.col("_first")[c].alias(c) for c in order + others], "first_seen", "last_seen", F.col("_first._batch_time").alias("brought"))
 
 
 class RunningTotal(StatefulProcessor):

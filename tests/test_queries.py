@@ -55,6 +55,7 @@ CASES = [
     (streams.word_count_stream_restart, logs.WORD_COUNT_SQL),
     (streams.stream_word_count_window, logs.SLIDING_FIVE_COUNTS_SQL),
     (estimates.approx_word_heavy_hitters, estimates.FREQUENT_WORDS_SQL),
+    (streams.top_spenders_per_minute, orders.TOP_SPENDERS_SQL),
     (streams.order_event_time_clamp_stream, orders.FEED_CLAMPED_TIME_SQL),
     (streams.order_count_window_stream, orders.LAST_FIVE_PER_USER_SQL),
     (orders.order_event_time_clamp_global, orders.GLOBAL_CLAMPED_TIME_SQL),

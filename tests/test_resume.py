@@ -3,11 +3,14 @@
 import datetime as dt
 import os
 import random
+import threading
+import time
 
 import pytest
 
 from rivulet.plans import streams
 from rivulet.sources.tables import ORDER_EVENTS, SCHEMAS
+from rivulet.streaming import sinks
 
 START = dt.datetime(2026, 1, 1)
 
@@ -38,6 +41,7 @@ def rows_of(df):
         streams.word_count_stream_restart,
         streams.stream_append_sink,
         streams.user_totals_exactly_once,
+        streams.top_spenders_per_minute,
     ],
 )
 def test_second_call_adds_what_is_new(spark, scratch, query):
@@ -49,17 +53,52 @@ def test_second_call_adds_what_is_new(spark, scratch, query):
     assert rows_of(query(spark, scratch, run_dir=f"{scratch}/run")) == both
 
 
-def test_stop_between_two_stages_loses_nothing(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("query", [streams.user_totals_exactly_once, streams.top_spenders_per_minute])
+@pytest.mark.parametrize("step", ["before", "after"])
+def test_stop_inside_a_batch_counts_nothing_twice(spark, scratch, monkeypatch, query, step):
     land(spark, scratch, 0)
-    streams.user_totals_exactly_once(spark, scratch, run_dir=f"{scratch}/run")
+    query(spark, scratch, run_dir=f"{scratch}/run")
     land(spark, scratch, 1)
+    replace = sinks.replace_parts
 
-    def stop(*args, **kwargs):
-        raise KeyboardInterrupt
+    def stop(rows, path):
+        if step == "after":  # the table has changed, but the batch is not recorded as done
+            replace(rows, path)
+        raise RuntimeError("made-up failure")
 
     with monkeypatch.context() as patch:
-        patch.setattr(streams.sinks, "upsert_table", stop)
-        with pytest.raises(KeyboardInterrupt):
-            streams.user_totals_exactly_once(spark, scratch, run_dir=f"{scratch}/run")
-    resumed = rows_of(streams.user_totals_exactly_once(spark, scratch, run_dir=f"{scratch}/run"))
-    assert resumed == rows_of(streams.user_totals_exactly_once(spark, scratch))
+        patch.setattr(sinks, "replace_parts", stop)
+        with pytest.raises(Exception):
+            query(spark, scratch, run_dir=f"{scratch}/run")
+    assert rows_of(query(spark, scratch, run_dir=f"{scratch}/run")) == rows_of(query(spark, scratch))
+
+
+def test_top_spenders_follow_the_stream_until_stopped(spark, scratch):
+    land(spark, scratch, 0)
+    run_dir = f"{scratch}/run"
+    before = {q.id for q in spark.streams.active}
+    worker = threading.Thread(target=streams.top_spenders_per_minute, args=(spark, scratch, run_dir, True))
+    worker.start()
+
+    def wait_for(expected):
+        until = time.time() + 120
+        while time.time() < until:
+            try:
+                if rows_of(streams.top_spenders_table(spark, run_dir)) == expected:
+                    return True
+            except Exception:  # not written yet, or just being replaced
+                pass
+            time.sleep(0.5)
+        return False
+
+    try:
+        assert wait_for(rows_of(streams.top_spenders_per_minute(spark, scratch)))
+        land(spark, scratch, 1)
+        assert wait_for(rows_of(streams.top_spenders_per_minute(spark, scratch)))
+        assert worker.is_alive()
+    finally:
+        for query in spark.streams.active:
+            if query.id not in before:
+                query.stop()
+        worker.join(60)
+    assert not worker.is_alive()

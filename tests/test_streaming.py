@@ -82,8 +82,10 @@ def test_user_totals_restart_no_double_count(spark, scratch, trigger):
         totals = sources.order_stream(spark, src, max_files=1).groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
         )
-        sinks.upsert_table(totals, f"{scratch}/t", f"{scratch}/ck", trigger)
-        return {r["user_id"]: (r["n"], r["total"]) for r in sinks.read_upserted(spark, f"{scratch}/t", ["user_id"], ["n", "total"]).collect()}
+        sinks.keyed_table(totals, f"{scratch}/t", f"{scratch}/ck", ["user_id"], trigger)
+        rows = sinks.read_keyed(spark, f"{scratch}/t", totals.schema).collect()
+        assert len(rows) == len({r["user_id"] for r in rows})
+        return {r["user_id"]: (r["n"], r["total"]) for r in rows}
 
     assert run_once() == {0: (3, 80), 1: (1, 20)}
     for i, row in enumerate(EXAMPLE[4:], start=4):
@@ -214,28 +216,6 @@ def test_stream_clamp_and_last_five_match_batch(spark, scratch):
     assert got == exp
 
 
-def test_upsert_compaction_keeps_the_table(spark, scratch):
-    src = os.path.join(scratch, "src")
-    os.makedirs(src)
-    for i, row in enumerate(EXAMPLE[:5]):
-        land(spark, src, [row], f"b{i:02d}")
-
-    def run_once():
-        totals = sources.order_stream(spark, src, max_files=1).groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("money"), F.lit(0)).alias("total")
-        )
-        sinks.upsert_table(totals, f"{scratch}/t", f"{scratch}/ck", keys=["user_id"], compact_every=2)
-        return {r["user_id"]: (r["n"], r["total"]) for r in sinks.read_upserted(spark, f"{scratch}/t", ["user_id"], ["n", "total"]).collect()}
-
-    assert run_once() == {0: (3, 80), 1: (2, 70)}
-    for i, row in enumerate(EXAMPLE[5:], start=5):
-        land(spark, src, [row], f"b{i:02d}")
-    assert run_once() == {0: (4, 140), 1: (3, 140), -1: (1, 0)}
-    assert sorted(r["through"] for r in spark.read.parquet(f"{scratch}/t/_compactions").collect()) == [1, 3, 5, 7]
-    early = sinks.read_upserted(spark, f"{scratch}/t", ["user_id"], ["n", "total"], through=2)
-    assert {r["user_id"]: (r["n"], r["total"]) for r in early.collect()} == {0: (2, 40), 1: (1, 20)}
-
-
 def test_running_total_all_users_stream(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
@@ -335,24 +315,27 @@ def test_running_totals_over_window_files(spark, scratch, every):
     assert got == sorted([(0, 0, 50), (0, 1, 20), (0, None, 5), (5000, 0, 80), (5000, 1, 70), (5000, None, 6), (10000, 0, 140)], key=str)
 
 
-def test_compaction_is_repeatable_and_reads_as_of_a_batch(spark, scratch):
-    path = os.path.join(scratch, "upserts")
-    schema = "user_id long, total long"
-    batches = [[(1, 5), (2, 7)], [(1, 9)], [(3, 1), (2, 8)]]
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).write.parquet(f"{path}/batch_id={i}")
-
-    def as_of(through):
-        table = sinks.read_upserted(spark, path, ["user_id"], ["total"], through=through)
-        return {r["user_id"]: r["total"] for r in table.collect()}
-
-    assert as_of(0) == {1: 5, 2: 7}
-    assert as_of(None) == {1: 9, 2: 8, 3: 1}
-    table_schema = spark.createDataFrame([], schema).schema
-    sinks.compact(spark, path, ["user_id"], ["total"], table_schema, 1)
-    sinks.compact(spark, path, ["user_id"], ["total"], table_schema, 1)
-    assert as_of(None) == {1: 9, 2: 8, 3: 1}
-    assert as_of(1) == {1: 9, 2: 7}
+def test_merging_a_batch_again_changes_nothing(spark, scratch):
+    path, schema = f"{scratch}/t", "user_id long, total long"
+    table = lambda: {r["user_id"]: r["total"] for r in sinks.read_keyed(spark, path, frame([]).schema).collect()}
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    for added in (False, True):
+        path = f"{scratch}/{added}"
+        for batch_id, rows in enumerate([[(1, 5), (2, 7), (None, 1)], [(1, 9)], [(3, 1), (2, 8), (None, None)]]):
+            for _ in range(2):
+                touched = sinks.merge_by_key(frame(rows), path, ["user_id"], batch_id, added=added)
+                assert {r[0] for r in rows} <= {r["user_id"] for r in touched.collect()}
+        assert table() == ({1: 14, 2: 15, 3: 1, None: 1} if added else {1: 9, 2: 8, 3: 1, None: None})
+
+
+def test_earlier_arrival_of_a_counted_order_fails(spark, scratch):
+    os.makedirs(f"{scratch}/src")
+    land(spark, f"{scratch}/src", [(5, 1, 1000, 5)], "b00")
+    land(spark, f"{scratch}/src", [(2, 1, 1000, 5)], "b01")
+    orders = sources.order_stream(spark, f"{scratch}/src", max_files=1).withColumn("order_id", F.lit("same"))
+    firsts = state.first_arrivals(orders, "order_id", ["arrival_time", "feed", "feed_offset"])
+    with pytest.raises(Exception, match="order of their records"):
+        sinks.append_new_keys(firsts, f"{scratch}/t", f"{scratch}/ck", ORDER_EVENTS.fieldNames())
 
 
 def test_reached_time_limit_raises(spark, scratch):
