@@ -39,3 +39,12 @@ def whole_int(text: Column) -> Column:
     """``text`` trimmed of spaces as a 32-bit whole number, or null if it is not one."""
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))
+
+
+ORDER_TIME = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
+
+
+def order_day(text: Column) -> Column:
+    """Day of a time written ``yyyy-MM-dd HH:mm``, with slashes or seconds too; null if it names no real time."""
+    day = F.translate(F.substring(text, 1, 10), "/", "-")
+    return F.when(text.rlike(ORDER_TIME), F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).cast("date"))

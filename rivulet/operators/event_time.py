@@ -96,3 +96,24 @@ def user_running_total(windows: DataFrame, out: str = "running_total") -> DataFr
 def all_users_running_total(windows: DataFrame, out: str = "running_total") -> DataFrame:
     """The total so far over all users, rows ordered by window_start then user_id (null first)."""
     return running_sum_global(windows, "total", "window_start", "user_id", out)
+
+
+def sessions(orders: DataFrame, gap_ms: int = 60_000) -> DataFrame:
+    """Each user's orders cut into sessions wherever more than ``gap_ms`` pass without one.
+
+    ``(user_id, session_start, session_end, orders, total)``.  Orders within one cell of
+    ``gap_ms`` always share a session, so they are first added up by user and cell, with a
+    partial step: a user with a tenth of all orders brings no more rows to the step that looks
+    for gaps than there are cells in the time span.
+    """
+    cells = orders.groupBy("user_id", F.floor(F.col("create_time") / gap_ms).alias("_cell")).agg(
+        F.min("create_time").alias("session_start"), F.max("create_time").alias("session_end"),
+        F.count(F.lit(1)).alias("orders"), F.sum("money").alias("total"),
+    )
+    in_time = W.partitionBy("user_id").orderBy("_cell")
+    since = F.col("session_start") - F.lag("session_end").over(in_time)
+    numbered = cells.withColumn("_new", F.when(since <= gap_ms, 0).otherwise(1)).withColumn("_session", F.sum("_new").over(in_time))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
+    ).drop("_session")

@@ -183,3 +183,17 @@ def last_n_stats(
         .where(~F.col("_halo"))
         .drop("_b", "_halo")
     )
+
+
+def number_per_key(df: DataFrame, key: str, order: list[str], bucket: Column, out: str = "number") -> DataFrame:
+    """Add ``out``: the row's number among its key's rows in ``order``, from 1.  Rows without a key are left out.
+
+    Rows are numbered by key and bucket, after the key's rows in the buckets before, so a hot
+    key spreads over many tasks.
+    """
+    b = df.withColumn("_b", bucket)
+    earlier = W.partitionBy(key).orderBy("_b").rowsBetween(W.unboundedPreceding, -1)
+    before = b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n")).select(key, "_b", F.sum("_n").over(earlier).alias("_before"))
+    inside = F.row_number().over(W.partitionBy(key, "_b").orderBy(*order))
+    numbered = b.withColumn("_inside", inside).join(before, [key, "_b"])
+    return numbered.withColumn(out, F.coalesce("_before", F.lit(0)) + F.col("_inside")).drop("_b", "_before", "_inside")

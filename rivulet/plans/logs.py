@@ -77,6 +77,11 @@ def words_sorted_within_partitions(spark: SparkSession, folder: str, out: str |
     return sorted_words_by_line_parity(log_lines(spark, folder).select("line_no", "line"), out=target)
 
 
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best set each log file apart: frequent in it, rare elsewhere."""
+    return words.keywords(log_lines(spark, folder).select("file_name", "line"), "file_name")
+
+
 # Expected-result SQL (DuckDB) for the log queries.  Token rules: single-space split, trailing
 # empty pieces dropped, a non-empty all-space line gives no token.
 LOG_TOKENS_SQL = """
@@ -104,3 +109,14 @@ FROM ({LOG_TOKENS_SQL})
 SLIDING_FIVE_COUNTS_SQL = f"""
 SELECT word, least(row_number() OVER (PARTITION BY word), 5) AS n FROM ({LOG_TOKENS_SQL})
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (
+  SELECT file_name, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS files
+  FROM ({LOG_TOKENS_SQL}) WHERE word <> '' GROUP BY file_name, word
+), scored AS (
+  SELECT *, round(n * ln((1 + (SELECT count(DISTINCT file_name) FROM log_lines)) / (1 + files)), 6) AS score FROM counts
+)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word)::INT AS place, word, n, files, score
+FROM scored QUALIFY place <= 10
+"""

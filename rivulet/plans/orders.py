@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
-from rivulet.operators import aggregates, event_time, joins, layout, ordered
+from rivulet.functions.text import order_day
+from rivulet.operators import aggregates, event_time, groups, joins, layout, ordered
+from rivulet.operators.quarantine import write_quarantine
+from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table
 
 
@@ -144,6 +150,99 @@ def clamped_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     return event_time.all_users_running_total(per_user, "all_running_total")
 
 
+def counted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order once, by the first arrival of its id; orders without a user are left out."""
+    firsts = joins.first_per_key(order_events(spark, folder), "order_id", ordered.ARRIVAL_ORDER)
+    return firsts.where("user_id is not null")
+
+
+def user_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's orders in sessions, parted by more than a minute without an order."""
+    return event_time.sessions(counted_orders(spark, folder))
+
+
+INVOICE_LEAST = 1_000
+
+
+def invoices(user: int, orders: Iterator[tuple], least: int = INVOICE_LEAST) -> Iterator[tuple]:
+    """Gather a user's orders, taken in order, into invoices of at least ``least``; the last may stay open."""
+    number, n, total = 0, 0, 0
+    for order in orders:
+        if n == 0:
+            number, first = number + 1, order.order_id
+        n, total, last = n + 1, total + (order.money or 0), order.order_id
+        if total >= least:
+            yield user, number, first, last, n, total, True
+            n, total = 0, 0
+    if n:
+        yield user, number, first, last, n, total, False
+
+
+def user_invoices(
+    spark: SparkSession, folder: str, fn: Callable[[int, Iterator[tuple]], Iterator[tuple]] = invoices,
+    schema: str = "user_id long, invoice_no long, first_order_id string, last_order_id string, orders long, total long, closed boolean",
+) -> DataFrame:
+    """Each user's orders, whole and in arrival order, handed to ``fn``, which gathers them into invoices.
+
+    ``fn`` gets the user and an iterator over the orders' rows and yields rows of ``schema``.
+    """
+    orders = counted_orders(spark, folder).select("user_id", *ordered.ARRIVAL_ORDER, "order_id", "money")
+    return groups.each_group(orders, "user_id", ordered.ARRIVAL_ORDER, fn, schema)
+
+
+def daily_revenue_report(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Per day: orders, customers, revenue, and revenue of the month so far, from the raw order export.
+
+    Orders whose time can't be read are written to a table under ``quarantine`` (default: a
+    fresh folder under the shared folder).
+    """
+    book = read_table(spark, folder, "order_book").dropDuplicates(["order_no"]).withColumn("order_date", order_day(F.col("create_time")))
+    undated = book.where("order_date is null").drop("order_date")
+    write_quarantine(undated, quarantine or new_run_dir(spark, "undated_orders"))
+    days = book.where("order_date is not null").groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct(F.lower(F.trim("user_name"))).alias("customers"),
+        F.coalesce(F.sum(F.col("money").cast("decimal(20,2)")), F.lit(0)).alias("revenue"),
+    )
+    month = W.partitionBy(F.trunc("order_date", "month")).orderBy("order_date").rowsBetween(W.unboundedPreceding, W.currentRow)
+    return days.select(
+        "order_date", "orders", "customers", F.col("revenue").cast("double").alias("revenue"),
+        F.sum("revenue").over(month).cast("double").alias("month_to_date"),
+    )
+
+
+def order_record(order: tuple) -> dict:
+    """A customer's master record after one order."""
+    return {"names": {order.user_name: 1}, "orders": 1, "first": order.order_no, "last": order.order_no, "cents": order.cents or 0}
+
+
+def merged_record(a: dict, b: dict) -> dict:
+    """One master record of two."""
+    return {
+        "names": {n: a["names"].get(n, 0) + b["names"].get(n, 0) for n in a["names"] | b["names"]},
+        "orders": a["orders"] + b["orders"], "cents": a["cents"] + b["cents"],
+        "first": min(a["first"], b["first"]), "last": max(a["last"], b["last"]),
+    }
+
+
+def master_row(customer: str, record: dict) -> tuple:
+    """The customer's row, with the spelling that most orders carry."""
+    usual = min(record["names"], key=lambda name: (-record["names"][name], name))
+    return customer, usual, len(record["names"]), record["orders"], record["first"], record["last"], record["cents"] / 100
+
+
+def customer_master(spark: SparkSession, folder: str, merge: Callable[[dict, dict], dict] = merged_record) -> DataFrame:
+    """One master record per customer, merged from the orders under all spellings of the name.
+
+    ``merge`` is the pairwise fold: it makes one record of two, in any pairs and any order.
+    """
+    book = read_table(spark, folder, "order_book").dropDuplicates(["order_no"])
+    cents = (F.col("money").cast("decimal(20,2)") * 100).cast("long").alias("cents")
+    named = book.select(F.lower(F.trim("user_name")).alias("customer"), "user_name", "order_no", cents).where("customer != ''")
+    schema = "customer string, usual_name string, spellings long, orders long, first_order long, last_order long, total double"
+    return groups.fold_by_key(named, "customer", order_record, merge, master_row, schema)
+
+
 # Expected-result SQL (DuckDB) for the order queries.  Arrival order is
 # (arrival_time, feed, feed_offset); exact copies tie on it, so frames use GROUPS.
 USER_MONEY_SUM_SQL = "SELECT user_id, sum(money)::BIGINT AS total FROM order_events GROUP BY user_id"
@@ -315,6 +414,53 @@ SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY total
 FROM totals QUALIFY place <= 10
 """
 
+SPENDING_TREND_SQL = f"""
+SELECT user_id, row_number() OVER arrived AS order_number, count(*) OVER fifty AS n,
+       (sum(money) OVER fifty)::BIGINT AS total, max(money) OVER fifty AS largest
+FROM ({COUNTED_ORDERS_SQL})
+WINDOW arrived AS (PARTITION BY user_id ORDER BY arrival_time, feed, feed_offset),
+       fifty AS (PARTITION BY user_id ORDER BY arrival_time, feed, feed_offset ROWS 49 PRECEDING)
+QUALIFY order_number % 10 = 0
+"""
+
+ORDER_SESSIONS_SQL = f"""
+WITH parted AS (
+  SELECT *, CASE WHEN create_time - lag(create_time) OVER (PARTITION BY user_id ORDER BY create_time) <= 60000 THEN 0 ELSE 1 END AS starts
+  FROM ({COUNTED_ORDERS_SQL})
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY create_time ROWS UNBOUNDED PRECEDING) AS session FROM parted
+)
+SELECT user_id, min(create_time) AS session_start, max(create_time) AS session_end, count(*) AS orders, coalesce(sum(money), 0)::BIGINT AS total
+FROM numbered GROUP BY user_id, session
+"""
+
+DATED_ORDERS_SQL = """
+SELECT *, CASE WHEN regexp_full_match(create_time, '(\\d{4}-\\d\\d-\\d\\d|\\d{4}/\\d\\d/\\d\\d) ([01]\\d|2[0-3]):[0-5]\\d(:[0-5]\\d)?')
+               THEN try_cast(replace(create_time[1:10], '/', '-') AS DATE) END AS order_date
+FROM (SELECT DISTINCT * FROM order_book)
+"""
+
+DAILY_REVENUE_SQL = f"""
+WITH days AS (
+  SELECT order_date, count(*) AS orders, count(DISTINCT lower(trim(user_name, ' '))) AS customers,
+         coalesce(sum(money::DECIMAL(20, 2)), 0) AS revenue
+  FROM ({DATED_ORDERS_SQL}) WHERE order_date IS NOT NULL GROUP BY order_date
+)
+SELECT order_date, orders, customers, revenue::DOUBLE AS revenue,
+       (sum(revenue) OVER (PARTITION BY date_trunc('month', order_date) ORDER BY order_date))::DOUBLE AS month_to_date
+FROM days
+"""
+
+CUSTOMER_MASTER_SQL = """
+WITH named AS (SELECT DISTINCT *, lower(trim(user_name, ' ')) AS customer FROM order_book),
+spelled AS (SELECT customer, user_name, count(*) AS n FROM named GROUP BY ALL)
+SELECT customer,
+       (SELECT first(user_name ORDER BY n DESC, user_name) FROM spelled s WHERE s.customer = named.customer) AS usual_name,
+       count(DISTINCT user_name) AS spellings, count(*) AS orders, min(order_no) AS first_order, max(order_no) AS last_order,
+       coalesce(sum(money::DECIMAL(20, 2)), 0)::DOUBLE AS total
+FROM named WHERE customer <> '' GROUP BY customer
+"""
+
 BIG_ORDERS_SQL = "SELECT feed, feed_offset, user_id, money FROM order_events WHERE money > 5000"
 
 ORDERS_WITH_EVENT_TIME_SQL = """

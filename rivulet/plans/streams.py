@@ -288,3 +288,17 @@ def order_count_window_stream(spark: SparkSession, folder: str, run_dir: str | N
     return spark.read.schema(schema).parquet(f"{run_dir}/out/rows").select(
         "feed", "feed_offset", "user_id", F.col("n_last").alias("n"), F.col("sum_last").alias("total")
     )
+
+
+def user_spending_trend(spark: SparkSession, folder: str, run_dir: str | None = None, size: int = 50, slide: int = 10) -> DataFrame:
+    """After every ``slide``-th order of a user, what the user's last ``size`` orders came to.
+
+    Every order id counts once, in arrival order, across micro-batches.
+    """
+    run_dir = run_dir or new_run_dir(spark, "user_spending_trend")
+    firsts = state.first_arrivals(_orders(spark, folder), "order_id", ARRIVAL_ORDER)
+    stream_ordered.count_windows(
+        firsts, f"{run_dir}/out", f"{run_dir}/checkpoint", "user_id", "money", ARRIVAL_ORDER, size, slide, rows=sinks.new_keys
+    )
+    rows = spark.read.schema("user_id long, number long, n long, total long, largest long").parquet(f"{run_dir}/out/rows")
+    return rows.select("user_id", F.col("number").alias("order_number"), "n", "total", "largest")

@@ -1,5 +1,6 @@
 """Each query over the given tables against its expected-result SQL, run in DuckDB."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -55,6 +56,13 @@ CASES = [
     (streams.word_count_stream_restart, logs.WORD_COUNT_SQL),
     (streams.stream_word_count_window, logs.SLIDING_FIVE_COUNTS_SQL),
     (estimates.approx_word_heavy_hitters, estimates.FREQUENT_WORDS_SQL),
+    (streams.user_spending_trend, orders.SPENDING_TREND_SQL),
+    (orders.user_order_sessions, orders.ORDER_SESSIONS_SQL),
+    (orders.daily_revenue_report, orders.DAILY_REVENUE_SQL),
+    (orders.customer_master, orders.CUSTOMER_MASTER_SQL),
+    (logs.file_keywords, logs.FILE_KEYWORDS_SQL),
+    (school.student_report_cards, school.STUDENT_REPORT_CARDS_SQL),
+    (school.student_store_load, school.LATEST_STUDENTS_SQL),
     (streams.top_spenders_per_minute, orders.TOP_SPENDERS_SQL),
     (streams.order_event_time_clamp_stream, orders.FEED_CLAMPED_TIME_SQL),
     (streams.order_count_window_stream, orders.LAST_FIVE_PER_USER_SQL),
@@ -74,7 +82,8 @@ def canon(df: pd.DataFrame):
     def cell(v):
         if v is None or (not isinstance(v, (list, str)) and pd.isna(v)):
             return None
-        if isinstance(v, pd.Timestamp):
+        if isinstance(v, dt.date):
+            v = pd.Timestamp(v)
             return v.tz_localize(None) if v.tzinfo else v
         if isinstance(v, float):
             return round(v, 6)

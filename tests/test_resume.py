@@ -5,6 +5,7 @@ import os
 import random
 import threading
 import time
+from functools import partial
 
 import pytest
 
@@ -42,6 +43,8 @@ def rows_of(df):
         streams.stream_append_sink,
         streams.user_totals_exactly_once,
         streams.top_spenders_per_minute,
+        partial(streams.user_spending_trend, size=6, slide=4),
+        partial(streams.user_spending_trend, size=3, slide=1),
     ],
 )
 def test_second_call_adds_what_is_new(spark, scratch, query):

@@ -112,7 +112,7 @@ def test_sliding_count_window_matches_a_plain_count(spark, scratch, size, slide)
     for i, ws in enumerate(batches):
         spark.createDataFrame([(w,) for w in ws], "word string").coalesce(1).write.parquet(f"{scratch}/words/part={i}")
     words = sources.file_stream(spark, f"{scratch}/words", spark.createDataFrame([], "word string").schema, max_files=1)
-    stream_ordered.sliding_count_window(words, f"{scratch}/t", f"{scratch}/ck", "word", size, slide, snapshot_every=2)
+    stream_ordered.sliding_count_window(words, f"{scratch}/t", f"{scratch}/ck", "word", size, slide)
     seen, expected = {}, []
     for word in sum(batches, []):
         seen[word] = seen.get(word, 0) + 1
@@ -208,7 +208,6 @@ def test_stream_clamp_and_last_five_match_batch(spark, scratch):
     stream_ordered.last_n_per_key(
         sources.order_stream(spark, src, max_files=1), f"{scratch}/last", f"{scratch}/ck2", "user_id", "money",
         ["arrival_time", "feed", "feed_offset"], "arrival_time", keep=["feed", "feed_offset", "user_id"],
-        snapshot_every=2,
     )
     got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/last/rows").select("feed", "feed_offset", "user_id", "n_last", "sum_last").collect()), key=str)
     exp = batch_ordered.last_n_stats(df, "user_id", "money", ["arrival_time", "feed", "feed_offset"], F.lit(0), n=5)
@@ -302,15 +301,14 @@ def test_replayed_batch_keeps_outputs_once(spark, scratch):
     assert got == [0, 1, 2]
 
 
-@pytest.mark.parametrize("every", [1, 100])
-def test_running_totals_over_window_files(spark, scratch, every):
-    """Per-user running totals across two micro-batches, carried by snapshot or by deltas."""
+def test_running_totals_over_window_files(spark, scratch):
+    """Per-user running totals across two micro-batches."""
     src = os.path.join(scratch, "windows")
     batches = [[(0, 0, 50), (0, 1, 20), (0, None, 5)], [(5000, 0, 30), (5000, 1, 50), (5000, None, 1), (10000, 0, 60)]]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, event_time.WINDOW_TOTALS).coalesce(1).write.parquet(f"{src}/part={i}")
     windows = sources.file_stream(spark, src, event_time.WINDOW_TOTALS, max_files=1)
-    stream_ordered.running_totals(windows, f"{scratch}/t", f"{scratch}/ck", snapshot_every=every)
+    stream_ordered.running_totals(windows, f"{scratch}/t", f"{scratch}/ck")
     got = sorted((tuple(r) for r in spark.read.parquet(f"{scratch}/t/rows").select("window_start", "user_id", "key_total").collect()), key=str)
     assert got == sorted([(0, 0, 50), (0, 1, 20), (0, None, 5), (5000, 0, 80), (5000, 1, 70), (5000, None, 6), (10000, 0, 140)], key=str)
 
