@@ -414,6 +414,16 @@ SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY total
 FROM totals QUALIFY place <= 10
 """
 
+ORDER_RECEIPTS_SQL = f"""
+WITH stamped AS (
+  SELECT * EXCLUDE create_time, max(create_time) OVER (ORDER BY arrival_time, feed, feed_offset ROWS UNBOUNDED PRECEDING) AS create_time
+  FROM order_events
+), kept AS ({COUNTED_ORDERS_SQL.replace("FROM order_events", "FROM stamped")})
+SELECT create_time // 5000 * 5000 AS window_start, user_id, list(order_id ORDER BY arrival_time, feed, feed_offset) AS order_ids,
+       coalesce(sum(money), 0)::BIGINT AS total
+FROM kept GROUP BY 1, 2 HAVING window_start + 5000 <= (SELECT max(create_time) FROM order_events) - 2000
+"""
+
 SPENDING_TREND_SQL = f"""
 SELECT user_id, row_number() OVER arrived AS order_number, count(*) OVER fifty AS n,
        (sum(money) OVER fifty)::BIGINT AS total, max(money) OVER fifty AS largest

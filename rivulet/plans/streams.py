@@ -15,6 +15,8 @@ For a job that never stops, the functions in ``rivulet.streaming`` take a trigge
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -302,3 +304,24 @@ def user_spending_trend(spark: SparkSession, folder: str, run_dir: str | None =
     )
     rows = spark.read.schema("user_id long, number long, n long, total long, largest long").parquet(f"{run_dir}/out/rows")
     return rows.select("user_id", F.col("number").alias("order_number"), "n", "total", "largest")
+
+
+def receipt(window_start: int, user: int, orders: list[dict]) -> Iterator[tuple]:
+    """One receipt over a user's orders in a closed window."""
+    yield window_start, user, [o["order_id"] for o in orders], sum(o["money"] or 0 for o in orders)
+
+
+def order_receipts(
+    spark: SparkSession, folder: str, run_dir: str | None = None,
+    fn: Callable[[int, int, list[dict]], Iterator[tuple]] = receipt,
+    schema: str = "window_start long, user_id long, order_ids array<string>, total long",
+) -> DataFrame:
+    """Each user's orders in a five-second window handed to ``fn`` once the window closes; here it writes a receipt.
+
+    Windows follow the clamped event time, so no order is late, and every order id counts once.
+    """
+    run_dir = _annotated(spark, folder, "order_receipts", run_dir)
+    event_time.first_stamped(spark, f"{run_dir}/annotated", f"{run_dir}/orders", f"{run_dir}/checkpoint-orders")
+    rows = spark.readStream.schema(event_time.ANNOTATED).parquet(f"{run_dir}/orders")
+    event_time.each_closed_window(rows, f"{run_dir}/table", f"{run_dir}/checkpoint", fn, schema)
+    return spark.read.schema(schema).parquet(f"{run_dir}/table")

@@ -28,14 +28,17 @@ def committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, stateful: bool = False) -> None:
     """Write ``df`` as Parquet to ``path`` unless an earlier attempt already finished.
 
     A replayed micro-batch has the same input, so a finished output is kept as it is:
-    a stream reading the folder never sees it replaced.
+    a stream reading the folder never sees it replaced.  A ``stateful`` query's micro-batch is
+    computed all the same.
     """
     if not committed(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
+    elif stateful:
+        run_through(df)
 
 
 def run_through(df: DataFrame) -> None:

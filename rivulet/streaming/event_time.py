@@ -23,21 +23,26 @@ batch that goes back behind an earlier one fails.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators.event_time import DELAY_MS, WINDOW_MS, window_start_ms
+from rivulet.operators.groups import arrow_schema, in_batches, rows_of
 from rivulet.operators.ordered import ARRIVAL_ORDER, balanced_bucket, prior_max
 from rivulet.sources.tables import ORDER_EVENTS
 from rivulet.streaming import sinks
 from rivulet.streaming.batches import check_order, earlier_batch, run_once_per_batch, write_once
 from rivulet.streaming.ordered import running_totals
-from rivulet.streaming.state import running_total_by_key
+from rivulet.streaming.runner import run
+from rivulet.streaming.state import first_arrivals, running_total_by_key
 
 ANNOTATED = T.StructType(
     [
-        *(f for f in ORDER_EVENTS.fields if f.name != "arrival_time"),
+        *ORDER_EVENTS.fields,
         T.StructField("watermark", T.LongType()),
         T.StructField("late", T.BooleanType()),
         T.StructField("clamped_time", T.LongType()),
@@ -56,7 +61,7 @@ def annotate_batch(
     prior = F.greatest(F.col("_prior"), F.lit(carried).cast("long"))
     end = window_start_ms(F.col("create_time"), size_ms) + F.lit(size_ms)
     return seen.select(
-        *(c for c in ORDER_EVENTS.fieldNames() if c != "arrival_time"),
+        *ORDER_EVENTS.fieldNames(),
         (prior - F.lit(delay_ms)).alias("watermark"),
         F.coalesce(end <= prior - F.lit(delay_ms), F.lit(False)).alias("late"),
         F.greatest(prior, F.col("create_time")).alias("clamped_time"),
@@ -174,6 +179,46 @@ def closed_windows_running(
     sinks.append_table(running, table, checkpoint, trigger)
 
 
+def first_stamped(spark: SparkSession, out: str, table: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Append each order id's first arrival, with its clamped time, once to ``table``.
+
+    Redelivered orders move the clock too: where one comes later than the order itself, a row
+    without an order tells its time.
+    """
+    firsts = first_arrivals(annotated_stream(spark, out), "order_id", ARRIVAL_ORDER, newest="clamped_time")
+    newest = F.col("newest_clamped_time")
+    tick = F.struct(*(newest.alias(f.name) if f.name == "clamped_time" else F.lit(None).cast(f.dataType).alias(f.name) for f in ANNOTATED))
+    order = F.when(F.col("new"), F.struct(*ANNOTATED.fieldNames()))
+    both = F.array_compact(F.array(order, F.when(~F.col("new") | (newest > F.col("clamped_time")), tick)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = sinks.checked_arrivals(batch).select(F.inline(both))
+        write_once(rows, f"{table}/batch_id={batch_id}", stateful=True)
+
+    run(firsts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("update"), trigger)
+
+
+def each_closed_window(
+    rows: DataFrame, table: str, checkpoint: str, fn: Callable[[int, int, list[dict]], Iterator[tuple]], schema: str,
+    delay_ms: int = DELAY_MS, size_ms: int = WINDOW_MS, trigger: dict | None = None,
+) -> None:
+    """As soon as a window of clamped time closes, hand each user's orders in it to ``fn``.
+
+    ``fn(window_start, user_id, orders)`` gets them whole, once and in arrival order, and yields
+    rows of ``schema``, which are appended once to ``table``.  Spark's state holds the orders of
+    open windows only, and its watermark closes them.
+    """
+    order = F.when(F.col("order_id").isNotNull(), F.struct(*ARRIVAL_ORDER, "order_id", "money", "create_time"))
+    held = _windowed(rows, "clamped_time", delay_ms, size_ms).agg(F.sort_array(F.collect_list(order)).alias("orders"))
+    closed = held.where("user_id is not null").select(F.unix_millis("window.start").alias("window_start"), "user_id", "orders")
+    out = arrow_schema(rows, schema)
+
+    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from in_batches((row for window in rows_of(batches) for row in fn(*window)), out)
+
+    sinks.append_table(closed.mapInArrow(hand_over, schema), table, checkpoint, trigger)
+
+
 WINDOW_TOTALS = T.StructType(
     [T.StructField("window_start", T.LongType()), T.StructField("user_id", T.LongType()), T.StructField("total", T.LongType())]
 )

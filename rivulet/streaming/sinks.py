@@ -110,14 +110,19 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     return spark.read.schema(_with_part(schema)).parquet(path).select(*schema.fieldNames())
 
 
-def new_keys(batch: DataFrame) -> DataFrame:
-    """The rows of an update-mode micro-batch of ``first_arrivals`` whose key was not seen before.
+def checked_arrivals(batch: DataFrame) -> DataFrame:
+    """An update-mode micro-batch of ``first_arrivals``, with ``new`` for keys not seen before.
 
     Fails when a later file brought an earlier arrival of a key that is already counted.
     """
     message = F.concat(F.lit("files must land in the order of their records: earlier arrival of "), F.col(batch.columns[0]).cast("string"))
     checked = fail_when(batch, F.col("brought") > F.col("first_seen"), message)
-    return checked.where(F.col("first_seen") == F.col("last_seen")).drop("first_seen", "last_seen", "brought")
+    return checked.withColumn("new", F.col("first_seen") == F.col("last_seen")).drop("first_seen", "last_seen", "brought")
+
+
+def new_keys(batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch of ``first_arrivals`` whose key was not seen before."""
+    return checked_arrivals(batch).where("new").drop("new")
 
 
 def append_new_keys(
@@ -131,11 +136,7 @@ def append_new_keys(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = new_keys(batch).select(*columns)
-        # A finished earlier attempt is kept, so a stream reading the table never sees a
-        # batch replaced.
-        if committed(stream.sparkSession, f"{path}/batch_id={batch_id}"):
-            run_through(new)
-        write_once(new, f"{path}/batch_id={batch_id}")
+        write_once(new, f"{path}/batch_id={batch_id}", stateful=True)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("update")
     return run(writer, trigger)

@@ -37,7 +37,7 @@ def first_per_key_stream(stream: DataFrame, key: str, order: list[str], schema:
     )
 
 
-def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str, order: list[str], newest: str | None = None) -> DataFrame:
     """Per ``key``, the whole row earliest in ``order``, kept by a streaming aggregation.
 
     Built-in JVM state: ``min`` of a struct led by the order columns holds the first row
@@ -45,7 +45,8 @@ def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     timestamps of the first and latest micro-batch holding the key (a micro-batch's
     ``current_timestamp`` is fixed and replays unchanged), so a key is new in the
     micro-batch where they are equal.  ``brought`` is when the row itself came.  Run it in
-    update mode; ``append_new_keys`` appends each key once.
+    update mode; ``append_new_keys`` appends each key once.  With ``newest``, a column of that
+    name with ``newest_`` before it is the greatest value of that column in any row of the key.
     """
     others = [c for c in stream.columns if c != key and c not in order]
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
@@ -53,8 +54,10 @@ def first_arrivals(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
         F.min(F.struct(*order, *others, "_batch_time")).alias("_first"),
         F.min("_batch_time").alias("first_seen"),
         F.max("_batch_time").alias("last_seen"),
+        *([F.max(newest).alias(f"newest_{newest}")] if newest else []),
     )
-    return firsts.select(key, *[F.col("_first")[c].alias(c) for c in order + others], "first_seen", "last_seen", F.col("_first._batch_time").alias("brought"))
+    last = [f"newest_{newest}"] if newest else []
+    return firsts.select(key, *[F.col("_first")[c].alias(c) for c in order + others], "first_seen", "last_seen", F.col("_first._batch_time").alias("brought"), *last)
 
 
 class RunningTotal(StatefulProcessor):

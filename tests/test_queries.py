@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -56,6 +57,7 @@ CASES = [
     (streams.word_count_stream_restart, logs.WORD_COUNT_SQL),
     (streams.stream_word_count_window, logs.SLIDING_FIVE_COUNTS_SQL),
     (estimates.approx_word_heavy_hitters, estimates.FREQUENT_WORDS_SQL),
+    (streams.order_receipts, orders.ORDER_RECEIPTS_SQL),
     (streams.user_spending_trend, orders.SPENDING_TREND_SQL),
     (orders.user_order_sessions, orders.ORDER_SESSIONS_SQL),
     (orders.daily_revenue_report, orders.DAILY_REVENUE_SQL),
@@ -80,6 +82,8 @@ def duck(folder):
 
 def canon(df: pd.DataFrame):
     def cell(v):
+        if isinstance(v, np.ndarray | list):
+            return tuple(v)
         if v is None or (not isinstance(v, (list, str)) and pd.isna(v)):
             return None
         if isinstance(v, dt.date):

@@ -43,6 +43,7 @@ def rows_of(df):
         streams.stream_append_sink,
         streams.user_totals_exactly_once,
         streams.top_spenders_per_minute,
+        streams.order_receipts,
         partial(streams.user_spending_trend, size=6, slide=4),
         partial(streams.user_spending_trend, size=3, slide=1),
     ],
