@@ -22,6 +22,8 @@ from rivulet.llm.words import pieces, windows
 PASSAGE_WORDS = 13
 # Windows packed at a time.
 PACKED = 1 << 20
+# Bytes of text whose windows one owner settles in memory, and the most partitions that owners are dealt over.
+OWNER_BYTES, MOST_PARTITIONS = 1 << 22, 100_000
 
 
 def later_copies(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +68,7 @@ def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """``(doc_id, starts)``: where windows start that a document of smaller id has too (32-bit numbers)."""
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // OWNER_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -114,7 +116,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[first] if len(ids) else ids), lists], names=["doc_id", "starts"])
 
     kind = "owner int, keys binary, docs binary, starts binary"
-    by_owner = lambda rows: rows.repartition(owners, "owner").sortWithinPartitions("owner")
+    by_owner = lambda rows: rows.repartition(min(owners, MOST_PARTITIONS), "owner").sortWithinPartitions("owner")
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return by_owner(by_owner(rows.mapInArrow(send, kind)).mapInArrow(settle, kind)).mapInArrow(gather, "doc_id long, starts binary")
 
