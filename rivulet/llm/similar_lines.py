@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import Union, components
 from rivulet.llm.near_duplicates import GROUP_BLOCK, in_blocks, shared_counts, whole_groups
-from rivulet.llm.tables import stored, with_ids
+from rivulet.llm.tables import perhaps_among, stored, with_ids
 from rivulet.llm.words import Words, mix, pieces
 
 # Shorter lines (in distinct words) are only 80% alike if their words are the same, which their keys tell.
@@ -244,13 +244,17 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     Columns stay as they are; where a line goes and the table has ``n_chars``, it is counted anew.
     """
     gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("line_no").alias("gone_lines"))
-    joined = docs.join(stored(gone, "repeated-lines"), F.col("doc_id") == F.col("gone_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone_lines", i))
-    text = F.when(F.col("gone_id").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    out = joined.withColumn("text", text).where(F.col("gone_id").isNull() | F.col("text").rlike(r"[^ \t-\r]"))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("gone_id").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return out.select(*docs.columns)
+    gone = stored(gone, "repeated-lines")
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))  # no name can clash
+    told = perhaps_among(whole, F.col("doc.doc_id"), gone.select("gone_id"), "moves")
+    joined = told.where("moves").join(gone, F.col("doc.doc_id") == F.col("gone_id"), "left")
+    joined = joined.unionByName(told.where("not moves"), allowMissingColumns=True)
+    cut, text = F.col("gone_id").isNotNull(), F.col("doc")["text"]
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone_lines", i))
+    out = joined.withColumn("left_text", F.when(cut, F.array_join(kept, "\n")).otherwise(text))
+    out = out.where(~cut | F.col("left_text").rlike(r"[^ \t-\r]"))
+    changed = {"text": F.col("left_text"), "n_chars": F.when(cut, F.length("left_text").cast("long")).otherwise(F.col("doc")["n_chars"])}
+    return out.select(*(changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:

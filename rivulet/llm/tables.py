@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.session import new_run_dir
@@ -37,3 +37,23 @@ def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join documents to a stored table of one row per wanted ``doc_id``, without moving the texts if it is short."""
     short = wanted.limit(SENT_IDS + 1).count() <= SENT_IDS
     return docs.join(F.broadcast(wanted) if short else wanted, "doc_id")
+
+
+# Bits of the table that tells rows to move from rows to leave, 8 MB whatever the data.
+PLACES = 1 << 26
+
+
+def perhaps_among(df: DataFrame, key: Column, ids: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: false only where ``key`` is not in the one column of ``ids``.
+
+    The ids are hashed into a bit table of fixed size, so rows without a match need not be
+    shuffled to find that out.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(PLACES)) + 1
+    here = place(F.col(ids.columns[0]))
+    pieces = ids.groupBy(F.bitmap_bucket_number(here).alias("_piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(here)).alias("_bits"))
+    at = F.bitmap_bit_position(place(key))
+    byte = F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (at % 8).cast("int")) == 1
+    joined = df.join(F.broadcast(pieces), F.bitmap_bucket_number(place(key)) == F.col("_piece"), "left")
+    return joined.withColumn(name, F.coalesce(bit, F.lit(False))).drop("_piece", "_bits")

@@ -112,6 +112,15 @@ def test_short_lines_repeat_too(spark):
     assert {r.doc_id: r.text for r in similar_lines.deduplicated(frame).collect()} == {1: rows[0][1], 2: "Read less\n", 3: "a b c"}
 
 
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = [(1, "one two", "p", 7, "x"), (2, "one two\nthree", "q", 13, "y"), (3, "one two", "r", 7, "z"), (None, "one two", "s", 7, None)]
+    names = ["doc_id", "text", "gone_id", "n_chars", "doc"]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, gone_id string, n_chars long, doc string")
+    left = similar_lines.deduplicated(frame)
+    assert left.columns == names
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], (2, "three", "q", 5, "y"), rows[3]], key=str)
+
+
 def test_shared_passages_match_window_search(docs, none, texts):
     first, removed, kept = {}, {}, {}
     for i, t in texts.items():
