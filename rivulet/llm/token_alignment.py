@@ -30,7 +30,7 @@ from rivulet.llm.word_ids import WordIds, byte_encoder, piece_encoder
 
 # Characters aligned at a time, and pairs of one document each that a block of documents holds.
 BATCH_CHARS = 1 << 20
-BLOCK_PAIRS = 1 << 22
+BLOCK_PAIRS = 1 << 21
 # Tokens of a text that move behind one pointer.
 LANE_TOKENS = 256
 
