@@ -250,6 +250,28 @@ def test_html_shows_all_that_a_browser_shows():
     assert {page: html_text.render(page) for page in shown} == shown
 
 
+def test_html_keeps_the_layout_of_common_pages():
+    shown = {
+        "<ul><li><p>one</p></li><li> two</ul>": "- one\n\n- two",
+        "<ul><li></li><li>two<ul><li>in</ul><li>three</ul>": "-\n- two\n  - in\n- three",
+        "a<br><br>b<br>c": "a\n\nb\nc",
+        "<div>a<br></div><div>b</div>": "a\nb",
+        "<div><table><tr><td>x</div>y</td><td>z</td></tr></table></div>": "xy  z",
+        "<table><tr><td colspan=2>both<td>c<tr><td>long one<td>b<td>d</table>": "both         c\nlong one  b  d",
+        "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+        "<table><tr><td colspan=2>a wide heading<tr><td>a<td>b</table>": "a wide heading\na  b",
+        "<ol start=3><li>c<li>d<li value=9>i<li>j</ol>": "3. c\n4. d\n9. i\n10. j",
+        "<b><p>x</b>y</p>": "xy",
+    }
+    assert {page: html_text.render(page) for page in shown} == shown
+
+
+def test_deep_nesting_takes_linear_time():
+    events = lambda n: sum(1 for _ in html_text.build("<div>" * n + "x" + "</div>" * n))
+    assert events(200_000) == 400_001
+    assert html_text.render("<div><span>" * 100_000 + "x") == "x"
+
+
 def test_licenses_are_stated_or_inherited(spark):
     rows = [("r/LICENSE", "Released under the MIT License."), ("r/a/b.txt", "text"), ("r/c.txt", "x\nLicensed under the Apache License, Version 2.0."), ("q/d.txt", None), (None, "x")]
     got = {r.path: (r.license, r.license_path) for r in license_scan.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
