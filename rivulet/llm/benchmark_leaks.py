@@ -26,16 +26,16 @@ RADIUS = 20
 BITS = 64
 
 
-def shingled(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``shingles``: a hash of every five consecutive words, in order; none for shorter and null texts.
+def shingled(df: DataFrame, text: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
+    """Add ``shingles``: a hash of every ``size`` consecutive words, in order; none for shorter and null texts.
 
     Take the array apart with the ``outer`` functions: before the others, Spark tests whether
     the array is empty, and would split the text once more for every word to do so.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), lambda w: w != "")
     held = df.withColumn("words", words)
-    starts = F.slice("words", 1, F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(0)))
-    gram = lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, SHINGLE_WORDS)))
+    starts = F.slice("words", 1, F.greatest(F.size("words") - (size - 1), F.lit(0)))
+    gram = lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, size)))
     return held.withColumn("shingles", F.transform(starts, gram)).drop("words")
 
 
@@ -68,11 +68,24 @@ def common_weight(left: str, right: str) -> Column:
     return F.aggregate(F.array_intersect(left, right), F.lit(0), lambda total, x: total + F.least(times(left, x), times(right, x)))
 
 
+def short_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Places of items of one to four words: such an item is a single shingle, so only an equal one is similar."""
+    n_words = F.size(F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != ""))
+    short = benchmark.select("item_id", "text", n_words.alias("n_words")).where(F.col("n_words").between(1, SHINGLE_WORDS - 1)).distinct()
+    found = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, start_word int, n_words int")
+    for row in short.select("n_words").distinct().collect():  # four numbers at most
+        items = shingled(short.where(F.col("n_words") == row.n_words), size=row.n_words).select("item_id", F.get("shingles", F.lit(0)).alias("shingle"))
+        held = shingled(documents, size=row.n_words).select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle"))
+        first = held.join(items, "shingle").groupBy("doc_id", "item_id").agg(F.min("at").alias("start_word"))
+        found = found.unionByName(first.select("*", F.lit(1.0).alias("similarity"), F.lit(row.n_words).alias("n_words")))
+    return found
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, similarity, start_word, n_words)``: the best match of each document and item.
 
     Takes ``docs(doc_id, text)`` and ``benchmark(item_id, text)``.  Items of fewer than five
-    words are too short to tell a leak and match nothing, and neither do null texts.  Rows
+    words match where they occur word for word; null and blank texts match nothing.  Rows
     that share an id are judged by their own texts; equal rows count once.
     """
     documents = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
@@ -112,6 +125,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     similar = pairs.where(F.col("common") >= least_common(F.col("size"), F.col("width")))
     similarity = (F.col("common") / (F.col("size") + F.col("width") - F.col("common"))).alias("similarity")
     best = similar.select("doc_id", "item_id", similarity, F.col("start").alias("start_word"), (F.col("width") + SHINGLE_WORDS - 1).alias("n_words"))
+    best = best.unionByName(short_leaks(documents, benchmark))
     top = F.max(F.struct("similarity", (-F.col("start_word")).alias("back"), "n_words")).alias("top")
     return best.groupBy("doc_id", "item_id").agg(top).select(
         "doc_id", "item_id", "top.similarity", (-F.col("top.back")).alias("start_word"), "top.n_words"
@@ -124,6 +138,10 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that repeat no benchmark item; all their columns stay as they are."""
-    found = leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
+    """Documents that repeat no benchmark item; all their columns stay as they are.
+
+    Items of fewer than five words drop no document: clean texts hold such phrases by chance.
+    """
+    long_enough = benchmark.where(F.size(F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "")) >= SHINGLE_WORDS)
+    found = leaks(docs, long_enough).select(F.col("doc_id").alias("leaking_id")).distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["leaking_id"]), "left_anti")

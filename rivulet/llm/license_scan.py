@@ -28,6 +28,7 @@ NOTICES = {
     "GPL-2.0": "Licensed under the GNU General Public License, version 2",
     "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
+    "MIT": "This project is licensed under the terms of the MIT license",
     "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0",
 }
 HEADERS = {
@@ -56,6 +57,9 @@ STATEMENT = r"(?i)licen[sc]e|spdx|redistribution|permission to use"
 HEADER = r"^\s*((?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:[ \t]*(?:#|//|--|;|%)[^\n]*(?:\n\s*|$))++))"
 # A whole text this similar to a template counts before any single line of it.
 WHOLE = 0.8
+# The machine-readable statement: a name, or several joined to an expression.
+NAME = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+TAG = rf"(?i:SPDX-License-Identifier):[ \t]*({NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{NAME})*)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)(\..*)?$"
 
 
@@ -67,9 +71,16 @@ def known_texts() -> list[tuple[str, str]]:
     return [pair for texts in (whole, HEADERS, NOTICES, TEMPLATES) for pair in texts.items()]
 
 
+def with_terms(texts: DataFrame) -> DataFrame:
+    """Add ``terms``: all words of ``text`` and all pairs of neighbours, which tell a notice from prose on licences."""
+    held = texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"([a-z0-9]+)"), 1))
+    pairs = F.transform(F.slice("words", 2, F.size("words")), lambda w, i: F.concat_ws(" ", F.get("words", i), w))
+    return held.withColumn("terms", F.concat("words", pairs)).drop("words")
+
+
 def vectors(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """``(name, term, weight)`` of unit length for rows of ``(name, text)``."""
-    terms = texts.select("name", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([a-z0-9]+)"), 1)).alias("term"))
+    terms = with_terms(texts).select("name", F.explode("terms").alias("term"))
     raw = terms.groupBy("name", "term").count().join(weights, "term").withColumn("weight", F.col("count") * F.col("idf"))
     norms = raw.groupBy("name").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     return raw.join(norms, "name").select("name", "term", (F.col("weight") / F.col("norm")).alias("weight"))
@@ -79,7 +90,8 @@ def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float
     """``(path, license, similarity, license_path)`` for every distinct non-null path of ``files(path, text)``.
 
     A licence file is compared as a whole, any other file by its header, and both by all their
-    lines; the most similar text counts, and ties go to the later name.  ``license_path`` is the file itself or the licence file it inherits from;
+    lines; an SPDX tag counts first and is returned as written, then the most similar text, and ties
+    go to the later name.  ``license_path`` is the file itself or the licence file it inherits from;
     all three are null where neither states a license.
     """
     spark = files.sparkSession
@@ -94,10 +106,10 @@ def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float
     lines = stored(lines, "license-lines")  # few, and read several times below
     # Statements repeat: each distinct one is compared once, weighted by all that occur.
     distinct = lines.groupBy("line").agg(F.first("text").alias("text"), F.count("*").alias("times"))
-    counted = distinct.select("times", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([a-z0-9]+)"), 1))).alias("term"))
+    counted = with_terms(distinct).select("times", F.explode(F.array_distinct("terms")).alias("term"))
     total = distinct.agg(F.sum("times").alias("total"))
     seen = counted.groupBy("term").agg(F.sum("times").alias("times"))
-    own = known.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([a-z0-9]+)"), 1)).alias("term"), F.lit(0).alias("times"))
+    own = with_terms(known).select(F.explode("terms").alias("term"), F.lit(0).alias("times"))
     weights = seen.unionByName(own).groupBy("term").agg(F.sum("times").alias("times")).join(F.broadcast(total))  # one row
     weights = weights.select("term", (F.log((1 + F.coalesce("total", F.lit(0))) / (1 + F.col("times"))) + 1).alias("idf"))
 
@@ -106,8 +118,11 @@ def scan(files: DataFrame, templates: dict[str, str] | None = None, least: float
     cosine = left.join(right, "term").groupBy("line", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity"))
     cosine = cosine.withColumn("license", F.substring_index("license", "\n", 1))
     best = cosine.groupBy("line").agg(F.max(F.struct("similarity", "license")).alias("best")).where(F.col("best.similarity") >= least)
-    sure = F.col("whole") & (F.col("best.similarity") >= WHOLE)
-    stated = lines.join(best, "line").groupBy("path").agg(F.max(F.struct(sure.alias("sure"), "best")).alias("top")).select("path", "top.best")
+    tag = F.regexp_extract("text", TAG, 1)
+    found = F.when(tag != "", F.struct(F.lit(1.0).alias("similarity"), tag.alias("license"))).otherwise(F.col("best"))
+    sure = F.when(tag != "", 2).when(F.col("whole") & (F.col("best.similarity") >= WHOLE), 1).otherwise(0)
+    stated = lines.join(best, "line", "left").select("path", sure.alias("sure"), found.alias("best")).where("best is not null")
+    stated = stated.groupBy("path").agg(F.max(F.struct("sure", "best")).alias("top")).select("path", "top.best")
 
     folder = lambda path: F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
     placed = files.select("path", folder("path").alias("folder")).distinct().join(stated, "path", "left")

@@ -1,6 +1,7 @@
 """Each operator against a plain model of what it computes, on small generated texts."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -138,7 +139,7 @@ def test_shared_passages_match_window_search(docs, none, texts):
 def test_benchmark_leaks_match_sliding_windows(spark, docs, none, texts):
     leaked = " ".join(words(texts[0])[20:50])
     changed = " ".join([*words(texts[0])[60:95], "other"])
-    items = {1: leaked, 2: changed, 3: "not in any of the texts at all", 4: "too short", 5: None}
+    items = {1: leaked, 2: changed, 3: "not in any of the texts at all", 4: "two  words", 5: None, 6: " ", 7: words(texts[0])[7]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     expected = {}
     for i, t in texts.items():
@@ -149,9 +150,14 @@ def test_benchmark_leaks_match_sliding_windows(spark, docs, none, texts):
                 n = sum((Counter(want) & Counter(have[k : k + width])).values())
                 if 9 * n >= 4 * (len(want) + width):
                     expected[i, item] = max(expected.get((i, item), 0), n / (len(want) + width - n))
+    for i, t in texts.items():
+        expected |= {(i, item): 1.0 for item in (4, 7) if tuple(words(items[item])) in grams(t, len(words(items[item])))}
+    assert {(6, 4), (0, 7)} <= expected.keys()
     got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks.leaks(docs, benchmark).collect()}
     assert got == pytest.approx(expected) and (0, 1) in got and (0, 2) in got
     assert benchmark_leaks.leaks(none, benchmark).count() == 0
+    kept = {r.doc_id for r in benchmark_leaks.drop_leaking(docs, benchmark).collect()}
+    assert kept == set(texts) - {i for i, item in expected if item in (1, 2, 3)}
 
 
 def test_documents_shorter_than_the_item_leak_too(spark):
@@ -278,6 +284,24 @@ def test_licenses_are_stated_or_inherited(spark):
     assert got == {"r/LICENSE": ("MIT", "r/LICENSE"), "r/a/b.txt": ("MIT", "r/LICENSE"), "r/c.txt": ("Apache-2.0", "r/c.txt"), "q/d.txt": (None, None)}
 
 
+def test_license_tags_are_exact_and_prose_states_nothing(spark):
+    # Made-up lines: tags, notices, and prose that only speaks of licences.
+    said = {
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0-only",
+        "<!-- SPDX-License-Identifier: MIT -->": "MIT",
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-2-Clause": "(MIT OR Apache-2.0) AND BSD-2-Clause",
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "This file is licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "He was licensed under the new law, version 2.0 of the Apache tribe act": None,
+        "The GNU General Public License is a series of free software licenses, and version 3 was published in 2007": None,
+        "Drivers must renew their license every ten years": None,
+    }
+    frame = spark.createDataFrame([(line, f"x\n{line}\ny") for line in said], "path string, text string")
+    frame = frame.withColumn("path", F.sha2("path", 256))
+    got = {r.path: r.license for r in license_scan.scan(frame).collect()}
+    assert {line: got[hashlib.sha256(line.encode()).hexdigest()] for line in said} == said
+
+
 def test_whole_licenses_and_wrapped_headers_are_told_apart(spark):
     whole = {name: text for name, text in reversed(license_scan.known_texts()) if len(text) > 600}
     rows = [(f"{name}/LICENSE", f"Copyright 2020 A. Author\n\n{text}") for name, text in whole.items()]
@@ -295,6 +319,29 @@ def test_transcripts_come_back_in_turns(spark):
     assert got == {1: [("user", "first\nline"), ("assistant", "second")], 2: [], 3: []}
 
 
+def test_decoding_finds_the_likeliest_course(spark):
+    # Made-up transcripts of marked, unmarked and blank lines, and one to learn from.
+    learnt = spark.createDataFrame([("User: a?\nAI: b\nc\nd?\nBot: e", [(0, "user"), (1, "assistant"), (3, "user"), (4, "assistant")])], "text string, starts array<struct<line:int,role:string>>")
+    model = start, step, feature = transcripts.fit(learnt)
+    rng = random.Random(3)
+    for _ in range(30):
+        lines = [rng.choice(["User: a?", "b", "c?", "", "AI: d", "System: e"]) for _ in range(rng.randrange(1, 6))]
+        if not any(lines):
+            continue
+        seen, bare = transcripts.observe(lines)
+        score = lambda way, seen=seen: start[way[0]] + sum(feature[s, x] for s, x in zip(way, seen, strict=True)) + sum(step[a, b] for a, b in zip(way, way[1:], strict=False))
+        best = max(score(way) for way in itertools.product(range(6), repeat=len(lines)))
+        likely = []
+        for way in itertools.product(range(6), repeat=len(lines)):
+            if score(way) > best - 1e-9:
+                turns = []
+                for state, line in zip(way, bare, strict=True):
+                    turns += [[transcripts.ROLES[state // 2], []]] if state % 2 == 0 or not turns else []
+                    turns[-1][1].append(line)
+                likely.append([(role, "\n".join(told).strip()) for role, told in turns])
+        assert transcripts.decode("\n".join(lines), model) in likely
+
+
 def test_word_digest_is_of_utf8(spark, none):
     frame = spark.createDataFrame([(1, "é  b")], "doc_id long, text string")
     row = shared_passages.without_repeats(frame).select(F.sha2("kept", 256).alias("h")).first()
