@@ -197,3 +197,18 @@ def number_per_key(df: DataFrame, key: str, order: list[str], bucket: Column, ou
     inside = F.row_number().over(W.partitionBy(key, "_b").orderBy(*order))
     numbered = b.withColumn("_inside", inside).join(before, [key, "_b"])
     return numbered.withColumn(out, F.coalesce("_before", F.lit(0)) + F.col("_inside")).drop("_b", "_before", "_inside")
+
+
+def earlier_totals(df: DataFrame, key: str, value: str, order: list[str], bucket: Column) -> DataFrame:
+    """Add ``earlier_n`` and ``earlier_sum``: number and sum of ``value`` of the key's rows before this one in ``order``.
+
+    Rows without a key are left out.  A key's rows are split by bucket, as in ``number_per_key``.
+    """
+    b = df.withColumn("_b", bucket)
+    above = W.partitionBy(key).orderBy("_b").rowsBetween(W.unboundedPreceding, -1)
+    parts = b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    parts = parts.select(key, "_b", F.sum("_n").over(above).alias("_n"), F.sum("_sum").over(above).alias("_sum"))
+    inside = W.partitionBy(key, "_b").orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
+    rows = b.withColumn("earlier_n", F.count(F.lit(1)).over(inside)).withColumn("earlier_sum", F.sum(value).over(inside)).join(parts, [key, "_b"])
+    both = lambda a, c: F.coalesce(a, F.lit(0)) + F.coalesce(c, F.lit(0))
+    return rows.withColumns({"earlier_n": both("earlier_n", "_n"), "earlier_sum": both("earlier_sum", "_sum")}).drop("_b", "_n", "_sum")

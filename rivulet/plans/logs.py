@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import words
 from rivulet.operators.layout import number_within_partitions
 from rivulet.sources.tables import read_table
-from rivulet.sources.text import read_text, write_text
+from rivulet.sources.text import read_numbered, read_text, write_text
 from rivulet.session import new_run_dir
 
 
@@ -60,8 +60,9 @@ def sorted_words_by_line_parity(lines: DataFrame, out: str | None = None) -> Dat
         (F.col("line_no") % 2).cast("int").alias("_parity"), "word"
     )
     placed = toks.repartitionById(2, F.col("_parity")).sortWithinPartitions(F.col("word").desc())
-    if out is not None:
+    if out is not None:  # sorted once: the result is what was written
         write_text(placed, out, col="word")
+        return read_numbered(lines.sparkSession, out).withColumnRenamed("line", "word")
     return number_within_partitions(placed.select("word")).select(
         F.col("pid").cast("int"), F.col("pos").cast("long"), "word"
     )

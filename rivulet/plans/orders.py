@@ -211,6 +211,24 @@ def daily_revenue_report(spark: SparkSession, folder: str, quarantine: str | Non
     )
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the customers who first ordered in one week, how many ordered in each week since.
+
+    Weeks are named by their Monday.  Every cohort has a row for every week up to the last one
+    with an order.  Orders without a readable time or a customer's name are left out.
+    """
+    book = read_table(spark, folder, "order_book").dropDuplicates(["order_no"])
+    named = book.select(F.lower(F.trim("user_name")).alias("customer"), F.trunc(order_day(F.col("create_time")), "week").alias("week"))
+    weeks = named.where("customer <> '' and week is not null").groupBy("customer").agg(F.collect_set("week").alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week")).groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active"))
+    cohorts = active.groupBy("cohort").agg(F.max(F.when(F.col("week") == F.col("cohort"), F.col("active"))).alias("customers"), F.max("week").alias("_last"))
+    last = F.max("_last").over(W.partitionBy(F.lit(0)))  # over one row a week
+    grid = cohorts.withColumn("_last", last).select("cohort", "customers", F.explode(F.expr("sequence(cohort, _last, interval 7 days)")).alias("week"))
+    back = F.coalesce("active", F.lit(0)).alias("active")
+    found = grid.join(active, ["cohort", "week"], "left").select("cohort", "week", "customers", back)
+    return found.withColumn("retention", F.col("active") / F.col("customers"))
+
+
 def order_record(order: tuple) -> dict:
     """A customer's master record after one order."""
     return {"names": {order.user_name: 1}, "orders": 1, "first": order.order_no, "last": order.order_no, "cents": order.cents or 0}
@@ -433,6 +451,14 @@ WINDOW arrived AS (PARTITION BY user_id ORDER BY arrival_time, feed, feed_offset
 QUALIFY order_number % 10 = 0
 """
 
+ORDER_ALERTS_SQL = f"""
+SELECT order_id, user_id, money, earlier_orders, earlier_total::BIGINT AS earlier_total
+FROM (SELECT *, count(*) OVER before AS earlier_orders, sum(money) OVER before AS earlier_total
+      FROM ({COUNTED_ORDERS_SQL}) WHERE money IS NOT NULL
+      WINDOW before AS (PARTITION BY user_id ORDER BY arrival_time, feed, feed_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+WHERE earlier_orders >= 10 AND money * earlier_orders > 10 * earlier_total
+"""
+
 ORDER_SESSIONS_SQL = f"""
 WITH parted AS (
   SELECT *, CASE WHEN create_time - lag(create_time) OVER (PARTITION BY user_id ORDER BY create_time) <= 60000 THEN 0 ELSE 1 END AS starts
@@ -461,6 +487,18 @@ SELECT order_date, orders, customers, revenue::DOUBLE AS revenue,
 FROM days
 """
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH orders AS (
+  SELECT lower(trim(user_name, ' ')) AS customer, date_trunc('week', order_date)::DATE AS week
+  FROM ({DATED_ORDERS_SQL}) WHERE order_date IS NOT NULL AND trim(user_name, ' ') <> ''
+), cohorts AS (SELECT customer, min(week) AS cohort FROM orders GROUP BY customer),
+sizes AS (SELECT cohort, count(*) AS customers FROM cohorts GROUP BY cohort),
+grid AS (SELECT cohort, customers, unnest(generate_series(cohort, (SELECT max(week) FROM orders), INTERVAL 7 DAY))::DATE AS week FROM sizes),
+active AS (SELECT cohort, week, count(DISTINCT customer) AS active FROM orders JOIN cohorts USING (customer) GROUP BY ALL)
+SELECT cohort, week, customers, coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention
+FROM grid LEFT JOIN active USING (cohort, week)
+"""
+
 CUSTOMER_MASTER_SQL = """
 WITH named AS (SELECT DISTINCT *, lower(trim(user_name, ' ')) AS customer FROM order_book),
 spelled AS (SELECT customer, user_name, count(*) AS n FROM named GROUP BY ALL)

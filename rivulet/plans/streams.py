@@ -306,6 +306,21 @@ def user_spending_trend(spark: SparkSession, folder: str, run_dir: str | None =
     return rows.select("user_id", F.col("number").alias("order_number"), "n", "total", "largest")
 
 
+def unusual_order_alerts(spark: SparkSession, folder: str, run_dir: str | None = None, factor: int = 10, history: int = 10) -> DataFrame:
+    """Orders of more than ``factor`` times what their user had spent on an order so far, for fraud checks.
+
+    A user is judged from ``history`` earlier orders on.  Every order id counts once, in
+    arrival order, and each alert is appended once to a table.
+    """
+    run_dir = run_dir or new_run_dir(spark, "unusual_order_alerts")
+    firsts = state.first_arrivals(_orders(spark, folder), "order_id", ARRIVAL_ORDER)
+    stream_ordered.above_usual(
+        firsts, f"{run_dir}/out", f"{run_dir}/checkpoint", "user_id", "money", ARRIVAL_ORDER, ["order_id"], factor, history, rows=sinks.new_keys
+    )
+    rows = spark.read.schema("order_id string, user_id long, money long, earlier_n long, earlier_sum long").parquet(f"{run_dir}/out/rows")
+    return rows.select("order_id", "user_id", "money", F.col("earlier_n").alias("earlier_orders"), F.col("earlier_sum").alias("earlier_total"))
+
+
 def receipt(window_start: int, user: int, orders: list[dict]) -> Iterator[tuple]:
     """One receipt over a user's orders in a closed window."""
     yield window_start, user, [o["order_id"] for o in orders], sum(o["money"] or 0 for o in orders)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from rivulet.operators.ordered import balanced_bucket, last_n_stats, last_rows_per_key, number_per_key, prior_max, running_sum_global
+from rivulet.operators.ordered import balanced_bucket, earlier_totals, last_n_stats, last_rows_per_key, number_per_key, prior_max, running_sum_global
 from rivulet.streaming.batches import check_order, earlier_batch, run_once_per_batch, write_once
 from rivulet.streaming.runner import run
 from rivulet.streaming.sinks import merge_by_key, read_keyed
@@ -167,6 +167,37 @@ def sliding_count_window(
     run(keys.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint), trigger)
 
 
+def above_usual(
+    stream: DataFrame, out: str, checkpoint: str, key: str, value: str, order: list[str], keep: list[str], factor: int, history: int,
+    rows: Callable[[DataFrame], DataFrame] | None = None, trigger: dict | None = None,
+) -> None:
+    """Append to ``out/rows`` every row whose ``value`` is over ``factor`` times the mean of its key's earlier rows.
+
+    ``(key, value, *keep, earlier_n, earlier_sum)``.  A row is judged once its key has at least
+    ``history`` earlier rows, in this or any earlier micro-batch.  Rows without a key or value
+    do not count.  ``order`` begins with a timestamp; a key carries only its number of rows and
+    their sum.  ``rows`` turns a micro-batch of the stream (in update mode) into the rows to judge.
+    """
+    spark = stream.sparkSession
+
+    def work(batch: DataFrame, batch_id: int) -> None:
+        new = (rows(batch) if rows else batch).where(F.col(key).isNotNull() & F.col(value).isNotNull())
+        new = new.select(key, value, *dict.fromkeys([*keep, *order])).persist()
+        kind = f"{key} {new.schema[key].dataType.simpleString()}, n long, total long"
+        judged = earlier_totals(new, key, value, order, balanced_bucket(new, F.unix_micros(order[0]), min_buckets=1))
+        judged = judged.join(carried(spark, out, batch_id, kind), key, "left")
+        n, total = F.col("earlier_n") + F.coalesce("n", F.lit(0)), F.col("earlier_sum") + F.coalesce("total", F.lit(0))
+        judged = judged.select(key, value, *keep, n.alias("earlier_n"), total.alias("earlier_sum"))
+        high = (F.col("earlier_n") >= history) & (F.col(value) * F.col("earlier_n") > factor * F.col("earlier_sum"))
+        write_once(judged.where(high), f"{out}/rows/batch_id={batch_id}")
+        added = new.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
+        merge_by_key(added, f"{out}/_carried", [key], batch_id, added=True)
+        new.unpersist()
+
+    mode = "update" if rows else "append"
+    run(stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint).outputMode(mode), trigger)
+
+
 PANES = "panes array<struct<pane: long, n: long, total: long, largest: long>>"
 
 

@@ -59,6 +59,10 @@ CASES = [
     (estimates.approx_word_heavy_hitters, estimates.FREQUENT_WORDS_SQL),
     (streams.order_receipts, orders.ORDER_RECEIPTS_SQL),
     (streams.user_spending_trend, orders.SPENDING_TREND_SQL),
+    (streams.unusual_order_alerts, orders.ORDER_ALERTS_SQL),
+    (orders.customer_retention, orders.CUSTOMER_RETENTION_SQL),
+    (school.roster_side_file_quarantine_lookup, school.SCORES_WITH_SIDE_FILE_NAMES_SQL),
+    (school.roster_reconciliation, school.ROSTER_RECONCILIATION_SQL),
     (orders.user_order_sessions, orders.ORDER_SESSIONS_SQL),
     (orders.daily_revenue_report, orders.DAILY_REVENUE_SQL),
     (orders.customer_master, orders.CUSTOMER_MASTER_SQL),

@@ -45,6 +45,7 @@ def rows_of(df):
         streams.top_spenders_per_minute,
         streams.order_receipts,
         partial(streams.user_spending_trend, size=6, slide=4),
+        partial(streams.unusual_order_alerts, factor=2, history=3),
         partial(streams.user_spending_trend, size=3, slide=1),
     ],
 )
