@@ -30,6 +30,17 @@ def sort_within_partitions_desc(df: DataFrame, col: str) -> DataFrame:
     return df.sortWithinPartitions(F.col(col).desc())
 
 
+# Rows are repeated in runs of at most this many, so a very large count builds no large array.
+RUN = 10_000
+
+
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, in the place where it stands; ``times`` (from 1) is dropped."""
+    runs = df.select("*", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(RUN))).alias("_done"))
+    in_run = F.sequence(F.lit(1), F.least(F.lit(RUN), F.col(times) - F.col("_done")))
+    return runs.select(*df.columns, F.explode(in_run).alias("_copy")).drop(times, "_copy")
+
+
 def number_within_partitions(df: DataFrame, pid: str = "pid", pos: str = "pos") -> DataFrame:
     """Tag each row with its partition index and its 1-based position inside the partition.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import words
-from rivulet.operators.layout import number_within_partitions
+from rivulet.operators.layout import number_within_partitions, repeat_rows
 from rivulet.sources.tables import read_table
 from rivulet.sources.text import read_numbered, read_text, write_text
 from rivulet.session import new_run_dir
@@ -55,15 +55,20 @@ def sorted_words_by_line_parity(lines: DataFrame, out: str | None = None) -> Dat
     Odd lines go to partition 1 and even lines to partition 0.  When ``out`` is given,
     one text file per partition is written there.  Returns ``(pid, pos, word)`` where
     ``pos`` is the 1-based position inside the partition's descending order.
+
+    Each partition sorts its distinct words with their counts and then repeats them in place,
+    so a task's memory follows the vocabulary, not the length of the text.
     """
     toks = words.explode_words(lines, keep=("line_no",)).select(
         (F.col("line_no") % 2).cast("int").alias("_parity"), "word"
     )
-    placed = toks.repartitionById(2, F.col("_parity")).sortWithinPartitions(F.col("word").desc())
+    counts = toks.groupBy("_parity", "word").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = counts.repartitionById(2, F.col("_parity")).sortWithinPartitions(F.col("word").desc())
+    placed = repeat_rows(ordered, "_n").select("word")
     if out is not None:  # sorted once: the result is what was written
         write_text(placed, out, col="word")
         return read_numbered(lines.sparkSession, out).withColumnRenamed("line", "word")
-    return number_within_partitions(placed.select("word")).select(
+    return number_within_partitions(placed).select(
         F.col("pid").cast("int"), F.col("pos").cast("long"), "word"
     )
 

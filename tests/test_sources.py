@@ -2,6 +2,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.plans import logs
 from rivulet.sources.csv import read_csv_strict
@@ -66,6 +67,17 @@ def test_words_sorted_writes_one_file_per_partition(spark, scratch):
     assert contents == [["c", "b", "a", "a", "a"], ["z", "y"]]
 
 
+def test_words_are_sorted_once_and_repeated_in_place(spark, capsys):
+    """The sort holds each distinct word once, however often the text repeats it."""
+    lines = spark.range(25_001).selectExpr("2 * id as line_no", "if(id = 7, 'b a c', 'b') as line")
+    got = logs.sorted_words_by_line_parity(lines)
+    runs = got.groupBy("pid", "word").agg(F.min("pos"), F.max("pos"), F.count("*")).orderBy("word").collect()
+    assert [tuple(r) for r in runs] == [(0, "a", 25_003, 25_003, 1), (0, "b", 2, 25_002, 25_001), (0, "c", 1, 1, 1)]
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan[plan.index("Sort [") :]
+
+
 def test_tables_stored_as_part_file_folders(spark, data_dir, scratch):
     """A table may be one Parquet file or a folder of part files, for batch and stream reads."""
     from rivulet.plans import orders, streams
