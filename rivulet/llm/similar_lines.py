@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +35,8 @@ def needed(n: np.ndarray, m: np.ndarray | int = 0) -> np.ndarray:
     return -(-4 * (n + m) // 9) if np.any(m) else -(-4 * n // 5)
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of all words, added up by hash into a table of ``PLACES`` numbers."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(PLACES, dtype=np.int64)
-        for batch in batches:
-            found = [words.hashes() & np.uint64(PLACES - 1) for _, _, words in pieces(batch.column("text"))]
-            if found:
-                total += np.bincount(np.concatenate(found).astype(np.int64), minlength=PLACES)
-        parts = [pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in total.reshape(SLICES, -1)], pa.binary())]
-        yield pa.RecordBatch.from_arrays(parts, names=["slice", "counts"])
+def word_counts(table: DataFrame) -> np.ndarray:
+    """Occurrences of all words in a table of ``PLACES`` numbers, added up from the counts that ``lines`` left."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -54,83 +46,114 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         parts = [pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(parts, names=["slice", "counts"])
 
-    schema = "slice int, counts binary"
-    rows = docs.select("text").mapInArrow(tally, schema).repartition(SLICES, "slice").mapInArrow(add_up, schema).collect()
+    counted = table.where("slice is not null").select("slice", "counts")
     out = np.zeros((SLICES, PLACES // SLICES), dtype=np.int64)
-    for row in rows:
+    for row in counted.repartition(SLICES, "slice").mapInArrow(add_up, "slice int, counts binary").collect():
         out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
     return out.reshape(-1)
 
 
 def rarity(counts: np.ndarray) -> np.ndarray:
     """Steps of an eighth of a power of two, in which words are ordered by count."""
-    return np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint64)
+    return np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8)
 
 
-def line_sets(words: Words, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def line_sets(words: Words, hashes: np.ndarray, steps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All lines with a word.
 
     Returns text and number of each line, and all lines' distinct words, rarest first, with
-    the offsets of each line's words.  A word is its count's step and 56 bits of its hash.
+    the offsets of each line's words.  A word is its count's step and 56 bits of its hash;
+    without ``steps`` all words count as equally rare.
     """
     breaks = np.flatnonzero(words.data == 10)
-    line = np.searchsorted(breaks, words.start)  # line breaks before the word, over all texts
-    text = words.text_of
-    number = line - np.searchsorted(breaks, words.bounds)[text]
-    hashes = words.hashes()
-    token = (steps[(hashes & np.uint64(PLACES - 1)).astype(np.int64)] << np.uint64(56)) | (hashes >> np.uint64(8))
-    group = np.concatenate([[0], np.cumsum((line[1:] != line[:-1]) | (text[1:] != text[:-1]))]) if len(line) else line
-    order = np.lexsort((token, group))
-    token, group, text, number = token[order], group[order], text[order], number[order]
+    start = np.unique(np.concatenate([words.first[:-1], np.searchsorted(words.start, breaks)]))  # first word of each line
+    start = start[start < len(hashes)]
+    if not len(start):
+        return start, start, hashes[:0], np.zeros(1, dtype=np.int64)
+    text = np.searchsorted(words.first, start, side="right") - 1
+    number = np.searchsorted(breaks, words.start[start]) - np.searchsorted(breaks, words.bounds)[text]
+    token = hashes >> np.uint64(8)
+    if steps is not None:
+        token |= steps[(hashes & np.uint64(PLACES - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
+    # Short line numbers sort in one pass.
+    line = np.repeat(np.arange(len(start), dtype=np.uint16 if len(start) < 1 << 16 else np.int64), np.diff(np.append(start, len(token))))
+    order = np.argsort(token)
+    token = token[order[np.argsort(line[order], kind="stable")]]
     fresh = np.ones(len(token), dtype=bool)
-    fresh[1:] = (token[1:] != token[:-1]) | (group[1:] != group[:-1])
-    token, group, text, number = (x[fresh] for x in (token, group, text, number))
-    start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, dtype=np.int64)
-    return text[start], number[start], token, np.append(start, len(token)).astype(np.int64)
+    fresh[1:] = (token[1:] != token[:-1]) | (line[1:] != line[:-1])
+    size = np.add.reduceat(fresh, start, dtype=np.int64)
+    return text, number, token[fresh], np.concatenate([[0], np.cumsum(size)])
 
 
 def line_keys(token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A key of each line's set of words, equal for equal sets."""
-    return mix(np.add.reduceat(mix(token), offsets[:-1]) + np.diff(offsets).astype(np.uint64))
+    """A key of each line's set of words, equal for equal sets, whatever the words' steps."""
+    return mix(np.add.reduceat(mix(token & np.uint64((1 << 56) - 1)), offsets[:-1]) + np.diff(offsets).astype(np.uint64))
 
 
-def lines(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """``(doc_id, line_no, line_key)`` of every line with a word."""
+def lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line_key)`` of every line with a word.
+
+    Each task adds ``SLICES`` rows of its own, which hold only ``slice`` and ``counts``: how often
+    words occur, added up by hash into a table of ``PLACES`` numbers.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PLACES, dtype=np.int64)
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, found = batch.column("doc_id").to_numpy(), []
             for low, _, words in pieces(batch.column("text")):
-                text, number, token, offsets = line_sets(words, shared.value)
+                hashes = words.hashes()
+                found.append(hashes & np.uint64(PLACES - 1))
+                text, number, token, offsets = line_sets(words, hashes)
                 if len(text):
-                    columns = [pa.array(ids[low + text]), pa.array(number, pa.int32()), pa.array(line_keys(token, offsets).view(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "line_key"])
+                    rows = {"doc_id": ids[low + text], "line_no": number, "line_key": line_keys(token, offsets).view(np.int64)}
+                    yield pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) if f.name in rows else pa.nulls(len(text), f.type) for f in kinds], schema=kinds)
+            if found:
+                total += np.bincount(np.concatenate(found).astype(np.int64), minlength=PLACES)
+        rows = {"slice": range(SLICES), "counts": [x.tobytes() for x in total.reshape(SLICES, -1)]}
+        yield pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) if f.name in rows else pa.nulls(SLICES, f.type) for f in kinds], schema=kinds)
 
-    return docs.mapInArrow(cut, "doc_id long, line_no int, line_key long")
+    kinds = pa.schema({"doc_id": pa.int64(), "line_no": pa.int32(), "line_key": pa.int64(), "slice": pa.int32(), "counts": pa.binary()})
+    return docs.mapInArrow(cut, "doc_id long, line_no int, line_key long, slice int, counts binary")
 
 
 def word_maps(token: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Bit maps of each line's words in four columns, of 64, 128 or 256 bits by the line's length.
+    """Bit maps of each line's words in two columns, of 64 bits for up to 64 words and of 128 for more.
 
-    A map folds onto a shorter one by joining its columns, so lines of any lengths compare.
+    A bit tells whether an odd number of words fall on it, so maps of long lines do not fill up.
+    A map folds onto a short one by joining its columns, so lines of any lengths compare.
     """
     size = np.repeat(np.diff(offsets), np.diff(offsets))
-    column = ((token >> np.uint64(6)) & np.uint64(3)).astype(np.int64) % np.where(size <= 64, 1, np.where(size <= 128, 2, 4))
+    column = np.where(size <= 64, 0, (token >> np.uint64(6)) & np.uint64(1))
     bit = np.uint64(1) << (token & np.uint64(63))
-    return np.stack([np.bitwise_or.reduceat(np.where(column == k, bit, np.uint64(0)), offsets[:-1]) for k in range(4)], axis=1)
+    return np.stack([np.bitwise_xor.reduceat(np.where(column == k, bit, np.uint64(0)), offsets[:-1]) for k in range(2)], axis=1)
 
 
 def map_difference(a: np.ndarray, b: np.ndarray, least_size: np.ndarray) -> np.ndarray:
     """Bits in which two maps differ, folded to the length that the shorter line has."""
-    a2, b2 = a[:, :2] | a[:, 2:], b[:, :2] | b[:, 2:]
-    a1, b1 = a2[:, 0] | a2[:, 1], b2[:, 0] | b2[:, 1]
-    count = lambda x: np.bitwise_count(x).astype(np.int64)
-    return np.where(least_size <= 64, count(a1 ^ b1), np.where(least_size <= 128, count(a2 ^ b2).sum(axis=1), count(a ^ b).sum(axis=1)))
+    apart = a ^ b
+    folded = np.bitwise_count(apart[:, 0] ^ apart[:, 1]).astype(np.int64)
+    return np.where(least_size <= 64, folded, np.bitwise_count(apart).sum(axis=1, dtype=np.int64))
+
+
+def meetings(word: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where lines with a common word meet: the index of each row to send and the key of its group.
+
+    The lines of a frequent word are dealt into blocks, and a row goes to all block pairs of its
+    block, so each two of the word's lines meet and no group grows with the corpus.
+    """
+    blocks = np.ceil(2.0 ** ((word >> np.uint64(56)).astype(float) / 8) / WORD_BLOCK).astype(np.int64)
+    row = np.repeat(np.arange(len(word)), blocks)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    own = (key % blocks.astype(np.uint64)).astype(np.int64)[row]
+    pair = (np.minimum(own, other) << 32 | np.maximum(own, other)).astype(np.uint64)
+    return row, np.where(blocks[row] > 1, mix(word[row] ^ mix(pair + np.uint64(1))), word[row])
 
 
 def rare_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
     """The first words of each line's order, with what the filters need; equal sets count once per batch.
 
+    Lines that share such a word have a ``meeting`` in common.
     ``shape`` holds the line's number of distinct words (upper half) and the word's place.
     """
 
@@ -138,7 +161,7 @@ def rare_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
         for batch in batches:
             seen: set[int] = set()
             for _, _, words in pieces(batch.column("text")):
-                text, _, token, offsets = line_sets(words, shared.value)
+                text, _, token, offsets = line_sets(words, words.hashes(), shared.value)
                 if not len(text):
                     continue
                 size, key = np.diff(offsets), line_keys(token, offsets)
@@ -151,30 +174,37 @@ def rare_words(docs: DataFrame, shared: Broadcast) -> DataFrame:
                 chosen = place < np.repeat(np.where(new, size - needed(size) + 1, 0), size)
                 row = np.repeat(np.arange(len(size)), size)[chosen]
                 shape = (size[row] << 32) | place[chosen]
-                columns = [token[chosen], key[row], shape.astype(np.uint64), *word_maps(token, offsets)[row].T]
+                sent, meeting = meetings(token[chosen], key[row])
+                row, shape = row[sent], shape[sent]
+                columns = [meeting, key[row], shape.astype(np.uint64), *word_maps(token, offsets)[row].T]
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=names)
 
-    names = ["word", "line_key", "shape", "map0", "map1", "map2", "map3"]
+    names = ["meeting", "line_key", "shape", "map0", "map1"]
     return docs.select("text").mapInArrow(cut, ", ".join(f"{n} long" for n in names))
 
 
 def possible_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spanning links among lines that share a rare word and pass the length and position filters."""
-    for table, edges in whole_groups(batches, ["word", "low", "high"]):
-        node, shape = table["line_key"].to_numpy(), table["shape"].to_numpy()
+    for table, edges in whole_groups(batches, ["meeting"]):
+        shape, members = table["shape"].to_numpy(), np.diff(edges)
+        order = np.lexsort((shape, np.repeat(np.arange(len(members)), members)))  # short lines first in each group
+        node, shape = table["line_key"].to_numpy()[order], shape[order]
         size, place = shape >> 32, shape & 0xFFFFFFFF
-        maps = np.stack([table[f"map{k}"].to_numpy().view(np.uint64) for k in range(4)], axis=1)
-        stop = np.repeat(edges[1:], np.diff(edges))
+        maps = np.stack([table[f"map{k}"].to_numpy().view(np.uint64)[order] for k in range(2)], axis=1)
+        stop = np.repeat(edges[1:], members)
         groups, left = Union(len(node)), np.arange(len(node))
-        for step in range(1, int(np.diff(edges).max())):
+        for step in range(1, int(members.max())):
             left = left[left + step < stop[left]]
+            left = left[size[left] * 5 >= size[left + step] * 4]  # all lines after a too long one are too long as well
+            if not len(left):
+                break
             a, b = left, left + step
             n, m = size[a], size[b]
             least = needed(n, m)
-            fits = (n * 5 >= m * 4) & (m * 5 >= n * 4) & (np.minimum(n - place[a], m - place[b]) >= least)
+            fits = np.minimum(n - place[a], m - place[b]) >= least
             a, b, n, m, least = (x[fits] for x in (a, b, n, m, least))
             # Words that only one of the lines has set bits that differ: a bound on what they share.
-            fits = (n + m - map_difference(maps[a], maps[b], np.minimum(n, m))) // 2 >= least
+            fits = (n + m - map_difference(maps[a], maps[b], n)) // 2 >= least
             groups.join(a[fits], b[fits])
         linked = np.flatnonzero(groups.root != np.arange(len(node)))
         yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[groups.root[linked]])], names=["a", "b"])
@@ -203,13 +233,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     input, removed or not, so the result does not depend on the order of work.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(rarity(word_counts(docs)))  # PLACES numbers
-    table = stored(lines(docs, shared), "lines")
-    parts = F.ceil(F.pow(F.lit(2.0), F.shiftrightunsigned("word", 56) / 8) / WORD_BLOCK).cast("int")
-    part = F.pmod("line_key", parts).cast("int")
-    words = rare_words(docs, shared).select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    words = words.select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).drop("part", "other")
-    words = words.repartition("word", "low", "high").sortWithinPartitions("word", "low", "high")
+    table = stored(lines(docs), "lines")
+    shared = docs.sparkSession.sparkContext.broadcast(rarity(word_counts(table)))  # PLACES numbers
+    table = table.where("slice is null").select("doc_id", "line_no", "line_key")
+    words = rare_words(docs, shared).repartition("meeting").sortWithinPartitions("meeting")
     groups = components(words.mapInArrow(possible_links, "a long, b long"))
 
     firsts = table.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
@@ -218,14 +245,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column("numbers")
-            for low, high, found in pieces(batch.column("text")):
-                text, number, token, offsets = line_sets(found, shared.value)
-                chosen = {(i, n) for i in range(low, high) for n in wanted[i].as_py()}
-                rows = [(r, int(offsets[r]), int(offsets[r + 1])) for r, (t, n) in enumerate(zip(text.tolist(), number.tolist(), strict=True)) if (low + t, n) in chosen]
-                sets = [token[a:b] for _, a, b in rows]
-                keys = [int(line_keys(x, np.array([0, len(x)])).view(np.int64)[0]) for x in sets]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], names=["node", "words"])
+            numbers = batch.column("numbers")
+            wanted = (pc.list_parent_indices(numbers).to_numpy().astype(np.int64) << 32) | pc.list_flatten(numbers).to_numpy()
+            for low, _, words in pieces(batch.column("text")):
+                text, number, token, offsets = line_sets(words, words.hashes(), shared.value)
+                chosen = np.flatnonzero(np.isin((low + text) << 32 | number, wanted))
+                if len(chosen):
+                    keys = line_keys(token, offsets)[chosen].view(np.int64)
+                    sets = [token[offsets[i] : offsets[i + 1]].tobytes() for i in chosen.tolist()]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets, pa.binary())], names=["node", "words"])
 
     places = members.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
     sets = with_ids(docs, stored(places, "line-places")).mapInArrow(to_sets, "node long, words binary").dropDuplicates(["node"])

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,28 @@ def test_line_dedup_keeps_columns_of_any_name(spark):
     assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], (2, "three", "q", 5, "y"), rows[3]], key=str)
 
 
+def test_lines_of_a_frequent_word_all_meet():
+    """A frequent word's lines are dealt into blocks; each two of them still share a group."""
+    word = np.full(40, (8 * 18 << 56) | 5, dtype=np.uint64)  # a word that occurs 2**18 times: four blocks
+    row, meeting = similar_lines.meetings(word, np.arange(40, dtype=np.uint64))
+    groups = [set(meeting[row == i].tolist()) for i in range(40)]
+    assert all(len(a) == 4 and a & b for a in groups for b in groups)
+    rare = np.array([7, 9], dtype=np.uint64)
+    assert [x.tolist() for x in similar_lines.meetings(rare, rare)] == [[0, 1], [7, 9]]
+
+
+def test_word_maps_tell_long_lines_apart():
+    """Maps differ in no more bits than the lines in words, and in many for lines of other words."""
+    rng = np.random.default_rng(1)
+    for size in (20, 64, 65, 150):
+        words = rng.integers(0, 1 << 56, 2 * size, dtype=np.uint64)
+        near = np.concatenate([words[2:size], words[size : size + 2]])
+        maps = similar_lines.word_maps(np.concatenate([words[:size], near, words[size:]]), np.arange(4) * size)
+        assert maps.shape == (3, 2)
+        apart = similar_lines.map_difference(maps[[0, 0]], maps[[1, 2]], np.array([size, size]))
+        assert apart[0] <= 4 and apart[1] > 2 * size // 9
+
+
 def test_shared_passages_match_window_search(docs, none, texts):
     first, removed, kept = {}, {}, {}
     for i, t in texts.items():
