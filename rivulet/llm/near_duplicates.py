@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import Union, components
-from rivulet.llm.tables import stored, with_ids
+from rivulet.llm.tables import stored, with_ids, without_ids
 from rivulet.llm.words import mix, pieces, windows
 
 SHINGLE_WORDS = 5
@@ -249,4 +249,4 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """Drop every document but the one of least id in its near-duplicate class; columns stay as they are."""
     spare = near_duplicates(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("spare_id"))
-    return docs.join(spare, docs["doc_id"] == spare["spare_id"], "left_anti")
+    return without_ids(docs, stored(spare, "spare-copies"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.statistics import COLUMN, add_statistics, shares
-from rivulet.llm.tables import stored
+from rivulet.llm.tables import perhaps_among, stored
 
 # (measure, is it "at most"?, bound)
 Condition = tuple[str, bool, float]
@@ -116,5 +116,7 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """Documents whose score reaches ``least``; all their columns stay as they are."""
     ids = labels.select("doc_id").where(~is_held_out())
-    model = fit_on_labels(add_statistics(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), keep=["doc_id"]), labels)
+    # A few rows too many do no harm: the labels are joined to the statistics, which are far smaller than the texts.
+    known = perhaps_among(docs.select("doc_id", "text"), F.col("doc_id"), ids, "known").where("known")
+    model = fit_on_labels(add_statistics(known, keep=["doc_id"]), labels)
     return add_statistics(docs).where(model.score() >= least).drop(COLUMN)

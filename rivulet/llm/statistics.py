@@ -31,6 +31,8 @@ COUNTS = {
     "n_echoes": "words equal to the word before them",
 }
 SYMBOLS = b"#*$%&|<>"
+# Rows handed back at a time, as they may carry whole texts.
+BATCH_ROWS = 500
 
 
 def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +98,11 @@ def add_statistics(df: DataFrame, text: str = "text", keep: list[str] | None = N
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = count(batch.column(text))
-            struct = pa.StructArray.from_arrays([pa.array(v) for v in counts.values()], names=list(counts))
-            yield with_columns(batch.select(kept), {COLUMN: struct})
+            for row in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(row, BATCH_ROWS)
+                counts = count(part.column(text))
+                struct = pa.StructArray.from_arrays([pa.array(v) for v in counts.values()], names=list(counts))
+                yield with_columns(part.select(kept), {COLUMN: struct})
 
     fields = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
     needed = df.select(*dict.fromkeys([*kept, text]))

@@ -57,3 +57,15 @@ def perhaps_among(df: DataFrame, key: Column, ids: DataFrame, name: str) -> Data
     bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (at % 8).cast("int")) == 1
     joined = df.join(F.broadcast(pieces), F.bitmap_bucket_number(place(key)) == F.col("_piece"), "left")
     return joined.withColumn(name, F.coalesce(bit, F.lit(False))).drop("_piece", "_bits")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the documents whose ``doc_id`` is in the one column of a stored table; columns stay as they are.
+
+    Only rows that may have to go are joined, so the texts of all others stay in place.
+    """
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))  # no name can clash
+    told = perhaps_among(whole, F.col("doc.doc_id"), ids, "perhaps")
+    found = F.col("doc.doc_id") == F.col(ids.columns[0])
+    kept = told.where("not perhaps").union(told.where("perhaps").join(ids, found, "left_anti"))
+    return kept.select(*(F.col("doc")[c].alias(c) for c in docs.columns))

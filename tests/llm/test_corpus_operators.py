@@ -83,6 +83,21 @@ def test_near_duplicates_match_all_pairs(docs, none, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(least.values())
 
 
+def test_dropping_near_duplicates_leaves_other_texts_in_place(spark):
+    number = F.col("id") % 299  # the last text is a copy of the first
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.concat(F.lit("w"), number * 100 + k)))
+    docs = spark.range(0, 300, 1, 3).select(F.col("id").alias("doc_id"), text.alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = near_duplicates.keep_one_per_class(docs).select("doc_id", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in rows) == list(range(299))
+    homes = {(r.part, r.doc_id // 100) for r in rows}
+    assert len(homes) == len({part for part, _ in homes}) == 3
+
+
 def test_signatures_of_unrelated_long_texts_differ(spark):
     rows = [(k, " ".join(f"{k}w{n}" for n in range(1000))) for k in range(2)]
     a, b = (r.signature for r in near_duplicates.signatures(spark.createDataFrame(rows, "doc_id long, text string")).collect())
